@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from keyedframe.plans import reads
+from keyedframe.plans import cogroups, lookups, reads, series
 
 _HERE = Path(__file__).resolve().parent
 
@@ -32,6 +32,29 @@ JOBS = {
     "partition_token": reads.partition_token_of_videos,
     "sample_whole_partitions": reads.sample_whole_partitions,
     "load_keyed_table": reads.load_keyed_table,
+    "span_by_default": series.span_by_default,
+    "span_by_prefix": series.span_by_prefix,
+    "span_apply": series.span_apply,
+    "comment_deltas": series.comment_deltas,
+    "latest_per_video": series.latest_per_video,
+    "hot_partitions_topk": series.hot_partitions_topk,
+    "partition_size_quantiles": series.partition_size_quantiles,
+    "join_pk_inner": lookups.join_pk_inner,
+    "join_pk_left": lookups.join_pk_left,
+    "join_prefix_inner": lookups.join_prefix_inner,
+    "join_prefix_left": lookups.join_prefix_left,
+    "join_clustering_prefix": lookups.join_clustering_prefix,
+    "join_key_expression": lookups.join_key_expression,
+    "join_select": lookups.join_select,
+    "join_limit_per_key": lookups.join_limit_per_key,
+    "join_chained": lookups.join_chained,
+    "enrich_probe_requests": lookups.enrich_probe_requests,
+    "coscan_primary_key": cogroups.coscan_primary_key,
+    "coscan_prefix": cogroups.coscan_prefix,
+    "coscan_multiway": cogroups.coscan_multiway,
+    "coscan_filtered": cogroups.coscan_filtered,
+    "orphan_partition_report": cogroups.orphan_partition_report,
+    "comment_activity_report": cogroups.comment_activity_report,
 }
 
 
