@@ -78,10 +78,14 @@ def change_set(
     supplied: Mapping[str, Column] | None = None,
     delete: Column | None = None,
     expires: Column | None = None,
+    carry: Sequence[str] = (),
 ) -> ChangeSet:
-    """Normalise a change frame.  ``supplied`` defaults to every column."""
+    """Normalise a change frame.  ``supplied`` defaults to every column.
+
+    ``carry`` names extra columns kept alongside (e.g. a record id).
+    """
     supplied = supplied or {}
-    cols = [F.col(k) for k in key]
+    cols = [F.col(k) for k in key] + [F.col(c) for c in carry]
     cols += [F.col(c) for c in columns]
     cols.append(version.cast("long").alias("_version"))
     cols.append((delete if delete is not None else F.lit(False)).alias("_delete"))
@@ -117,6 +121,7 @@ def merge_cells(
     as_of: Column | None = None,
     presence: str = "any",
     with_versions: bool = False,
+    changed_flag: str | None = None,
 ) -> DataFrame:
     """Apply ``changes`` to ``base`` cell by cell and return the live table.
 
@@ -131,7 +136,8 @@ def merge_cells(
 
     ``with_versions`` adds ``<col>__version`` and ``<col>__expires`` for the
     winning cell of each value column (null when the base value stands or the
-    cell was deleted).
+    cell was deleted).  ``changed_flag`` names an extra boolean column telling
+    whether the key received any change.
     """
     if presence not in ("any", "latest"):
         raise ValueError("presence must be 'any' or 'latest'")
@@ -148,6 +154,7 @@ def merge_cells(
     aggs = [
         F.max(F.when(F.col("_delete"), F.col("_version"))).alias("_deleted_at"),
         F.max(F.col("_base").cast("int")).alias("_has_base"),
+        F.min(F.col("_base").cast("int")).alias("_only_base"),
     ]
     for c in columns:
         cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
@@ -175,6 +182,8 @@ def merge_cells(
             out.append(F.when(changed, win["exp"]).alias(f"{c}__expires"))
     for c in base_only:
         out.append(F.when(F.col("_deleted_at").isNull(), F.col(f"_base_{c}")).alias(c))
+    if changed_flag:
+        out.append((F.col("_only_base") == 0).alias(changed_flag))
     if presence == "any":
         present = F.col("_live_version") > deleted_at
     else:
@@ -242,6 +251,7 @@ def upsert_by_order(
     *,
     supplied: Mapping[str, Column] | None = None,
     base_only: Sequence[str] = (),
+    changed_flag: str | None = None,
 ) -> DataFrame:
     """Upsert without write times: per cell the change last in ``order`` wins.
 
@@ -249,7 +259,18 @@ def upsert_by_order(
     value; a supplied null clears the cell.
     """
     cs = change_set(changes, key, columns, version=order, supplied=supplied)
-    return merge_cells(base, cs, base_only=base_only)
+    return merge_cells(base, cs, base_only=base_only, changed_flag=changed_flag)
+
+
+def from_positional(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Name positional record fields: position *i* becomes ``columns[i]``.
+
+    ``keep`` names trailing columns that are passed through unchanged.
+    """
+    positional = [c for c in frame.columns if c not in keep]
+    if len(positional) != len(columns):
+        raise ValueError(f"{len(positional)} positional values for {len(columns)} columns {list(columns)}")
+    return frame.select(*[F.col(p).alias(c) for p, c in zip(positional, columns)], *keep)
 
 
 def insert_if_absent(base_keys: DataFrame, candidates: DataFrame, key: Sequence[str], order: Column) -> DataFrame:

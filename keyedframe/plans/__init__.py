@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from keyedframe.plans import cogroups, lookups, reads, series
+from keyedframe.plans import cogroups, feed, lookups, reads, series
 
 _HERE = Path(__file__).resolve().parent
 
@@ -55,6 +55,22 @@ JOBS = {
     "coscan_filtered": cogroups.coscan_filtered,
     "orphan_partition_report": cogroups.orphan_partition_report,
     "comment_activity_report": cogroups.comment_activity_report,
+    "apply_change_feed": feed.apply_change_feed,
+    "snapshot_as_of": feed.snapshot_as_of,
+    "quarantine_bad_writes": feed.quarantine_bad_writes,
+    "compact_change_feed": feed.compact_change_feed,
+    "superseded_writes": feed.superseded_writes,
+    "writetime_ttl": feed.writetime_ttl,
+    "snapshot_diff": feed.snapshot_diff,
+    "save_upsert": feed.save_upsert,
+    "save_count": feed.save_count,
+    "save_positional": feed.save_positional,
+    "save_partial_columns": feed.save_partial_columns,
+    "save_ttl": feed.save_ttl,
+    "save_timestamp": feed.save_timestamp,
+    "execute_update": feed.execute_update,
+    "execute_delete": feed.execute_delete,
+    "execute_conditional": feed.execute_conditional,
 }
 
 
