@@ -81,3 +81,14 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
             f"{stats['conflicting_keys']} keys of {key} carry different rows; the load at {target} is invalid"
         )
     return {k: int(v) for k, v in stats.items()}
+
+
+def write_keyed(frame: DataFrame, primary_key: list[str], target: str, num_partitions: int | None = None) -> None:
+    """Write rows laid out by primary key: range-partitioned, sorted within files.
+
+    Range partitioning on the whole key keeps each partition's rows together
+    and ordered while spreading a very wide partition over several files.
+    """
+    order = [F.col(c).asc() for c in primary_key]
+    laid_out = frame.repartitionByRange(num_partitions, *order) if num_partitions else frame.repartitionByRange(*order)
+    laid_out.sortWithinPartitions(*order).write.mode("errorifexists").parquet(target)

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedframe.session import ensure_importable, shared_dir
+
 # The fix-up table has one row per range partition; it is broadcast only
 # while it stays below this many rows.
 MAX_BROADCAST_PARTITIONS = 200_000
@@ -37,6 +39,24 @@ def _num_partitions(frame: DataFrame, requested: int | None) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def materialised_ranges(frame: DataFrame, sort_cols: list, n_parts: int) -> DataFrame:
+    """Range-partition and sort ``frame``, tag each row with its task, and checkpoint.
+
+    The result is read by more than one branch of a plan (a local pass and a
+    per-task summary).  Range bounds come from a random sample, so two
+    separately planned exchanges could cut the key space differently; a
+    reliable checkpoint in the shared checkpoint folder fixes one cut for
+    every branch and survives the loss of executors.
+    """
+    shared_dir(frame.sparkSession)  # makes sure a checkpoint folder is set
+    ranged = (
+        frame.repartitionByRange(n_parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id())
+    )
+    return ranged.checkpoint(eager=True)
+
+
 def _local_pass(key: list[str], prev: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)
@@ -69,17 +89,13 @@ def ordered_pass(
     (null for the first).
     """
     key, order, previous = list(key), list(order), list(previous)
+    ensure_importable(frame.sparkSession)
     n_parts = _num_partitions(frame, num_partitions)
     if n_parts > MAX_BROADCAST_PARTITIONS:
         raise ValueError(f"{n_parts} partitions exceed the fix-up table bound {MAX_BROADCAST_PARTITIONS}")
     sort_cols = [F.col(c).asc() for c in key + order]
     cols = list(dict.fromkeys([*key, *order, *previous, *frame.columns]))
-    ranged = (
-        frame.select(*cols)
-        .repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-    )
+    ranged = materialised_ranges(frame.select(*cols), sort_cols, n_parts)
 
     # 1. Local pass: positions, sizes and previous values inside each task.
     schema = T.StructType(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyedframe.operators.nesting import ordered_list
 from keyedframe.table import KeyedTable
+from keyedframe.session import ensure_importable
 
 
 def default_span_key(table: KeyedTable) -> tuple[str, ...]:
@@ -72,6 +73,7 @@ def span_apply(
     This is the slow path (Arrow batches through Python) for summaries that
     built-in aggregates cannot express.
     """
+    ensure_importable(table.frame.sparkSession)
     key = list(table.check_prefix(prefix, proper=True) if prefix else default_span_key(table))
     sort_cols = [c for c in table.clustering_columns if c not in key]
     ascending = [a for c, a in table.clustering if c not in key]

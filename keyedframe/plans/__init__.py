@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from keyedframe.plans import cogroups, feed, lookups, reads, series
+from keyedframe.plans import cogroups, copies, estimates, feed, health, lookups, reads, series
 
 _HERE = Path(__file__).resolve().parent
 
@@ -71,6 +71,20 @@ JOBS = {
     "execute_update": feed.execute_update,
     "execute_delete": feed.execute_delete,
     "execute_conditional": feed.execute_conditional,
+    "table_size_estimate": estimates.table_size_estimate,
+    "combined_size_estimate": estimates.combined_size_estimate,
+    "token_range_profile": estimates.token_range_profile,
+    "sampled_size_estimate": estimates.sampled_size_estimate,
+    "approx_partition_count": estimates.approx_partition_count,
+    "metrics_rollup": health.metrics_rollup,
+    "latency_summary_merge": health.latency_summary_merge,
+    "cluster_health_report": health.cluster_health_report,
+    "batch_by_partition_key": copies.batch_by_partition_key,
+    "batch_by_shard": copies.batch_by_shard,
+    "copy_table": copies.copy_table,
+    "save_multi_table": copies.save_multi_table,
+    "reshard_by_channel_day": copies.reshard_by_channel_day,
+    "resumable_token_backfill": copies.resumable_token_backfill,
 }
 
 

@@ -94,10 +94,43 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used by local Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file, or None when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Jobs that run pandas code on executors (grouped-map and map-in-pandas
+    stages) need the package on the workers' path.  Cluster deployments ship
+    it with ``--py-files``; a local session without it gets a zip of the
+    package added once per context.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or getattr(sc, "_keyedframe_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="keyedframe-code-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "keyedframe"), "zip", root_dir=os.path.dirname(package_dir), base_dir="keyedframe"
+    )
+    sc.addPyFile(archive)
+    sc._keyedframe_shipped = True
