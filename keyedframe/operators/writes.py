@@ -191,6 +191,62 @@ def merge_cells(
     return grouped.where(present).select(*out)
 
 
+def lattice_aggregates(changes: ChangeSet, as_of: Column | None) -> list[Column]:
+    """Per-key aggregates that summarise any set of changes without loss.
+
+    ``_deleted_at`` (latest delete), ``_win_<col>`` (winning write of each
+    column, ignoring deletes) and ``_live_version`` (latest upsert still live
+    at ``as_of``).  Each is a maximum, so summaries of disjoint or
+    overlapping change sets combine by taking maxima again; a streaming
+    aggregation can keep them as its state.
+    """
+    frame = changes.frame
+    dtypes = dict(frame.dtypes)
+    upsert = ~F.col("_delete")
+    aggs = [F.max(F.when(F.col("_delete"), F.col("_version"))).alias("_deleted_at")]
+    for c in changes.columns:
+        cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
+        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
+        aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
+    aggs.append(F.max(F.when(upsert & _live(F.col("_expires"), as_of), F.col("_version"))).alias("_live_version"))
+    return aggs
+
+
+def summary_as_changes(summary: DataFrame, key: Sequence[str], columns: Sequence[str]) -> ChangeSet:
+    """Expand per-key summaries back into a few equivalent change records.
+
+    One delete record at the latest delete, one record per column carrying
+    its winning write, and one record with no columns at the latest live
+    upsert.  Merging these gives the same table as merging the changes the
+    summaries came from.
+    """
+    key, columns = list(key), list(columns)
+    types = {c: summary.schema[f"_win_{c}"].dataType["value"].dataType for c in columns}
+
+    def record(values: dict[str, Column], version: Column, delete: bool, expires: Column, supplied: set[str]) -> DataFrame:
+        cols = [F.col(k) for k in key]
+        for c in columns:
+            cols.append(values.get(c, F.lit(None).cast(types[c])).alias(c))
+        cols += [
+            version.alias("_version"),
+            F.lit(delete).alias("_delete"),
+            expires.cast("timestamp").alias("_expires"),
+        ]
+        cols += [F.lit(c in supplied).alias(f"_set_{c}") for c in columns]
+        return summary.select(*cols)
+
+    none = F.lit(None).cast("timestamp")
+    parts = [record({}, F.col("_deleted_at"), True, none, set()).where(F.col("_version").isNotNull())]
+    for c in columns:
+        win = F.col(f"_win_{c}")
+        parts.append(record({c: win["value"]}, win["v"], False, win["exp"], {c}).where(F.col("_version").isNotNull()))
+    parts.append(record({}, F.col("_live_version"), False, none, set()).where(F.col("_version").isNotNull()))
+    frame = parts[0]
+    for p in parts[1:]:
+        frame = frame.unionByName(p)
+    return ChangeSet(frame, tuple(key), tuple(columns))
+
+
 def latest_changes(changes: ChangeSet) -> DataFrame:
     """Collapse a change set to one net change per key (no base, no expiry).
 
