@@ -22,11 +22,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedframe.session import ensure_importable, shared_dir
+from keyedframe.session import ensure_importable
 
 # The fix-up table has one row per range partition; it is broadcast only
 # while it stays below this many rows.
@@ -40,24 +41,31 @@ def _num_partitions(frame: DataFrame, requested: int | None) -> int:
 
 
 def materialised_ranges(frame: DataFrame, sort_cols: list, n_parts: int) -> DataFrame:
-    """Range-partition and sort ``frame``, tag each row with its task, and checkpoint.
+    """Range-partition and sort ``frame``, tag each row with its task, and persist.
 
     The result is read by more than one branch of a plan (a local pass and a
     per-task summary).  Range bounds come from a random sample, so two
-    separately planned exchanges could cut the key space differently; a
-    reliable checkpoint in the shared checkpoint folder fixes one cut for
-    every branch and survives the loss of executors.
+    separately planned exchanges could cut the key space differently.
+    Persisting makes every branch read the output of one exchange; blocks
+    lost with an executor are recomputed through that same exchange, whose
+    bounds are fixed once computed, so the cut never changes.
     """
-    shared_dir(frame.sparkSession)  # makes sure a checkpoint folder is set
     ranged = (
         frame.repartitionByRange(n_parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
-    return ranged.checkpoint(eager=True)
+    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _local_pass(key: list[str], prev: list[str]):
+def _local_pass(key: list[str], carry: list[str], prev: list[str]):
+    """Positions, sizes and previous values inside one task, plus its edges.
+
+    The task's first row also carries the task summary: how many rows its
+    first key has here, and its last key with that key's row count and last
+    row (the ``carry`` columns).
+    """
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)
         if not frames:
@@ -68,6 +76,14 @@ def _local_pass(key: list[str], prev: list[str]):
         pdf["_ln"] = groups[key[0]].transform("size").astype("int64")
         for c in prev:
             pdf[f"_prev_{c}"] = groups[c].shift(1)
+        last = len(pdf) - 1
+        pdf["_first_cnt"] = pd.Series([pdf["_ln"].iat[0]] + [None] * last, dtype="Int64")
+        pdf["_last_cnt"] = pd.Series([pdf["_ln"].iat[last]] + [None] * last, dtype="Int64")
+        for c in key + carry:
+            column = pdf[c].astype(object).copy()
+            column.iloc[:] = None
+            column.iat[0] = pdf[c].iat[last]
+            pdf[f"_last_{c}"] = column
         yield pdf
 
     return run
@@ -94,49 +110,60 @@ def ordered_pass(
     if n_parts > MAX_BROADCAST_PARTITIONS:
         raise ValueError(f"{n_parts} partitions exceed the fix-up table bound {MAX_BROADCAST_PARTITIONS}")
     sort_cols = [F.col(c).asc() for c in key + order]
+    carry = list(dict.fromkeys(order + previous))
     cols = list(dict.fromkeys([*key, *order, *previous, *frame.columns]))
-    ranged = materialised_ranges(frame.select(*cols), sort_cols, n_parts)
+    ranged = (
+        frame.select(*cols)
+        .repartitionByRange(n_parts, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id())
+    )
 
-    # 1. Local pass: positions, sizes and previous values inside each task.
+    # 1. Local pass: positions, sizes, previous values and the task's edges.
+    types = {f.name: f.dataType for f in ranged.schema.fields}
     schema = T.StructType(
         ranged.schema.fields
         + [T.StructField("_lpos", T.LongType()), T.StructField("_ln", T.LongType())]
-        + [T.StructField(f"_prev_{c}", ranged.schema[c].dataType) for c in previous]
+        + [T.StructField(f"_prev_{c}", types[c]) for c in previous]
+        + [T.StructField("_first_cnt", T.LongType()), T.StructField("_last_cnt", T.LongType())]
+        + [T.StructField(f"_last_{c}", types[c]) for c in key + carry]
     )
-    local = ranged.mapInPandas(_local_pass(key, previous), schema)
+    # Both the rows and the edge summary read this one persisted pass, so
+    # they see the same cut of the key space (see ``materialised_ranges``).
+    local = ranged.mapInPandas(_local_pass(key, carry, previous), schema).persist(StorageLevel.MEMORY_AND_DISK)
 
-    # 2. One row per task: first and last key, their row counts, last row.
+    # 2. One row per task: first and last key with their counts, last row.
     k = F.struct(*[F.col(c) for c in key])
-    last_row = F.struct(*[F.col(c) for c in dict.fromkeys(order + previous)])
-    per_key = ranged.groupBy("_pid", *key).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.max_by(last_row, F.struct(*[F.col(c) for c in order])).alias("_last"),
-    )
-    per_task = per_key.groupBy("_pid").agg(
-        F.min_by(F.struct(k.alias("k"), F.col("_cnt").alias("cnt")), k).alias("first"),
-        F.max_by(F.struct(k.alias("k"), F.col("_cnt").alias("cnt"), F.col("_last").alias("row")), k).alias("last"),
+    last_k = F.struct(*[F.col(f"_last_{c}").alias(c) for c in key])
+    per_task = local.where(F.col("_first_cnt").isNotNull()).select(
+        "_pid",
+        k.alias("first_k"),
+        F.col("_first_cnt").alias("first_cnt"),
+        last_k.alias("last_k"),
+        F.col("_last_cnt").alias("last_cnt"),
+        F.struct(*[F.col(f"_last_{c}").alias(c) for c in carry]).alias("last_row"),
     )
 
     # 3. Combine tasks in order (the table has one row per task).
     by_task = Window.orderBy("_pid")
-    same_last = Window.partitionBy(F.col("last")["k"]).orderBy("_pid")
+    same_last = Window.partitionBy("last_k").orderBy("_pid")
     combined = (
-        per_task.withColumn("_cum_last", F.sum(F.col("last")["cnt"]).over(same_last))
-        .withColumn("_prev_k", F.lag(F.col("last")["k"]).over(by_task))
+        per_task.withColumn("_cum_last", F.sum("last_cnt").over(same_last))
+        .withColumn("_prev_k", F.lag("last_k").over(by_task))
         .withColumn("_prev_cum", F.lag("_cum_last").over(by_task))
-        .withColumn("_prev_row", F.lag(F.col("last")["row"]).over(by_task))
+        .withColumn("_prev_row", F.lag("last_row").over(by_task))
     )
-    continues = F.col("_prev_k") == F.col("first")["k"]
+    continues = F.col("_prev_k") == F.col("first_k")
     edges = combined.select(
         "_pid",
-        F.col("first")["k"].alias("_first_k"),
-        F.col("last")["k"].alias("_last_k"),
+        F.col("first_k").alias("_first_k"),
+        F.col("last_k").alias("_last_k"),
         F.when(continues, F.col("_prev_cum")).otherwise(F.lit(0)).alias("_offset"),
         F.when(continues, F.col("_prev_row")).alias("_carry"),
     )
-    appearances = combined.select(F.col("first")["k"].alias("k"), F.col("first")["cnt"].alias("cnt")).unionByName(
-        combined.where(F.col("last")["k"] != F.col("first")["k"]).select(
-            F.col("last")["k"].alias("k"), F.col("last")["cnt"].alias("cnt")
+    appearances = combined.select(F.col("first_k").alias("k"), F.col("first_cnt").alias("cnt")).unionByName(
+        combined.where(F.col("last_k") != F.col("first_k")).select(
+            F.col("last_k").alias("k"), F.col("last_cnt").alias("cnt")
         )
     )
     totals = appearances.groupBy("k").agg(F.sum("cnt").alias("total"))
@@ -156,9 +183,8 @@ def ordered_pass(
     starts_task = is_first & (F.col("_lpos") == 1)
     for c in previous:
         out = out.withColumn(f"prev_{c}", F.when(starts_task, F.col("_carry")[c]).otherwise(F.col(f"_prev_{c}")))
-    drop = ["_pid", "_lpos", "_ln", "_first_k", "_last_k", "_offset", "_carry", "_total_first", "_total_last"]
-    drop += [f"_prev_{c}" for c in previous]
-    return out.drop(*drop)
+    internal = [c for c in out.columns if c.startswith("_")]
+    return out.drop(*internal)
 
 
 def positions_in_order(frame: DataFrame, key: Sequence[str], order: Sequence[str], num_partitions: int | None = None) -> DataFrame:

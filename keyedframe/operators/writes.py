@@ -39,7 +39,8 @@ NO_DELETE = -(2**63)
 def orderable(column: Column, dtype: str) -> Column:
     """A comparable stand-in for a value: maps become key-sorted entry lists."""
     if dtype.startswith("map"):
-        return F.array_sort(F.map_entries(column))
+        # sort_array compares entries natively; keys are distinct, so this is key order.
+        return F.sort_array(F.map_entries(column))
     return column
 
 
@@ -158,7 +159,9 @@ def merge_cells(
     ]
     for c in columns:
         cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
-        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
+        # A key has one base version, so base rows need no value ordering.
+        value = F.when(~F.col("_base"), F.col(c))
+        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), value, dtypes[c]))
         aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
     for c in base_only:
         aggs.append(F.max_by(F.col(c), F.when(F.col("_base"), F.lit(1))).alias(f"_base_{c}"))
@@ -167,7 +170,11 @@ def merge_cells(
     else:
         latest = F.struct(F.col("_base").alias("b"), unexpired.alias("live"))
         aggs.append(F.max_by(latest, F.when(upsert & ~F.col("_base"), F.col("_version"))).alias("_latest"))
-    grouped = frame.groupBy(*key).agg(*aggs)
+    # Cell winners carry lists and maps, so the aggregation is sort-based.
+    # Partitioning by key first runs its sorts after the one shuffle, in
+    # every task, instead of sorting each input split before it; repeats
+    # are few, so a map-side partial result would save little.
+    grouped = frame.repartition(*key).groupBy(*key).agg(*aggs)
 
     deleted_at = F.coalesce(F.col("_deleted_at"), F.lit(NO_DELETE))
     out = [F.col(k) for k in key]

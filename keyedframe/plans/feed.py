@@ -174,7 +174,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     def packed(df: DataFrame, name: str) -> DataFrame:
         dtypes = dict(df.dtypes)
         canon = [
-            (F.array_sort(F.map_entries(F.col(c))) if dtypes[c].startswith("map") else F.col(c)).alias(c)
+            (F.sort_array(F.map_entries(F.col(c))) if dtypes[c].startswith("map") else F.col(c)).alias(c)
             for c in values
         ]
         return df.select(*KEY, F.struct(*canon).alias(name))

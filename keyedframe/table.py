@@ -162,7 +162,14 @@ class KeyedTable:
         it works on tables with map columns, which ``distinct()`` cannot
         compare.
         """
-        return self._with(frame=self.frame.dropDuplicates(list(self.primary_key)))
+        key = list(self.primary_key)
+        frame = self.frame
+        if any(t.startswith(("map", "array", "struct")) for _, t in frame.dtypes):
+            # Keeping one of the copies of lists and maps needs a sort-based
+            # aggregation; run it after a single shuffle on the key, in every
+            # task, rather than sorting each input split first.
+            frame = frame.repartition(*key)
+        return self._with(frame=frame.dropDuplicates(key))
 
     def with_token(self, column: str = "token") -> KeyedTable:
         """Add the partition token as a column."""
