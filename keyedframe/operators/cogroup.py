@@ -107,5 +107,5 @@ def coscan(slots: Sequence[Slot], key_names: Sequence[str] | None = None) -> Dat
 
 def _sorted_slot(tag: str, fields: Sequence[str], order, orderable: bool):
     collected = F.collect_set(F.col(tag)) if orderable else F.collect_list(F.col(tag))
-    return sort_records(collected, list(fields), order)
+    return sort_records(collected, list(fields), order, orderable)
 

@@ -26,7 +26,7 @@ def _canonical(frame: DataFrame, columns: list[str]) -> Column:
 
 
 def collapse_repeats(table: KeyedTable) -> tuple[DataFrame, Column]:
-    """One row per key plus a flag telling whether the key's rows disagreed.
+    """One row per key, its number of input rows, and whether those rows disagreed.
 
     Min and max of the canonical row per key are equal exactly when all rows
     of the key are equal (maps compare as key-sorted entries).
@@ -34,13 +34,38 @@ def collapse_repeats(table: KeyedTable) -> tuple[DataFrame, Column]:
     key = list(table.primary_key)
     values = [c for c in table.frame.columns if c not in key]
     canon = _canonical(table.frame, values)
-    grouped = table.frame.groupBy(*key).agg(
+    grouped = table.frame.repartition(*key).groupBy(*key).agg(
         *[F.first(F.col(c)).alias(c) for c in values],
+        F.count(F.lit(1)).alias("_rows"),
         F.min(canon).alias("_lo"),
         F.max(canon).alias("_hi"),
     )
     conflict = ~F.col("_lo").eqNullSafe(F.col("_hi"))
-    return grouped.select(*key, *values, conflict.alias("_conflict")), F.col("_conflict")
+    return grouped.select(*key, *values, "_rows", conflict.alias("_conflict")), F.col("_conflict")
+
+
+def write_keyed(
+    frame: DataFrame,
+    primary_key: list[str],
+    target: str,
+    num_partitions: int | None = None,
+    metrics: tuple[Observation, list[Column]] | None = None,
+) -> None:
+    """Write rows laid out by primary key: range-partitioned, sorted within files.
+
+    Range partitioning on the whole key keeps each partition's rows together
+    and ordered while spreading a very wide partition over several files.
+    ``metrics`` are observed on the rows as they are written; they sit above
+    the range exchange, whose bound sampling would otherwise count rows twice.
+    Columns starting with ``_`` are dropped after observation.
+    """
+    order = [F.col(c).asc() for c in primary_key]
+    laid_out = frame.repartitionByRange(num_partitions, *order) if num_partitions else frame.repartitionByRange(*order)
+    if metrics is not None:
+        obs, exprs = metrics
+        laid_out = laid_out.observe(obs, *exprs)
+    internal = [c for c in laid_out.columns if c.startswith("_")]
+    laid_out.drop(*internal).sortWithinPartitions(*order).write.mode("errorifexists").parquet(target)
 
 
 def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None) -> dict[str, int]:
@@ -50,45 +75,33 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
     different rows raises :class:`KeyConflictError` after the job.  The
     output is range-partitioned on the primary key and sorted within each
     file, so a partition's rows are contiguous and ordered by clustering, and
-    a very wide partition spreads over several files.
+    a very wide partition spreads over several files.  All counts are
+    observed in the writing job itself.
     """
     key = list(table.primary_key)
-    not_null = F.lit(True)
+    null_key = F.lit(False)
     for c in key:
-        not_null = not_null & F.col(c).isNotNull()
-    checked = Observation("load_input")
-    source = table.frame.observe(
-        checked,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(~not_null).alias("null_key_rows"),
-    )
-    kept = KeyedTable(source.where(not_null), table.partition_key, table.clustering)
-    collapsed, conflict = collapse_repeats(kept)
-    written = Observation("load_output")
-    out = collapsed.observe(
-        written,
-        F.count(F.lit(1)).alias("rows_written"),
-        F.count_if(conflict).alias("conflicting_keys"),
-    ).drop("_conflict")
+        null_key = null_key | F.col(c).isNull()
+    collapsed, conflict = collapse_repeats(table)
+    obs = Observation("load")
+    exprs = [
+        F.sum("_rows").alias("rows_read"),
+        F.sum(F.when(F.col("_null_key"), F.col("_rows"))).alias("null_key_rows"),
+        F.count_if(~F.col("_null_key")).alias("rows_written"),
+        F.count_if(conflict & ~F.col("_null_key")).alias("conflicting_keys"),
+    ]
+    flagged = collapsed.withColumn("_null_key", null_key)
     order = [F.col(c).asc() for c in key]
-    laid_out = (
-        out.repartitionByRange(num_partitions, *order) if num_partitions else out.repartitionByRange(*order)
-    ).sortWithinPartitions(*table.key_order())
-    laid_out.write.mode("errorifexists").parquet(target)
-    stats = {**checked.get, **written.get}
+    laid = flagged.repartitionByRange(num_partitions, *order) if num_partitions else flagged.repartitionByRange(*order)
+    # Observed above the range exchange (its bound sampling re-reads the
+    # input); null-key groups are counted, then rejected.
+    laid = laid.observe(obs, *exprs).where(~F.col("_null_key"))
+    laid.drop("_rows", "_conflict", "_null_key").sortWithinPartitions(*table.key_order()).write.mode(
+        "errorifexists"
+    ).parquet(target)
+    stats = {k: int(v or 0) for k, v in obs.get.items()}
     if stats.get("conflicting_keys", 0):
         raise KeyConflictError(
             f"{stats['conflicting_keys']} keys of {key} carry different rows; the load at {target} is invalid"
         )
-    return {k: int(v) for k, v in stats.items()}
-
-
-def write_keyed(frame: DataFrame, primary_key: list[str], target: str, num_partitions: int | None = None) -> None:
-    """Write rows laid out by primary key: range-partitioned, sorted within files.
-
-    Range partitioning on the whole key keeps each partition's rows together
-    and ordered while spreading a very wide partition over several files.
-    """
-    order = [F.col(c).asc() for c in primary_key]
-    laid_out = frame.repartitionByRange(num_partitions, *order) if num_partitions else frame.repartitionByRange(*order)
-    laid_out.sortWithinPartitions(*order).write.mode("errorifexists").parquet(target)
+    return stats

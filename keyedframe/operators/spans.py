@@ -24,7 +24,7 @@ def default_span_key(table: KeyedTable) -> tuple[str, ...]:
     pk = table.primary_key
     if len(pk) < 2:
         raise ValueError(f"the primary key {list(pk)} has one column; there is no default span key")
-    return pk[:-1]
+    return table.check_prefix(pk[:-1], proper=True)
 
 
 def span_by(

@@ -11,14 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyedframe.functions.timecols import utc_day
 from keyedframe.functions.tokens import partition_token, shard_of, token_slice
 from keyedframe.operators.batching import next_fit_batches
 from keyedframe.operators.loading import write_keyed
-from keyedframe.operators.writes import counted
 from keyedframe.plans.common import COMMENT_COLUMNS, comments, feed, frame
 from keyedframe.session import new_output_path, path_exists, read_marker, write_marker
 from keyedframe.table import KeyedTable
@@ -81,20 +80,22 @@ def upsert_copy(source: DataFrame, key: list[str], target: str) -> tuple[DataFra
     the count is of every record sent, not of distinct keys.
     """
     spark = source.sparkSession
-    sent_frame, sent = counted(source, "records_sent")
     existing = _current(spark, target)
     if existing is None:
-        merged = sent_frame
+        merged = source.withColumn("_sent", F.lit(1))
     else:
         old = spark.read.schema(source.schema).parquet(f"{target}/{existing}")
-        tagged = sent_frame.withColumn("_new", F.lit(1)).unionByName(old.withColumn("_new", F.lit(0)))
+        tagged = source.withColumn("_new", F.lit(1)).unionByName(old.withColumn("_new", F.lit(0)))
         value = F.struct(*[F.col(c) for c in source.columns])
-        merged = tagged.groupBy(*key).agg(F.max_by(value, F.col("_new")).alias("_row")).select("_row.*")
+        merged = tagged.groupBy(*key).agg(
+            F.max_by(value, F.col("_new")).alias("_row"), F.sum("_new").alias("_sent")
+        ).select("_row.*", "_sent")
     version = f"v-{uuid.uuid4().hex[:12]}"
-    write_keyed(merged.select(*source.columns), key, f"{target}/{version}")
+    sent = Observation("records_sent")
+    write_keyed(merged, key, f"{target}/{version}", metrics=(sent, [F.sum("_sent").alias("rows")]))
     write_marker(spark, f"{target}/_current", version)
     rows = spark.read.schema(source.schema).parquet(f"{target}/{version}")
-    return rows, int(sent.get["rows"])
+    return rows, int(sent.get["rows"] or 0)
 
 
 def copy_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -93,6 +93,7 @@ class Catalog:
         clustering: Sequence[str] | None = None,
     ) -> KeyedTable:
         """A :class:`KeyedTable` over the named table, with its key roles."""
+        self.path(qualified)  # unknown names fail here, with suggestions
         name = self._split(qualified)[1]
         spec = TABLES.get(name)
         if partition_key is None:
