@@ -65,11 +65,10 @@ def lookup_row(
     keys = list(right.primary_key)
     if len(on) != len(keys):
         raise ValueError(f"a row lookup needs the whole primary key {keys}, got {len(on)} probe columns")
-    nested = (
-        right.frame.select(*keys, *fields)
-        .dropDuplicates(keys)
-        .select(*keys, F.struct(*[F.col(f) for f in fields]).alias(name))
-    )
+    rows = right.frame.select(*keys, *fields)
+    if not right.unique:
+        rows = rows.dropDuplicates(keys)
+    nested = rows.select(*keys, F.struct(*[F.col(f) for f in fields]).alias(name))
     probed, probe = _probe_columns(left, on, keys)
     return _join(probed, nested, probe, keys, how)
 

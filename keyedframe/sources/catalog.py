@@ -96,12 +96,13 @@ class Catalog:
         self.path(qualified)  # unknown names fail here, with suggestions
         name = self._split(qualified)[1]
         spec = TABLES.get(name)
+        unique = False
         if partition_key is None:
             if spec is None:
                 raise ValueError(f"table {name!r} has no declared key; pass partition_key")
-            partition_key, clustering = spec.partition_key, spec.clustering
+            partition_key, clustering, unique = spec.partition_key, spec.clustering, spec.unique
         frame = self.read(qualified, spec)
-        return KeyedTable(frame, partition_key, clustering or (), name=name)
+        return KeyedTable(frame, partition_key, clustering or (), name=name, unique=unique)
 
 
 def _or(names: list[str]) -> str:

@@ -18,6 +18,7 @@ class TableSpec:
     schema_ddl: str
     partition_key: tuple[str, ...]
     clustering: tuple[str, ...] = ()
+    unique: bool = False  # the export never repeats a primary key
 
     @property
     def schema(self) -> StructType:
@@ -28,15 +29,19 @@ class TableSpec:
         return self.partition_key + self.clustering
 
 
+# ``unique`` marks exports that hold one row per primary key; the others may
+# repeat rows (copies) and are deduplicated by key where it matters.
 TABLES: dict[str, TableSpec] = {
     "channels": TableSpec(
         "channel_id BIGINT, handle STRING, country STRING, created_at TIMESTAMP, tier STRING",
         ("channel_id",),
+        unique=True,
     ),
     "videos": TableSpec(
         "video_id STRING, channel_id BIGINT, title STRING, published_at TIMESTAMP, "
         "category STRING, duration_s INT, is_live BOOLEAN, tags ARRAY<STRING>",
         ("video_id",),
+        unique=True,
     ),
     "video_comments": TableSpec(
         "video_id STRING, ts TIMESTAMP, comments INT, likes INT, total_views DECIMAL(38,0), "
@@ -48,6 +53,7 @@ TABLES: dict[str, TableSpec] = {
         "video_id STRING, ts TIMESTAMP, views BIGINT, watch_seconds DOUBLE, device STRING",
         ("video_id",),
         ("ts",),
+        unique=True,
     ),
     "comment_writes": TableSpec(
         "feed_offset BIGINT, video_id STRING, ts TIMESTAMP, op STRING, set_cols ARRAY<STRING>, "
@@ -58,6 +64,7 @@ TABLES: dict[str, TableSpec] = {
     "probe_requests": TableSpec(
         "request_id BIGINT, video_id STRING, ts TIMESTAMP, requested_at TIMESTAMP, client STRING",
         ("request_id",),
+        unique=True,
     ),
     "metric_snapshots": TableSpec(
         "snapshot_id BIGINT, cluster STRING, worker STRING, collected_at TIMESTAMP, "
@@ -68,11 +75,13 @@ TABLES: dict[str, TableSpec] = {
         "max: DOUBLE, median: DOUBLE, p75: DOUBLE, p95: DOUBLE, p98: DOUBLE, p99: DOUBLE, "
         "p999: DOUBLE>",
         ("snapshot_id",),
+        unique=True,
     ),
     "range_estimates": TableSpec(
         "keyspace_name STRING, table_name STRING, range_start STRING, range_end STRING, "
         "partitions_count BIGINT, mean_partition_size BIGINT",
         ("keyspace_name", "table_name"),
         ("range_start", "range_end"),
+        unique=True,
     ),
 }

@@ -43,6 +43,8 @@ class KeyedTable:
     ``partition_key``: column names hashed to place a partition.
     ``clustering``: column names, or ``(name, ascending)`` pairs, ordering rows
     within a partition.
+    ``unique``: the rows are known to hold one row per primary key, so
+    deduplication by key is skipped.
     """
 
     frame: DataFrame
@@ -50,6 +52,7 @@ class KeyedTable:
     clustering: tuple[tuple[str, bool], ...] = ()
     name: str | None = None
     projection: tuple[Any, ...] | None = field(default=None)
+    unique: bool = False
 
     def __init__(
         self,
@@ -58,6 +61,7 @@ class KeyedTable:
         clustering: Iterable[str | tuple[str, bool]] = (),
         name: str | None = None,
         projection: tuple[Any, ...] | None = None,
+        unique: bool = False,
     ) -> None:
         pk = (partition_key,) if isinstance(partition_key, str) else tuple(partition_key)
         if not pk:
@@ -74,6 +78,7 @@ class KeyedTable:
         object.__setattr__(self, "clustering", ck)
         object.__setattr__(self, "name", name)
         object.__setattr__(self, "projection", projection)
+        object.__setattr__(self, "unique", unique)
 
     # ----------------------------------------------------------------- keys
     @property
@@ -162,6 +167,8 @@ class KeyedTable:
         it works on tables with map columns, which ``distinct()`` cannot
         compare.
         """
+        if self.unique:
+            return self
         key = list(self.primary_key)
         frame = self.frame
         if any(t.startswith(("map", "array", "struct")) for _, t in frame.dtypes):
@@ -169,7 +176,7 @@ class KeyedTable:
             # aggregation; run it after a single shuffle on the key, in every
             # task, rather than sorting each input split first.
             frame = frame.repartition(*key)
-        return self._with(frame=frame.dropDuplicates(key))
+        return self._with(frame=frame.dropDuplicates(key), unique=True)
 
     def with_token(self, column: str = "token") -> KeyedTable:
         """Add the partition token as a column."""
