@@ -165,7 +165,7 @@ def backfill_by_token(
     source: KeyedTable,
     target: str,
     n_slices: int = 16,
-    slices_per_job: int = 4,
+    slices_per_job: int = 8,
     stop_after_jobs: int | None = None,
 ) -> DataFrame | None:
     """Copy ``source`` to ``target`` slice by slice of the partition-token space.
@@ -187,9 +187,12 @@ def backfill_by_token(
             return None
         wave = todo[i : i + slices_per_job]
         attempt = f"{target}/attempts/{uuid.uuid4().hex[:12]}"
-        rows = tagged.where(F.col("_slice").isin(wave)).dropDuplicates(key)
+        # Deduplication shuffles by key; each task then writes its keys of
+        # every slice in the wave, sorted by key within each file.
+        rows = KeyedTable(tagged.where(F.col("_slice").isin(wave)), source.partition_key, source.clustering,
+                          unique=source.unique).distinct_rows().frame
         order = [F.col(c).asc() for c in ["_slice", *key]]
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("_slice").parquet(attempt)
+        rows.sortWithinPartitions(*order).write.partitionBy("_slice").parquet(attempt)
         for k in wave:
             write_marker(spark, f"{target}/_done/slice={k}", f"{attempt}/_slice={k}")
         jobs += 1

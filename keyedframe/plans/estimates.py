@@ -135,23 +135,33 @@ def sampled_size_estimate(spark: SparkSession, root: str, fraction_slices: int =
     )
 
 
-def approx_distinct(frame_: DataFrame, column: str, rsd: float = 0.01, exact_below: int = 1000) -> float:
-    """Approximate distinct count, exact when the count is small.
-
-    A HyperLogLog++ sketch per task gives the estimate in one pass with
-    relative standard deviation ``rsd``.  When the estimate is near or under
-    ``exact_below`` an exact distinct count is taken; with that few distinct
-    values the map-side partial aggregation leaves almost nothing to shuffle.
+def approx_distinct_by_table(
+    frames: dict[str, DataFrame], column: str, rsd: float = 0.01, exact_below: int = 1000
+) -> dict[str, float]:
+    """Approximate distinct counts of ``column`` in several tables, in one job.
+
+    A HyperLogLog++ sketch per task and table gives the estimates with
+    relative standard deviation ``rsd``.  Tables whose estimate is near or
+    under ``exact_below`` get an exact distinct count in a second job; with
+    that few distinct values the map-side partial aggregation leaves almost
+    nothing to shuffle.
     """
-    approx = frame_.agg(F.approx_count_distinct(column, rsd)).first()[0]
-    if approx < 2 * exact_below:
-        return float(frame_.select(column).distinct().count())
-    return float(approx)
+    tagged = None
+    for name, frame_ in frames.items():
+        part = frame_.select(F.lit(name).alias("_table"), F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+        tagged = part if tagged is None else tagged.unionByName(part)
+    sketches = tagged.groupBy("_table").agg(F.approx_count_distinct("_v", rsd).alias("n"))
+    approx = {r._table: float(r.n) for r in sketches.collect()}
+    small = [name for name in frames if approx.get(name, 0.0) < 2 * exact_below]
+    if small:
+        exact = tagged.where(F.col("_table").isin(small)).distinct().groupBy("_table").count().collect()
+        approx.update({name: 0.0 for name in small})
+        approx.update({r._table: float(r["count"]) for r in exact})
+    return {name: approx.get(name, 0.0) for name in frames}
 
 
 def approx_partition_count(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct partitions of each keyed time-series table."""
-    rows = []
-    for name in ("video_comments", "video_views"):
-        rows.append((name, approx_distinct(frame(spark, root, name), "video_id")))
-    return spark.createDataFrame(rows, "table_name string, approx_partitions double")
+    names = ("video_comments", "video_views")
+    counts = approx_distinct_by_table({n: frame(spark, root, n) for n in names}, "video_id")
+    return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, approx_partitions double")
