@@ -39,6 +39,7 @@ JOBS = {
     "span_apply": series.span_apply,
     "comment_deltas": series.comment_deltas,
     "latest_per_video": series.latest_per_video,
+    "view_deltas": series.view_deltas,
     "hot_partitions_topk": series.hot_partitions_topk,
     "partition_size_quantiles": series.partition_size_quantiles,
     "join_pk_inner": lookups.join_pk_inner,
@@ -73,6 +74,7 @@ JOBS = {
     "execute_update": feed.execute_update,
     "execute_delete": feed.execute_delete,
     "execute_conditional": feed.execute_conditional,
+    "write_lateness_report": feed.write_lateness_report,
     "table_size_estimate": estimates.table_size_estimate,
     "combined_size_estimate": estimates.combined_size_estimate,
     "token_range_profile": estimates.token_range_profile,

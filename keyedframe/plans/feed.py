@@ -150,6 +150,35 @@ def superseded_writes(spark: SparkSession, root: str) -> DataFrame:
     return lost.select("feed_offset", *KEY, lateness.alias("lateness_s")).dropDuplicates(["feed_offset"])
 
 
+def write_lateness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per ingest client: records sent, records that arrived late, and writes that changed nothing.
+
+    A record is late when its client write time is older than its arrival.
+    Late records lose to newer cells already applied, so the superseded
+    count shows how much of a client's traffic was wasted.  Re-delivered
+    copies count once.
+    """
+    records = feed(spark, root).dropDuplicates(["feed_offset"])
+    lateness_us = micros("written_at") - F.col("write_ts")
+    per_writer = records.groupBy("writer").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(lateness_us > 0).cast("long").alias("late_records"),
+        F.max(F.when(lateness_us > 0, lateness_us)).alias("_max_late_us"),
+    )
+    lost = superseded_writes(spark, root).select("feed_offset")
+    lost_by_writer = records.join(lost, on="feed_offset", how="left_semi").groupBy("writer").agg(
+        F.count(F.lit(1)).alias("superseded")
+    )
+    report = per_writer.join(lost_by_writer, on="writer", how="left")
+    return report.select(
+        "writer",
+        "records",
+        "late_records",
+        (F.col("_max_late_us") / F.lit(float(MICROS_PER_SECOND))).alias("max_lateness_s"),
+        F.coalesce(F.col("superseded"), F.lit(0)).cast("long").alias("superseded"),
+    )
+
+
 def writetime_ttl(spark: SparkSession, root: str) -> DataFrame:
     """Write time and remaining TTL of each live comments cell after the feed."""
     as_of = instant(AS_OF)
