@@ -52,15 +52,6 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_output_path(spark: SparkSession, name: str) -> str:
-    """A named location under the shared folder that survives restarts.
-
-    Used by resumable jobs and streams, which must find their own progress
-    again after a stop.
-    """
-    return f"{shared_dir(spark)}/{name}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system API.
 

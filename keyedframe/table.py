@@ -263,8 +263,3 @@ class KeyedTable:
     @property
     def is_cached(self) -> bool:
         return self.frame.storageLevel.useMemory or self.frame.storageLevel.useDisk
-
-    def describe_keys(self) -> str:
-        pk = ", ".join(self.partition_key)
-        ck = ", ".join(f"{c}{'' if a else ' DESC'}" for c, a in self.clustering)
-        return f"({pk}; {ck})" if ck else f"({pk})"

@@ -117,6 +117,14 @@ def test_token_slices_cover_and_keep_partitions_whole(spark):
     assert len({by_id[" id1"], by_id["id1"], by_id["ID1"]}) == 3
 
 
+def test_token_column_and_cache_flag(test_table):
+    tagged = test_table.with_token("tok")
+    assert "tok" in tagged.frame.columns and tagged.frame.where("tok IS NULL").count() == 0
+    cached = test_table.cache()
+    assert cached.is_cached and cached.count() == 100
+    assert not cached.unpersist().is_cached
+
+
 def test_composite_token_separates_parts(spark):
     df = spark.createDataFrame([("ab", "c"), ("a", "bc")], "x string, y string")
     toks = [r.t for r in df.select(partition_token("x", "y").alias("t")).collect()]
@@ -142,6 +150,21 @@ def test_row_lookup_misses_nulls_and_duplicates(spark, right):
     assert inner == [1, 2, 5]
 
 
+def test_lookup_key_from_python_function(spark, right):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("string")
+    def first_letter(code: pd.Series) -> pd.Series:
+        return code.str.strip().str[0]
+
+    # Made-up probe codes whose first letter, after trimming, is the key.
+    probes = spark.createDataFrame([(1, " a9"), (2, "zz"), (3, None)], "id int, code string")
+    out = lookup_row(probes, right, [first_letter("code"), F.lit(1)], ["v"], how="left").collect()
+    got = {r.id: (r.row.v if r.row else None) for r in out}
+    assert got == {1: 10, 2: None, 3: None}
+
+
 def test_list_lookup_orders_and_limits(spark, right):
     probes = spark.createDataFrame([(1, "a"), (2, "z"), (3, "a"), (4, None)], "id int, k string")
     left = {r.id: [x.c for x in r.rows] for r in lookup_rows(probes, right, ["k"], ["c", "v"], how="left").collect()}
