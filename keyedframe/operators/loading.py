@@ -34,7 +34,7 @@ def collapse_repeats(table: KeyedTable) -> tuple[DataFrame, Column]:
     key = list(table.primary_key)
     values = [c for c in table.frame.columns if c not in key]
     canon = _canonical(table.frame, values)
-    grouped = table.frame.repartition(*key).groupBy(*key).agg(
+    grouped = table.frame.groupBy(*key).agg(
         *[F.first(F.col(c)).alias(c) for c in values],
         F.count(F.lit(1)).alias("_rows"),
         F.min(canon).alias("_lo"),
@@ -82,7 +82,12 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
     null_key = F.lit(False)
     for c in key:
         null_key = null_key | F.col(c).isNull()
-    collapsed, conflict = collapse_repeats(table)
+    order = [F.col(c).asc() for c in key]
+    # One range exchange on the whole key serves the grouping (it clusters
+    # equal keys) and the layout (it orders keys across files); the
+    # aggregation's sort then doubles as the within-file sort.
+    ranged = table.frame.repartitionByRange(num_partitions, *order) if num_partitions else table.frame.repartitionByRange(*order)
+    collapsed, conflict = collapse_repeats(KeyedTable(ranged, table.partition_key, table.clustering))
     obs = Observation("load")
     exprs = [
         F.sum("_rows").alias("rows_read"),
@@ -91,11 +96,9 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
         F.count_if(conflict & ~F.col("_null_key")).alias("conflicting_keys"),
     ]
     flagged = collapsed.withColumn("_null_key", null_key)
-    order = [F.col(c).asc() for c in key]
-    laid = flagged.repartitionByRange(num_partitions, *order) if num_partitions else flagged.repartitionByRange(*order)
     # Observed above the range exchange (its bound sampling re-reads the
     # input); null-key groups are counted, then rejected.
-    laid = laid.observe(obs, *exprs).where(~F.col("_null_key"))
+    laid = flagged.observe(obs, *exprs).where(~F.col("_null_key"))
     laid.drop("_rows", "_conflict", "_null_key").sortWithinPartitions(*table.key_order()).write.mode(
         "errorifexists"
     ).parquet(target)
