@@ -29,7 +29,7 @@ def ts(seconds):
 
 @pytest.fixture(scope="module")
 def test_table(spark):
-    # (key, cluster, varint_val) = (str(i % 10), i, i) for i < 100, as in the read fixtures.
+    # Ten partitions of ten rows: (key, cluster, varint_val) = (str(i % 10), i, i) for i < 100.
     rows = [(str(i % 10), i, decimal.Decimal(i)) for i in range(100)]
     df = spark.createDataFrame(rows, "key string, cluster int, varint_val decimal(38,0)")
     return KeyedTable(df, ["key"], ["cluster"], name="test_table")
