@@ -203,3 +203,17 @@ def next_fit_batches(
         yield pdf[[f.name for f in out_schema.fields]]
 
     return joined.mapInPandas(assign, out_schema).drop("_pid")
+
+
+def unbatched(frame: DataFrame, group: str, order: str) -> DataFrame:
+    """The unbatched mode: every record is its own batch, numbered in order.
+
+    ``batch_no`` is the record's 0-based position within its group, from
+    the skew-balanced ordered pass; repeated ``(group, order)`` pairs count
+    once.
+    """
+    from keyedframe.operators.sequences import positions_in_order
+
+    distinct = frame.dropDuplicates([group, order])
+    ranked = positions_in_order(distinct, [group], [order])
+    return ranked.withColumn("batch_no", (F.col("pos") - 1).cast("int")).drop("pos", "pos_desc")

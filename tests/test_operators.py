@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedframe.functions.tokens import in_slice, partition_token, slice_bounds, token_slice
-from keyedframe.operators.batching import next_fit_batches
+from keyedframe.operators.batching import next_fit_batches, unbatched
 from keyedframe.operators.cogroup import Slot, coscan
 from keyedframe.operators.joins import lookup_row, lookup_rows
 from keyedframe.operators.sequences import ordered_pass
@@ -327,3 +327,10 @@ def test_batch_example(spark):
     df = spark.createDataFrame([(1, i, s) for i, s in enumerate([40, 40, 40, 200, 10])], "g int, o long, s long")
     out = [r.batch_no for r in next_fit_batches(df, "g", "o", "s", 100, 20).orderBy("o").collect()]
     assert out == [0, 0, 1, 2, 3]
+
+
+def test_unbatched_mode_gives_each_record_its_own_batch(spark):
+    rows = [(g, o) for g in (0, 1) for o in (5, 3, 9)] + [(0, 3)]  # one re-delivered copy
+    df = spark.createDataFrame(rows, "g int, o long")
+    out = sorted((r.g, r.o, r.batch_no) for r in unbatched(df, "g", "o").collect())
+    assert out == [(0, 3, 0), (0, 5, 1), (0, 9, 2), (1, 3, 0), (1, 5, 1), (1, 9, 2)]
