@@ -334,3 +334,12 @@ def test_unbatched_mode_gives_each_record_its_own_batch(spark):
     df = spark.createDataFrame(rows, "g int, o long")
     out = sorted((r.g, r.o, r.batch_no) for r in unbatched(df, "g", "o").collect())
     assert out == [(0, 3, 0), (0, 5, 1), (0, 9, 2), (1, 3, 0), (1, 5, 1), (1, 9, 2)]
+
+
+def test_pandas_view_is_indexed_by_the_selected_key(test_table):
+    frame = test_table.as_dataframe("varint_val", "cluster", "key")
+    assert list(frame.index.names) == ["key", "cluster"]
+    assert list(frame.columns) == ["varint_val"]
+    assert len(frame) == 100
+    plain = test_table.as_dataframe("varint_val")
+    assert list(plain.columns) == ["varint_val"]
