@@ -123,6 +123,7 @@ def merge_cells(
     presence: str = "any",
     with_versions: bool = False,
     changed_flag: str | None = None,
+    with_previous: bool = False,
 ) -> DataFrame:
     """Apply ``changes`` to ``base`` cell by cell and return the live table.
 
@@ -138,7 +139,10 @@ def merge_cells(
     ``with_versions`` adds ``<col>__version`` and ``<col>__expires`` for the
     winning cell of each value column (null when the base value stands or the
     cell was deleted).  ``changed_flag`` names an extra boolean column telling
-    whether the key received any change.
+    whether the key received any change.  ``with_previous`` keeps absent keys
+    and adds ``_present`` (the key is in the result) and ``_previous`` (the
+    base row before the changes, null for new keys), so a diff of the two
+    tables needs no second pass.
     """
     if presence not in ("any", "latest"):
         raise ValueError("presence must be 'any' or 'latest'")
@@ -165,6 +169,9 @@ def merge_cells(
         aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
     for c in base_only:
         aggs.append(F.max_by(F.col(c), F.when(F.col("_base"), F.lit(1))).alias(f"_base_{c}"))
+    if with_previous:
+        previous = F.struct(*[F.col(c) for c in columns + list(base_only)])
+        aggs.append(F.max_by(previous, F.when(F.col("_base"), F.lit(1))).alias("_previous"))
     if presence == "any":
         aggs.append(F.max(F.when(upsert & unexpired, F.col("_version"))).alias("_live_version"))
     else:
@@ -195,6 +202,8 @@ def merge_cells(
         present = F.col("_live_version") > deleted_at
     else:
         present = (F.col("_has_base") == 1) | F.coalesce(F.col("_latest")["live"], F.lit(False))
+    if with_previous:
+        return grouped.select(*out, F.coalesce(present, F.lit(False)).alias("_present"), "_previous")
     return grouped.where(present).select(*out)
 
 

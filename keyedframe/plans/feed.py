@@ -195,26 +195,34 @@ def writetime_ttl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Keys the feed added, removed or changed, by one full outer join on the key."""
-    old = _base(spark, root).dropDuplicates(list(KEY))
-    new = applied_table(feed(spark, root), _base(spark, root), instant(AS_OF))
+    """Keys the feed added, removed or changed, from the one merge aggregation.
+
+    The merge already groups each key's base row with its changes, so it
+    returns the old row next to the new one and the diff costs no join.
+    Lists compare with order; maps compare as key-sorted entries.
+    """
+    records = good_records(feed(spark, root))
+    merged = merge_cells(
+        _base(spark, root), feed_changes(records), base_only=BASE_ONLY, as_of=instant(AS_OF), with_previous=True
+    )
     values = [c for c in COMMENT_COLUMNS if c not in KEY]
+    dtypes = dict(merged.dtypes)
 
-    def packed(df: DataFrame, name: str) -> DataFrame:
-        dtypes = dict(df.dtypes)
-        canon = [
-            (F.sort_array(F.map_entries(F.col(c))) if dtypes[c].startswith("map") else F.col(c)).alias(c)
-            for c in values
-        ]
-        return df.select(*KEY, F.struct(*canon).alias(name))
+    def canonical(get) -> F.Column:
+        parts = []
+        for c in values:
+            v = get(c)
+            parts.append((F.sort_array(F.map_entries(v)) if dtypes[c].startswith("map") else v).alias(c))
+        return F.struct(*parts)
 
-    joined = packed(old, "o").join(packed(new, "n"), on=list(KEY), how="full_outer")
+    old = F.col("_previous")
+    new = canonical(F.col)
     status = (
-        F.when(F.col("o").isNull(), "added")
-        .when(F.col("n").isNull(), "removed")
-        .when(~F.col("o").eqNullSafe(F.col("n")), "changed")
+        F.when(old.isNull() & F.col("_present"), "added")
+        .when(old.isNotNull() & ~F.col("_present"), "removed")
+        .when(old.isNotNull() & F.col("_present") & ~canonical(lambda c: old[c]).eqNullSafe(new), "changed")
     )
-    return joined.select(*KEY, status.alias("status")).where(F.col("status").isNotNull())
+    return merged.select(*KEY, status.alias("status")).where(F.col("status").isNotNull())
 
 
 # --------------------------------------------------------------- save modes

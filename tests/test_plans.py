@@ -59,3 +59,9 @@ def test_coscan_of_three_tables_shuffles_once(spark, sf001):
 def test_per_key_limit_runs_before_the_shuffle(spark, sf001):
     plan = plan_of(JOBS["limit_per_range"](spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_snapshot_diff_shuffles_once(spark, sf001):
+    plan = plan_of(JOBS["snapshot_diff"](spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
