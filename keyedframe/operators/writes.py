@@ -400,27 +400,39 @@ def apply_updates(
     b = base.select(*key, *cols, F.lit(True).alias("_base"), F.lit(None).cast("long").alias("_ord"))
     u = updates.select(*key, *cols, F.lit(False).alias("_base"), order.cast("long").alias("_ord"))
     frame = b.unionByName(u)
+    is_base = F.when(F.col("_base"), F.lit(1))
     aggs = []
     out = [F.col(k) for k in key]
-    rank = F.coalesce(F.col("_ord"), F.lit(NO_DELETE))
     for c in add:
-        aggs.append(F.max_by(F.col(c), F.when(F.col("_base"), F.lit(1))).alias(f"_b_{c}"))
+        aggs.append(F.max_by(F.col(c), is_base).alias(f"_b_{c}"))
         aggs.append(F.sum(F.when(~F.col("_base"), F.col(c).cast("long"))).alias(f"_d_{c}"))
         total = F.when(
             F.col(f"_d_{c}").isNull(), F.col(f"_b_{c}").cast("long")
         ).otherwise(F.coalesce(F.col(f"_b_{c}").cast("long"), F.lit(0)) + F.col(f"_d_{c}"))
         out.append(total.alias(c))
     for c in append:
-        parts = F.collect_list(F.when(F.col(c).isNotNull(), F.struct(rank.alias("o"), F.col(c).alias("v"))))
+        aggs.append(F.max_by(F.col(c), is_base).alias(f"_b_{c}"))
+        parts = F.collect_list(
+            F.when(~F.col("_base") & F.col(c).isNotNull(), F.struct(F.col("_ord").alias("o"), F.col(c).alias("v")))
+        )
         aggs.append(F.sort_array(parts).alias(f"_l_{c}"))
-        joined = F.flatten(F.transform(F.col(f"_l_{c}"), lambda x: x["v"]))
-        out.append(F.when(F.size(joined) > 0, joined).alias(c))
+        added = F.flatten(F.transform(F.col(f"_l_{c}"), lambda x: x["v"]))
+        joined = F.concat(F.coalesce(F.col(f"_b_{c}"), F.array().cast(frame.schema[c].dataType)), added)
+        # Keys without updates keep the stored list; the list functions run
+        # only where something was appended.
+        result = F.when(F.size(F.col(f"_l_{c}")) == 0, F.col(f"_b_{c}")).otherwise(joined)
+        out.append(F.when(F.size(result) > 0, result).alias(c))
     for c in put:
+        aggs.append(F.max_by(F.col(c), is_base).alias(f"_b_{c}"))
         parts = F.collect_list(
-            F.when(F.col(c).isNotNull(), F.struct(rank.alias("o"), F.map_entries(F.col(c)).alias("e")))
+            F.when(
+                ~F.col("_base") & F.col(c).isNotNull(),
+                F.struct(F.col("_ord").alias("o"), F.map_entries(F.col(c)).alias("e")),
+            )
         )
         aggs.append(F.sort_array(parts).alias(f"_m_{c}"))
-        entries = F.flatten(F.transform(F.col(f"_m_{c}"), lambda x: x["e"]))
+        stored = F.coalesce(F.map_entries(F.col(f"_b_{c}")), F.array().cast(f"array<struct<key:{frame.schema[c].dataType.keyType.simpleString()},value:{frame.schema[c].dataType.valueType.simpleString()}>>"))
+        entries = F.concat(stored, F.flatten(F.transform(F.col(f"_m_{c}"), lambda x: x["e"])))
         # Later entries replace earlier ones with the same key: keep an entry
         # only when no later entry carries its key.
         indexed = F.transform(entries, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
@@ -433,7 +445,8 @@ def apply_updates(
             | (x["i"] == F.size(entries) - 1),
         )
         merged = F.map_from_entries(F.transform(last, lambda x: x["e"]))
-        out.append(F.when(F.size(last) > 0, merged).alias(c))
+        result = F.when(F.size(F.col(f"_m_{c}")) == 0, F.col(f"_b_{c}")).otherwise(merged)
+        out.append(F.when(F.size(result) > 0, result).alias(c))
     return frame.groupBy(*key).agg(*aggs).select(*out)
 
 
