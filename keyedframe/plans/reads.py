@@ -18,6 +18,8 @@ from keyedframe.session import new_output_path
 from keyedframe.table import KeyedTable
 
 SLICES = 16
+# Largest per-attempt top-k width before copies are collapsed by a full pass.
+MAX_TOP_WIDTH = 1 << 16
 
 
 def with_key_roles(t: KeyedTable) -> DataFrame:
@@ -131,13 +133,19 @@ def take_first_rows(t: KeyedTable, n: int, columns: list[str]) -> DataFrame:
     if n == 0:
         return t.frame.select(*columns).limit(0)
     key = list(t.primary_key)
+    rows = t.frame.select(*dict.fromkeys([*key, *columns]))
     width = 2 * n
-    while True:
-        top = t.frame.select(*dict.fromkeys([*key, *columns])).orderBy(*t.key_order()).limit(width)
+    while width <= MAX_TOP_WIDTH:
+        top = rows.orderBy(*t.key_order()).limit(width)
         got = top.select(*key).distinct().count()
         if got >= n or top.count() < width:
             return top.dropDuplicates(key).orderBy(*t.key_order()).limit(n).select(*columns)
         width *= 4
+    # Copies crowd the first keys: collapse them per key first (map-side
+    # partial aggregation removes copies before the shuffle), then take the
+    # top n of the distinct keys.
+    distinct = KeyedTable(rows, t.partition_key, t.clustering).distinct_rows().frame
+    return distinct.orderBy(*t.key_order()).limit(n).select(*columns)
 
 
 def take_first(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
