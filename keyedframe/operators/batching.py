@@ -109,9 +109,8 @@ def next_fit_batches(
     """Add ``batch_no`` to each row: next-fit batches by ``size`` within ``group``.
 
     Rows are packed in ``order``.  Rows repeating a ``(group, order)`` pair
-    are copies of one record (re-delivered writes); they meet in the same
-    task after the range partitioning and are packed once, so the output has
-    one row per pair.
+    are copies of one record (re-delivered writes) and are packed once, so
+    the output has one row per pair.
     """
     spark = frame.sparkSession
     ensure_importable(spark)
@@ -119,7 +118,9 @@ def next_fit_batches(
     if 2 * n_parts > MAX_EDGE_STATES:
         raise ValueError(f"{n_parts} partitions exceed the edge-state bound")
     sort_cols = [F.col(group).asc(), F.col(order).asc()]
-    ranged = materialised_ranges(frame, sort_cols, n_parts)
+    # Copies of a record are collapsed before the range exchange (combined
+    # map-side), so a record delivered very many times cannot crowd a task.
+    ranged = materialised_ranges(frame.dropDuplicates([group, order]), sort_cols, n_parts)
     gtype = ranged.schema[group].dataType
 
     # 2. Transfer summaries of the groups cut at each task's edges.
@@ -140,7 +141,6 @@ def next_fit_batches(
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.loc[~pdf.duplicated([group, order])].reset_index(drop=True)
         runs = _group_runs(pdf[group])
         edges = {runs[0], runs[-1]}
         rows = []
@@ -190,8 +190,7 @@ def next_fit_batches(
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values([group, order], kind="mergesort")
-        pdf = pdf.loc[~pdf.duplicated([group, order])].reset_index(drop=True)
+        pdf = pdf.sort_values([group, order], kind="mergesort").reset_index(drop=True)
         result = np.empty(len(pdf), dtype=np.int64)
         sizes = pdf[size].to_numpy(dtype=np.int64)
         for a, b in _group_runs(pdf[group]):

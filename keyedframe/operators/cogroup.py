@@ -101,10 +101,6 @@ def coscan(slots: Sequence[Slot], key_names: Sequence[str] | None = None) -> Dat
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
-    if all(slot.is_row(k) for slot, k in zip(slots, keys)):
-        # Whole-key slots: a key has about one row per input, so a map-side
-        # partial step (a sort, for record values) would reduce nothing.
-        union = union.repartition(*out_keys)
     grouped = union.groupBy(*out_keys).agg(*aggs)
     return grouped.select(*out_keys, *finish)
 

@@ -98,11 +98,14 @@ def lookup_rows(
     if limit is not None:
         if limit < 0:
             raise ValueError("limit must not be negative")
-        # dense_rank gives repeated copies of a row the same rank, so the top
-        # n distinct rows survive; the set collection below drops the copies.
+        # Copies are collapsed first (combined map-side before the shuffle),
+        # so the per-task limit of row_number ships at most ``limit`` rows
+        # per key however many copies a row has.
+        if not right.unique:
+            frame = KeyedTable(frame, right.partition_key, right.clustering).distinct_rows().frame
         order = [F.col(c).asc() if a else F.col(c).desc() for c, a in rest]
         w = Window.partitionBy(*keys).orderBy(*order)
-        frame = frame.withColumn("__n", F.dense_rank().over(w)).where(F.col("__n") <= limit)
+        frame = frame.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= limit)
     orderable = not _has_map(frame, fields)
     nested = frame.groupBy(*keys).agg(ordered_list(fields, rest, orderable=orderable).alias(name))
     probed, probe = _probe_columns(left, on, keys)

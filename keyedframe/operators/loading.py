@@ -83,11 +83,10 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
     for c in key:
         null_key = null_key | F.col(c).isNull()
     order = [F.col(c).asc() for c in key]
-    # One range exchange on the whole key serves the grouping (it clusters
-    # equal keys) and the layout (it orders keys across files); the
-    # aggregation's sort then doubles as the within-file sort.
-    ranged = table.frame.repartitionByRange(num_partitions, *order) if num_partitions else table.frame.repartitionByRange(*order)
-    collapsed, conflict = collapse_repeats(KeyedTable(ranged, table.partition_key, table.clustering))
+    # Repeats are collapsed first: the aggregation's map-side step merges
+    # copies before any shuffle, so a row copied very many times cannot
+    # crowd one task.  A range exchange then lays the keys out.
+    collapsed, conflict = collapse_repeats(table)
     obs = Observation("load")
     exprs = [
         F.sum("_rows").alias("rows_read"),
@@ -96,9 +95,10 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
         F.count_if(conflict & ~F.col("_null_key")).alias("conflicting_keys"),
     ]
     flagged = collapsed.withColumn("_null_key", null_key)
+    laid = flagged.repartitionByRange(num_partitions, *order) if num_partitions else flagged.repartitionByRange(*order)
     # Observed above the range exchange (its bound sampling re-reads the
     # input); null-key groups are counted, then rejected.
-    laid = flagged.observe(obs, *exprs).where(~F.col("_null_key"))
+    laid = laid.observe(obs, *exprs).where(~F.col("_null_key"))
     laid.drop("_rows", "_conflict", "_null_key").sortWithinPartitions(*table.key_order()).write.mode(
         "errorifexists"
     ).parquet(target)

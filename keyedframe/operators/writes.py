@@ -178,10 +178,10 @@ def merge_cells(
         latest = F.struct(F.col("_base").alias("b"), unexpired.alias("live"))
         aggs.append(F.max_by(latest, F.when(upsert & ~F.col("_base"), F.col("_version"))).alias("_latest"))
     # Cell winners carry lists and maps, so the aggregation is sort-based.
-    # Partitioning by key first runs its sorts after the one shuffle, in
-    # every task, instead of sorting each input split before it; repeats
-    # are few, so a map-side partial result would save little.
-    grouped = frame.repartition(*key).groupBy(*key).agg(*aggs)
+    # Its map-side partial step collapses repeated writes and copies of one
+    # key before the shuffle, so a key written very often never lands whole
+    # in one task.
+    grouped = frame.groupBy(*key).agg(*aggs)
 
     deleted_at = F.coalesce(F.col("_deleted_at"), F.lit(NO_DELETE))
     out = [F.col(k) for k in key]
@@ -297,21 +297,24 @@ def superseded(changes: ChangeSet) -> DataFrame:
     """Upsert records none of whose supplied cells is the winning write.
 
     A record ties with the winner when its ordering key equals the winner's;
-    a tie is not a loss.  Computed with one window per primary key, so each
-    record is judged where its key's records already meet, with no join.
+    a tie is not a loss.  The winning ordering per key and column is a
+    maximum (combined map-side, so a key written very often is reduced
+    before the shuffle); each record is then compared with it through an
+    equi-join on the key, where adaptive execution splits a hot key.
     """
-    from pyspark.sql import Window
-
     key, columns = list(changes.key), list(changes.columns)
     frame = changes.frame.where(~F.col("_delete"))
     dtypes = dict(frame.dtypes)
-    w = Window.partitionBy(*key)
+
+    def mine(c: str) -> Column:
+        return F.when(F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
+
+    best = frame.groupBy(*key).agg(*[F.max(mine(c)).alias(f"_best_{c}") for c in columns])
+    judged = frame.join(best, on=key, how="inner")
     lost = F.lit(True)
     for c in columns:
-        mine = F.when(F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
-        best = F.max(mine).over(w)
-        lost = lost & (~F.col(f"_set_{c}") | (mine < best))
-    return frame.withColumn("_superseded", lost)
+        lost = lost & (~F.col(f"_set_{c}") | (mine(c) < F.col(f"_best_{c}")))
+    return judged.withColumn("_superseded", lost).drop(*[f"_best_{c}" for c in columns])
 
 
 def upsert_by_order(

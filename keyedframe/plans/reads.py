@@ -156,15 +156,16 @@ def take_first(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
 def limit_per_range(spark: SparkSession, root: str, n: int = 100, n_slices: int = SLICES) -> DataFrame:
     """At most ``n`` distinct rows from each token slice, first by (token, key).
 
-    ``dense_rank`` gives repeated copies one rank and is planned as a per-task
-    group limit before the shuffle, so each task ships at most ``n`` rows per
-    slice.
+    Copies of a row are collapsed first (a distinct on the key columns,
+    combined map-side before its shuffle); ``row_number`` is then planned as
+    a per-task group limit, so each task ships at most ``n`` rows per slice
+    to the final ranking, however many copies a row has.
     """
-    rows = comments(spark, root).frame.select("video_id", "ts").withColumn("token", partition_token("video_id"))
-    rows = rows.withColumn("slice", token_slice("token", n_slices))
+    keys = comments(spark, root).frame.select("video_id", "ts").distinct()
+    rows = keys.withColumn("token", partition_token("video_id")).withColumn("slice", token_slice("token", n_slices))
     w = Window.partitionBy("slice").orderBy("token", "video_id", "ts")
-    ranked = rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n)
-    return ranked.dropDuplicates(["video_id", "ts"]).select("slice", "video_id", "ts")
+    ranked = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    return ranked.select("slice", "video_id", "ts")
 
 
 def clustering_order(spark: SparkSession, root: str) -> DataFrame:

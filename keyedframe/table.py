@@ -162,21 +162,16 @@ class KeyedTable:
         """One row per primary key.
 
         Exported tables can repeat a row (overlapping range exports); rows equal
-        in the primary key are copies, so one is kept.  This is a hash
-        aggregation on the primary key with map-side partial aggregation, and
-        it works on tables with map columns, which ``distinct()`` cannot
-        compare.
+        in the primary key are copies, so one is kept.  This is an aggregation
+        on the primary key whose map-side partial step collapses copies before
+        the shuffle (so even a row copied very many times is spread over the
+        map tasks), and it works on tables with map columns, which
+        ``distinct()`` cannot compare.
         """
         if self.unique:
             return self
         key = list(self.primary_key)
-        frame = self.frame
-        if any(t.startswith(("map", "array", "struct")) for _, t in frame.dtypes):
-            # Keeping one of the copies of lists and maps needs a sort-based
-            # aggregation; run it after a single shuffle on the key, in every
-            # task, rather than sorting each input split first.
-            frame = frame.repartition(*key)
-        return self._with(frame=frame.dropDuplicates(key), unique=True)
+        return self._with(frame=self.frame.dropDuplicates(key), unique=True)
 
     def with_token(self, column: str = "token") -> KeyedTable:
         """Add the partition token as a column."""

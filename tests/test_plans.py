@@ -65,3 +65,10 @@ def test_snapshot_diff_shuffles_once(spark, sf001):
     plan = plan_of(JOBS["snapshot_diff"](spark, sf001))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_keyed_merge_combines_before_its_shuffle(spark, sf001):
+    merged = plan_of(JOBS["save_timestamp"](spark, sf001))
+    # A partial aggregate under the exchange collapses copies of a key before they move.
+    below = merged.split("Exchange hashpartitioning", 1)[1]
+    assert re.search(r"(Sort|Hash|ObjectHash)Aggregate", below)
