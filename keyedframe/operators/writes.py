@@ -362,13 +362,18 @@ def insert_if_absent(base_keys: DataFrame, candidates: DataFrame, key: Sequence[
 
 
 def delete_rows(table: DataFrame, row_keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Remove the rows whose whole primary key is listed (a left anti-join)."""
-    return table.join(row_keys.select(*key).where(_not_null(key)), on=list(key), how="left_anti")
+    """Remove the rows whose whole primary key is listed (a left anti-join).
+
+    The listed keys are made distinct first (combined map-side), so a key
+    named by very many deletes is one row on the join's build side.
+    """
+    keys = row_keys.select(*key).where(_not_null(key)).distinct()
+    return table.join(keys, on=list(key), how="left_anti")
 
 
 def keep_partitions(table: DataFrame, allowed: DataFrame, partition_key: Sequence[str]) -> DataFrame:
-    """Keep only partitions whose key is listed (a left semi-join)."""
-    return table.join(allowed.select(*partition_key), on=list(partition_key), how="left_semi")
+    """Keep only partitions whose key is listed (a left semi-join on distinct keys)."""
+    return table.join(allowed.select(*partition_key).distinct(), on=list(partition_key), how="left_semi")
 
 
 def _not_null(cols: Sequence[str]) -> Column:
