@@ -206,3 +206,19 @@ def test_take_first_when_copies_crowd_the_first_keys(spark, monkeypatch):
     monkeypatch.setattr(reads, "MAX_TOP_WIDTH", 64)
     out = [(r.video_id, r.ts) for r in reads.take_first_rows(t, 5, ["video_id", "ts", "comments"]).collect()]
     assert out == [("a", 1), ("b", 0), ("b", 1), ("b", 2), ("b", 3)]
+
+
+def test_feed_result_does_not_depend_on_partition_count(spark, sf001):
+    from keyedframe.functions.timecols import instant
+    from keyedframe.plans import feed
+
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            table = feed.applied_table(feed.feed(spark, sf001), comments(spark, sf001).frame, instant(feed.AS_OF))
+            results.append({(r.video_id, r.ts): (r.comments, r.likes, r.top_terms) for r in table.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
