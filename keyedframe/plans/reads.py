@@ -168,13 +168,21 @@ def limit_per_range(spark: SparkSession, root: str, n: int = 100, n_slices: int
     return ranked.select("slice", "video_id", "ts")
 
 
-def clustering_order(spark: SparkSession, root: str) -> DataFrame:
-    """Rows laid out by partition, sorted by time, with their positions."""
+def clustering_order(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store rows grouped by video and sorted by time, with their positions.
+
+    The ordered pass range-partitions the distinct rows on (video_id, ts) and
+    keeps each task's rows sorted, so writing its output stores every
+    video's rows together and in time order, with a very wide video spread
+    over consecutive files.
+    """
     from keyedframe.operators.sequences import positions_in_order
 
     t = comments(spark, root).distinct_rows()
     ranked = positions_in_order(t.frame.select("video_id", "ts"), ["video_id"], ["ts"])
-    return ranked.select("video_id", "ts", "pos", "pos_desc")
+    target = target or new_output_path(spark, "video_comments_clustered")
+    ranked.select("video_id", "ts", "pos", "pos_desc").sortWithinPartitions("video_id", "ts").write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def partition_token_of_videos(spark: SparkSession, root: str) -> DataFrame:
