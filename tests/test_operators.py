@@ -343,3 +343,30 @@ def test_pandas_view_is_indexed_by_the_selected_key(test_table):
     assert len(frame) == 100
     plain = test_table.as_dataframe("varint_val")
     assert list(plain.columns) == ["varint_val"]
+
+
+def test_clustered_layout_keeps_each_partition_sorted(test_table):
+    laid = test_table.clustered(4)
+    parts = laid.rdd.glom().map(lambda rows: [(r.key, r.cluster) for r in rows]).collect()
+    assert sum(len(p) for p in parts) == 100
+    for p in parts:
+        assert p == sorted(p)
+    keys = [p[0][0] for p in parts if p]
+    assert keys == sorted(keys)
+
+
+def test_catalog_namespaces_and_suggestions(spark):
+    import os
+
+    from keyedframe.sources import Catalog
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    cat = Catalog(spark, {"media": root, "copy": root})
+    assert "videos" in cat.table_names("media")
+    assert cat.table("copy.videos").primary_key == ("video_id",)
+    with pytest.raises(KeyError) as err:
+        cat.table("medai.videos")
+    assert "media" in str(err.value)
+    with pytest.raises(KeyError) as err:
+        cat.table("media.video_comment")
+    assert "video_comments" in str(err.value)
