@@ -92,24 +92,27 @@ def _local_pass(key: list[str], carry: list[str], prev: list[str]):
 def ordered_pass(
     frame: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | tuple[str, bool]],
     previous: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``pos``, ``pos_desc``, ``n`` and ``prev_<c>`` for ``c`` in ``previous``.
 
-    Rows are ordered by ``order`` (ascending) within each ``key`` group; the
-    primary key ``key + order`` must be unique in ``frame``.  ``pos`` is the
-    1-based position, ``pos_desc`` the position from the end, ``n`` the group
-    size and ``prev_<c>`` the value of ``c`` in the preceding row of the group
-    (null for the first).
+    Rows are ordered by ``order`` within each ``key`` group: column names
+    (ascending) or ``(name, ascending)`` pairs.  The primary key ``key +
+    order`` must be unique in ``frame``.  ``pos`` is the 1-based position,
+    ``pos_desc`` the position from the end, ``n`` the group size and
+    ``prev_<c>`` the value of ``c`` in the preceding row of the group (null
+    for the first).
     """
-    key, order, previous = list(key), list(order), list(previous)
+    directions = [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
+    key, previous = list(key), list(previous)
+    order = [name for name, _ in directions]
     ensure_importable(frame.sparkSession)
     n_parts = _num_partitions(frame, num_partitions)
     if n_parts > MAX_BROADCAST_PARTITIONS:
         raise ValueError(f"{n_parts} partitions exceed the fix-up table bound {MAX_BROADCAST_PARTITIONS}")
-    sort_cols = [F.col(c).asc() for c in key + order]
+    sort_cols = [F.col(c).asc() for c in key] + [F.col(c).asc() if a else F.col(c).desc() for c, a in directions]
     carry = list(dict.fromkeys(order + previous))
     cols = list(dict.fromkeys([*key, *order, *previous, *frame.columns]))
     ranged = (
@@ -156,8 +159,8 @@ def ordered_pass(
     continues = F.col("_prev_k") == F.col("first_k")
     edges = combined.select(
         "_pid",
-        F.col("first_k").alias("_first_k"),
-        F.col("last_k").alias("_last_k"),
+        F.col("first_k").alias("_edge_first"),
+        F.col("last_k").alias("_edge_last"),
         F.when(continues, F.col("_prev_cum")).otherwise(F.lit(0)).alias("_offset"),
         F.when(continues, F.col("_prev_row")).alias("_carry"),
     )
@@ -168,14 +171,14 @@ def ordered_pass(
     )
     totals = appearances.groupBy("k").agg(F.sum("cnt").alias("total"))
     edges = (
-        edges.join(totals.withColumnRenamed("k", "_first_k").withColumnRenamed("total", "_total_first"), "_first_k", "left")
-        .join(totals.withColumnRenamed("k", "_last_k").withColumnRenamed("total", "_total_last"), "_last_k", "left")
+        edges.join(totals.withColumnRenamed("k", "_edge_first").withColumnRenamed("total", "_total_first"), "_edge_first", "left")
+        .join(totals.withColumnRenamed("k", "_edge_last").withColumnRenamed("total", "_total_last"), "_edge_last", "left")
     )
 
     # 4. Fix the first and last key of each task.
     fixed = local.join(F.broadcast(edges), on="_pid", how="left")
-    is_first = k == F.col("_first_k")
-    is_last = k == F.col("_last_k")
+    is_first = k == F.col("_edge_first")
+    is_last = k == F.col("_edge_last")
     pos = F.col("_lpos") + F.when(is_first, F.col("_offset")).otherwise(F.lit(0))
     n = F.when(is_first, F.col("_total_first")).when(is_last, F.col("_total_last")).otherwise(F.col("_ln"))
     out = fixed.withColumn("pos", pos.cast("int")).withColumn("n", n.cast("long"))
@@ -187,7 +190,9 @@ def ordered_pass(
     return out.drop(*internal)
 
 
-def positions_in_order(frame: DataFrame, key: Sequence[str], order: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+def positions_in_order(
+    frame: DataFrame, key: Sequence[str], order: Sequence[str | tuple[str, bool]], num_partitions: int | None = None
+) -> DataFrame:
     """``pos`` and ``pos_desc`` of each row within its key group (unique rows)."""
     return ordered_pass(frame, key, order, (), num_partitions).drop("n")
 

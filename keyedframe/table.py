@@ -248,6 +248,21 @@ class KeyedTable:
         )
         return frame.sortWithinPartitions(*self.key_order())
 
+    def positions(self, *prefix: str) -> DataFrame:
+        """Each distinct row with ``pos`` and ``pos_desc`` within its span.
+
+        Spans are by ``prefix`` (default: the primary key minus its last
+        column) and follow the clustering directions.  Computed by the
+        skew-balanced ordered pass, so a very wide partition is split across
+        tasks.
+        """
+        from keyedframe.operators.sequences import positions_in_order
+
+        pk = self.primary_key
+        span = self.check_prefix(prefix or pk[:-1], proper=True)
+        order = [(c, a) for c, a in self.clustering if c not in span]
+        return positions_in_order(self.distinct_rows().frame, list(span), order)
+
     def cache(self) -> KeyedTable:
         """Materialise the rows once; counts and first rows then read the copy."""
         return self._with(frame=self.frame.cache())

@@ -370,3 +370,10 @@ def test_catalog_namespaces_and_suggestions(spark):
     with pytest.raises(KeyError) as err:
         cat.table("media.video_comment")
     assert "video_comments" in str(err.value)
+
+
+def test_positions_follow_descending_clustering(spark):
+    rows = [("a", i) for i in (3, 1, 2)] + [("b", 7), ("a", 2)]  # ("a", 2) is repeated
+    t = KeyedTable(spark.createDataFrame(rows, "k string, c int"), ["k"], [("c", False)])
+    out = sorted((r.k, r.c, r.pos, r.pos_desc) for r in t.positions().collect())
+    assert out == [("a", 1, 3, 1), ("a", 2, 2, 2), ("a", 3, 1, 3), ("b", 7, 1, 1)]
