@@ -268,7 +268,10 @@ def latest_changes(changes: ChangeSet) -> DataFrame:
 
     Per key: ``deleted_version`` (latest delete), and per column the winning
     value among writes newer than that delete, with its version and expiry.
-    Applying the result gives the same table as applying all the changes.
+    These fix every cell.  Whether the key is present also depends on the
+    latest upsert still live at the reading instant, which can be a write
+    whose cells all lost to a later, since expired, write; to reproduce the
+    whole table keep that too, as :func:`lattice_aggregates` does.
     """
     key, columns = list(changes.key), list(changes.columns)
     frame = changes.frame
