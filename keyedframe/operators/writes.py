@@ -404,7 +404,9 @@ def apply_updates(
     * ``put``: maps; entries are put in ``order``, replacing equal keys.
 
     Empty collection results are null, as the store keeps no empty
-    collections.  One row per key in the base or the updates.
+    collections.  One row per key in the base or the updates.  The base may
+    repeat a row (copies are read once); each update row counts, so repeated
+    deliveries of one update must be removed beforehand.
     """
     key = list(key)
     cols = list(add) + list(append) + list(put)

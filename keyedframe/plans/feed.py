@@ -298,9 +298,13 @@ def save_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def execute_update(spark: SparkSession, root: str) -> DataFrame:
-    """Counter increments, list appends and map puts in feed order."""
+    """Counter increments, list appends and map puts in feed order.
+
+    Re-delivered records are dropped first (an increment must count once);
+    repeated base rows need no such step, as only one copy's values are read.
+    """
     updates = plain_upserts(feed(spark, root)).dropDuplicates(["feed_offset"])
-    base = _base(spark, root).dropDuplicates(list(KEY))
+    base = _base(spark, root)
     return apply_updates(
         base, updates, KEY, F.col("feed_offset"), add=["comments"], append=["top_terms"], put=["attrs"]
     ).select("video_id", "ts", "comments", "top_terms", "attrs")
