@@ -25,7 +25,7 @@ primary key, which spreads a wide partition over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -364,6 +364,38 @@ def insert_if_absent(base_keys: DataFrame, candidates: DataFrame, key: Sequence[
     return first.select(*key, *[F.col("_first")[c].alias(c) for c in value_cols])
 
 
+def update_if(
+    base: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    order: Column,
+    condition: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+) -> tuple[DataFrame, DataFrame]:
+    """Conditional updates of existing rows, judged against the stored snapshot.
+
+    ``condition(old, new)`` receives accessors for the stored row and the
+    change (``old("comments")``, ``new("comments")``) and returns a boolean
+    column.  Every change is judged against the row as stored before this
+    batch; among the changes that pass, the last in ``order`` per key sets
+    ``columns``.  Changes to absent keys never apply.  Returns the new table
+    and the applied changes.
+    """
+    key = list(key)
+    stored = base.select(*key, *[F.col(c).alias(f"_old_{c}") for c in base.columns if c not in key])
+    judged = changes.join(stored, on=key, how="inner")
+    passed = judged.where(condition(lambda c: F.col(f"_old_{c}"), lambda c: F.col(c)))
+    packed = F.struct(*[F.col(c) for c in columns])
+    winners = passed.groupBy(*key).agg(F.max_by(packed, order).alias("_new"), F.max(order).alias("_order"))
+    updated = base.join(winners, on=key, how="left")
+    out = [
+        (F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(F.col(c)) if c in columns else F.col(c)).alias(c)
+        for c in base.columns
+    ]
+    applied = winners.select(*key, "_order", *[F.col("_new")[c].alias(c) for c in columns])
+    return updated.select(*out), applied
+
+
 def delete_rows(table: DataFrame, row_keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Remove the rows whose whole primary key is listed (a left anti-join).
 

@@ -17,7 +17,7 @@ from keyedframe.operators.cogroup import Slot, coscan
 from keyedframe.operators.joins import lookup_row, lookup_rows
 from keyedframe.operators.sequences import ordered_pass
 from keyedframe.operators.spans import span_apply, span_by
-from keyedframe.operators.writes import apply_updates, change_set, insert_if_absent, merge_cells
+from keyedframe.operators.writes import apply_updates, change_set, insert_if_absent, merge_cells, update_if
 from keyedframe.table import KeyedTable
 
 UTC = dt.timezone.utc
@@ -377,3 +377,14 @@ def test_positions_follow_descending_clustering(spark):
     t = KeyedTable(spark.createDataFrame(rows, "k string, c int"), ["k"], [("c", False)])
     out = sorted((r.k, r.c, r.pos, r.pos_desc) for r in t.positions().collect())
     assert out == [("a", 1, 3, 1), ("a", 2, 2, 2), ("a", 3, 1, 3), ("b", 7, 1, 1)]
+
+
+def test_conditional_update_judges_the_stored_row(spark):
+    base = spark.createDataFrame([("x", 5, "a"), ("y", 1, "b")], "k string, n int, t string")
+    changes = spark.createDataFrame(
+        [("x", 9, 1), ("x", 3, 2), ("y", 7, 1), ("z", 4, 1)], "k string, n int, o long"
+    )
+    # Compare-and-set: only raise a count, judged against the stored value.
+    table, applied = update_if(base, changes, ["k"], ["n"], F.col("o"), lambda old, new: new("n") > old("n"))
+    assert sorted((r.k, r.n, r.t) for r in table.collect()) == [("x", 9, "a"), ("y", 7, "b")]
+    assert sorted((r.k, r.n) for r in applied.collect()) == [("x", 9), ("y", 7)]
