@@ -89,13 +89,13 @@ def spark_merge(spark, base, changes, presence):
     return {r.k: (r.a, r.b) for r in merge_cells(base_df, cs, as_of=as_of, presence=presence).collect()}
 
 
-@pytest.mark.parametrize("seed", range(12))
+@pytest.mark.parametrize("seed", range(30))
 def test_merge_matches_the_model(spark, seed):
     base, changes = random_case(seed)
     assert spark_merge(spark, base, changes, "any") == model(base, changes, "any")
 
 
-@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize("seed", range(12))
 def test_latest_presence_matches_the_model(spark, seed):
     base, changes = random_case(100 + seed, deletes=False)
     assert spark_merge(spark, base, changes, "latest") == model(base, changes, "latest")
