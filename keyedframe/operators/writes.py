@@ -228,6 +228,24 @@ def lattice_aggregates(changes: ChangeSet, as_of: Column | None) -> list[Column]
     return aggs
 
 
+def merge_summaries(summaries: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Combine per-key summaries (from :func:`lattice_aggregates`) into one per key.
+
+    Each field is a maximum, so this is the same aggregation again: any
+    grouping of the underlying changes gives the same result.
+    """
+    key, columns = list(key), list(columns)
+    dtypes = dict(summaries.dtypes)
+    aggs = [F.max("_deleted_at").alias("_deleted_at")]
+    for c in columns:
+        win = F.col(f"_win_{c}")
+        value_type = dtypes[f"_win_{c}"].split("value:", 1)[1]
+        order = F.when(win.isNotNull(), cell_order(win["v"], win["value"], value_type))
+        aggs.append(F.max_by(win, order).alias(f"_win_{c}"))
+    aggs.append(F.max("_live_version").alias("_live_version"))
+    return summaries.groupBy(*key).agg(*aggs)
+
+
 def summary_as_changes(summary: DataFrame, key: Sequence[str], columns: Sequence[str]) -> ChangeSet:
     """Expand per-key summaries back into a few equivalent change records.
 

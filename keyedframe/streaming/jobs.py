@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedframe.functions.timecols import floor_to_seconds, instant
-from keyedframe.operators.writes import ChangeSet, lattice_aggregates, merge_cells, summary_as_changes
+from keyedframe.operators.writes import ChangeSet, lattice_aggregates, merge_cells, merge_summaries, summary_as_changes
 from keyedframe.plans.common import BASE_ONLY, COMMENT_COLUMNS, WRITABLE, comments, frame, rejection_reason
 from keyedframe.plans.feed import AS_OF, KEY, feed_changes
 from keyedframe.plans.health import ROUND_SECONDS, all_errors
-from keyedframe.session import list_children, new_output_path
+from keyedframe.session import list_children, new_output_path, read_marker, write_marker
 from keyedframe.sources.schemas import TABLES
 from keyedframe.streaming.sources import stream_table
 
@@ -143,9 +143,58 @@ def run_feed_stream(
     return [q_bad.start(quarantine_out), q_state.start()]
 
 
+def _batch_id(name: str) -> int | None:
+    if not name.startswith("batch="):
+        return None
+    return int(name[len("batch="):].split("-", 1)[0])
+
+
+def read_state(spark: SparkSession, state_out: str) -> DataFrame | None:
+    """The state summaries written so far: the latest compacted folder and newer batches."""
+    columns = [*KEY, "_deleted_at", *[f"_win_{c}" for c in WRITABLE], "_live_version"]
+    marker = read_marker(spark, f"{state_out}/_compacted")
+    upto, parts = -1, []
+    if marker:
+        folder, upto_text = marker.split()
+        upto = int(upto_text)
+        parts.append(spark.read.parquet(f"{state_out}/compacted/{folder}").select(*columns))
+    batches = [
+        f"{state_out}/{name}"
+        for name in list_children(spark, state_out)
+        if _batch_id(name) is not None and _batch_id(name) > upto
+    ]
+    if batches:
+        parts.append(spark.read.option("basePath", state_out).parquet(*batches).select(*columns))
+    if not parts:
+        return None
+    summaries = parts[0]
+    for part in parts[1:]:
+        summaries = summaries.unionByName(part)
+    return summaries
+
+
+def compact_state(spark: SparkSession, state_out: str) -> str | None:
+    """Merge the state written so far into one folder and point readers at it.
+
+    The merged summaries go to a new folder; a marker written afterwards
+    names it and the last batch it covers, so readers skip older batches and
+    older compacted folders.  Nothing is deleted.  Safe to run while the
+    stream is stopped; batches written later are read on top of it.
+    """
+    names = list_children(spark, state_out)
+    ids = [bid for bid in (_batch_id(n) for n in names) if bid is not None]
+    summaries = read_state(spark, state_out)
+    if summaries is None or not ids:
+        return None
+    folder = f"upto-{max(ids)}-{uuid.uuid4().hex[:8]}"
+    merge_summaries(summaries, KEY, WRITABLE).write.parquet(f"{state_out}/compacted/{folder}")
+    write_marker(spark, f"{state_out}/_compacted", f"{folder} {max(ids)}")
+    return folder
+
+
 def table_from_state(spark: SparkSession, base: DataFrame, state_out: str, as_of: str = AS_OF) -> DataFrame:
-    """The live table: the base merged with every written state summary."""
-    summaries = spark.read.parquet(state_out).drop("_batch") if list_children(spark, state_out) else None
+    """The live table: the base merged with the stored state summaries."""
+    summaries = read_state(spark, state_out)
     if summaries is None:
         changes: ChangeSet = feed_changes(spark.createDataFrame([], TABLES["comment_writes"].schema))
     else:

@@ -127,6 +127,8 @@ def test_feed_stream_restart_and_split(spark, sf001, scratch):
         shutil.copy(os.path.join(scratch, "all_parts", p), feed_dir)
     for q in streams.run_feed_stream(spark, root, f"{out}/state", f"{out}/bad", f"{out}/ck", max_files_per_trigger=1):
         streams._finish(q)
+    # Compact what the first run wrote, then restart: later batches are read on top.
+    assert streams.compact_state(spark, f"{out}/state") is not None
     for p in parts[2:]:
         shutil.copy(os.path.join(scratch, "all_parts", p), feed_dir)
     for q in streams.run_feed_stream(spark, root, f"{out}/state", f"{out}/bad", f"{out}/ck", max_files_per_trigger=1):
