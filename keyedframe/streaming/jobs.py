@@ -98,7 +98,8 @@ def latest_by_batch(spark: SparkSession, output: str, key: list[str]) -> DataFra
     if not list_children(spark, output):
         raise ValueError(f"no batches under {output}")
     rows = spark.read.parquet(output)
-    values = [c for c in rows.columns if c not in key and c != "_batch"]
+    # "batch" is the folder name read back as a partition column.
+    values = [c for c in rows.columns if c not in key and c not in ("_batch", "batch")]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_r"))
     return latest.select(*key, *[F.col("_r")[c].alias(c) for c in values])
 
