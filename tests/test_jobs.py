@@ -240,3 +240,13 @@ def test_lattice_summaries_reproduce_the_applied_table(spark, sf001):
     again = merge_cells(base, summary_as_changes(summary, feed.KEY, WRITABLE), base_only=BASE_ONLY, as_of=as_of)
     cols = ["video_id", "ts", "comments", "likes"]
     assert sorted(map(tuple, again.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
+
+
+def test_load_rejects_rows_with_a_null_key(spark, scratch):
+    # Made-up rows: one has no clustering value, one key is repeated exactly.
+    rows = [("v", 1, 5), ("v", None, 6), ("w", 2, 1), ("w", 2, 1)]
+    frame = spark.createDataFrame(rows, "video_id string, ts int, comments int")
+    target = os.path.join(scratch, "nulls")
+    stats = load_keyed(KeyedTable(frame, ["video_id"], ["ts"]), target)
+    assert stats == {"rows_read": 4, "null_key_rows": 1, "rows_written": 2, "conflicting_keys": 0}
+    assert sorted((r.video_id, r.ts) for r in spark.read.parquet(target).collect()) == [("v", 1), ("w", 2)]
