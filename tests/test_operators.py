@@ -388,3 +388,18 @@ def test_conditional_update_judges_the_stored_row(spark):
     table, applied = update_if(base, changes, ["k"], ["n"], F.col("o"), lambda old, new: new("n") > old("n"))
     assert sorted((r.k, r.n, r.t) for r in table.collect()) == [("x", 9, "a"), ("y", 7, "b")]
     assert sorted((r.k, r.n) for r in applied.collect()) == [("x", 9), ("y", 7)]
+
+
+def test_empty_tables_keep_their_schema(spark):
+    empty = KeyedTable(spark.createDataFrame([], "k string, c int, v string"), ["k"], ["c"])
+    assert empty.count() == 0
+    spans = span_by(empty, fields=["c", "v"])
+    assert spans.count() == 0 and spans.columns == ["k", "rows"]
+    probes = spark.createDataFrame([(1, "a")], "id int, k string")
+    left = lookup_rows(probes, empty, ["k"], ["c", "v"], how="left").collect()
+    assert [(r.id, r.rows) for r in left] == [(1, [])]
+    cs = change_set(spark.createDataFrame([], "k string, c int, v string, w long"), ["k", "c"], ["v"], version=F.col("w"))
+    merged = merge_cells(empty.frame, cs)
+    assert merged.count() == 0 and merged.columns == ["k", "c", "v"]
+    ranked = ordered_pass(empty.frame, ["k"], ["c"], ["v"], num_partitions=3)
+    assert ranked.count() == 0 and {"pos", "pos_desc", "prev_v"} <= set(ranked.columns)
