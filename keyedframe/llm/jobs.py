@@ -7,7 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedframe.llm import bpe, decontaminate, language, near_duplicates, quality, token_store
+from keyedframe.llm import (
+    bpe,
+    decontaminate,
+    language,
+    line_dedup,
+    near_duplicates,
+    quality,
+    token_store,
+    url_filter,
+    vector_search,
+    warc,
+)
+
+#: Hosts and paths that the page filter decides by rule.
+PAGE_RULES = [
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,6 +64,27 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(table(spark, root, "documents"))
 
 
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest_neighbours(table(spark, root, "embeddings"), "vec_id % 20 = 0", 20)
+
+
+def filter_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Which web pages to keep, by rules and by the links between hosts."""
+    return url_filter.judge_pages(table(spark, root, "pages"), PAGE_RULES)
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives and report what a reader finds in them."""
+    pages, _ = warc.read_archives(warc.write_archives(table(spark, root, "pages")))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that many sites repeat."""
+    return line_dedup.remove_boilerplate(table(spark, root, "documents"))
+
+
 def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of the benchmark."""
     return decontaminate.find_test_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
