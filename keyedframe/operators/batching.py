@@ -42,19 +42,21 @@ from keyedframe.session import ensure_importable
 
 # A fill level meaning "no open batch": the next record always starts one.
 NO_BATCH = 1 << 62
-MAX_EDGE_STATES = 2_000_000
 
 
 def _pack(sizes: np.ndarray, cap: int, start: int, batch: int, fill: int) -> tuple[np.ndarray, int, int]:
     """Next-fit from state (batch, fill); returns batch numbers and the end state."""
     out = np.empty(len(sizes), dtype=np.int64)
-    for i, s in enumerate(sizes.tolist()):
-        if fill + s > cap:
-            batch += 1
-            fill = start + s
-        else:
-            fill += s
-        out[i] = batch
+    total = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    at = 0
+    while at < len(sizes):  # once per batch: jump to the first record that no longer fits
+        stop = int(np.searchsorted(total, total[at] + cap - fill, side="right")) - 1
+        if stop <= at:  # the next record opens a batch, and is alone in it if it is too large
+            batch, fill, stop = batch + 1, start, at + 1
+            stop = max(stop, int(np.searchsorted(total, total[at] + cap - start, side="right")) - 1)
+        out[at:stop] = batch
+        fill += int(total[stop] - total[at])
+        at = stop
     return out, batch, fill
 
 
@@ -91,8 +93,9 @@ def _summary(sizes: np.ndarray, cap: int, start: int) -> list[tuple[int, int, in
     return pieces
 
 
-def _group_runs(keys: pd.Series) -> list[tuple[int, int]]:
-    change = np.flatnonzero(keys.ne(keys.shift()).to_numpy())
+def _group_runs(keys: pd.Series | pd.DataFrame) -> list[tuple[int, int]]:
+    differs = keys.ne(keys.shift()).to_numpy().reshape(len(keys), -1)
+    change = np.flatnonzero(differs.any(axis=1))
     ends = np.append(change[1:], len(keys))
     return list(zip(change.tolist(), ends.tolist()))
 
@@ -115,8 +118,6 @@ def next_fit_batches(
     spark = frame.sparkSession
     ensure_importable(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if 2 * n_parts > MAX_EDGE_STATES:
-        raise ValueError(f"{n_parts} partitions exceed the edge-state bound")
     sort_cols = [F.col(group).asc(), F.col(order).asc()]
     # Copies of a record are collapsed before the range exchange (combined
     # map-side), so a record delivered very many times cannot crowd a task.
@@ -183,17 +184,17 @@ def next_fit_batches(
 
     # 4. Pack every segment from its incoming state.
     out_schema = T.StructType(ranged.schema.fields + [T.StructField("batch_no", T.IntegerType())])
-    joined = ranged.join(F.broadcast(states), on=["_pid", group], how="left")
+    joined = ranged.join(states, on=["_pid", group], how="left")
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values([group, order], kind="mergesort").reset_index(drop=True)
+        pdf = pdf.sort_values(["_pid", group, order], kind="mergesort").reset_index(drop=True)
         result = np.empty(len(pdf), dtype=np.int64)
         sizes = pdf[size].to_numpy(dtype=np.int64)
-        for a, b in _group_runs(pdf[group]):
+        for a, b in _group_runs(pdf[["_pid", group]]):
             b_in, f_in = pdf["_b_in"].iat[a], pdf["_f_in"].iat[a]
             batch = -1 if pd.isna(b_in) else int(b_in)
             fill = NO_BATCH if pd.isna(f_in) else int(f_in)

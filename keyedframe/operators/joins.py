@@ -37,9 +37,21 @@ def _probe_columns(left: DataFrame, on: Sequence[str | Column], names: Sequence[
     return out, tmp
 
 
+def splittable(right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The right side of a join on ``keys`` in a form that lets Spark split hot keys.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the
+    join itself.  An aggregate by the join key is not, as it is partitioned that
+    way already; a text key that is computed anew has no known partitioning.
+    """
+    text = next((k for k, dtype in right.dtypes if k in keys and dtype == "string"), None)
+    return right if text is None else right.withColumn(text, F.concat(F.col(text), F.lit("")))
+
+
 def _join(left: DataFrame, right: DataFrame, probe: list[str], keys: Sequence[str], how: str) -> DataFrame:
     if how not in _HOW:
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    right = splittable(right, keys)
     renamed = [F.col(k).alias(p) for k, p in zip(keys, probe)]
     right = right.select(*renamed, *[c for c in right.columns if c not in keys])
     # An equi-join on the probe columns: a null probe key matches nothing.

@@ -9,6 +9,8 @@ writes the table (as observed metrics), so the data is read once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -50,6 +52,7 @@ def write_keyed(
     target: str,
     num_partitions: int | None = None,
     metrics: tuple[Observation, list[Column]] | None = None,
+    internal: Sequence[str] = (),
 ) -> None:
     """Write rows laid out by primary key: range-partitioned, sorted within files.
 
@@ -57,14 +60,13 @@ def write_keyed(
     and ordered while spreading a very wide partition over several files.
     ``metrics`` are observed on the rows as they are written; they sit above
     the range exchange, whose bound sampling would otherwise count rows twice.
-    Columns starting with ``_`` are dropped after observation.
+    The ``internal`` columns serve the metrics alone and are not written.
     """
     order = [F.col(c).asc() for c in primary_key]
     laid_out = frame.repartitionByRange(num_partitions, *order) if num_partitions else frame.repartitionByRange(*order)
     if metrics is not None:
         obs, exprs = metrics
         laid_out = laid_out.observe(obs, *exprs)
-    internal = [c for c in laid_out.columns if c.startswith("_")]
     laid_out.drop(*internal).sortWithinPartitions(*order).write.mode("errorifexists").parquet(target)
 
 

@@ -6,32 +6,22 @@ previous row (for deltas and gaps) are the classic window functions
 That plan sends every row of one key to one task, so a key holding a third
 of the table makes one task do a third of the work.
 
-Here the rows are instead **range-partitioned on the whole primary key**:
-Spark samples the keys and cuts the ordered key space into tasks of similar
-size, splitting a wide partition across several tasks.  Each task then works
-on its sorted slice with vectorised pandas code (local positions, local
-previous values, local group sizes).  Only rows at task borders can be
-wrong, so a small table with one row per task (its first and last key and
-their row counts) is computed, combined in order, and broadcast back to fix
-the first and last key of every task.  The fix-up table's size is bounded by
-the number of tasks, not by the data.
+Here the rows are first cut into ranges of the whole primary key, which Spark
+makes similar in size, and the cut is stored.  The window functions run per
+range and key, so a wide partition is worked on by several tasks.  Keys that
+lie in several ranges then get the sizes and last rows of their earlier ranges
+added; there is at most one such key at each border.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyedframe.session import ensure_importable
-
-# The fix-up table has one row per range partition; it is broadcast only
-# while it stays below this many rows.
-MAX_BROADCAST_PARTITIONS = 200_000
+from keyedframe.session import new_output_path
 
 
 def _num_partitions(frame: DataFrame, requested: int | None) -> int:
@@ -58,37 +48,6 @@ def materialised_ranges(frame: DataFrame, sort_cols: list, n_parts: int) -> Data
     return ranged.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _local_pass(key: list[str], carry: list[str], prev: list[str]):
-    """Positions, sizes and previous values inside one task, plus its edges.
-
-    The task's first row also carries the task summary: how many rows its
-    first key has here, and its last key with that key's row count and last
-    row (the ``carry`` columns).
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        groups = pdf.groupby(key, sort=False, dropna=False)
-        pdf["_lpos"] = (groups.cumcount() + 1).astype("int64")
-        pdf["_ln"] = groups[key[0]].transform("size").astype("int64")
-        for c in prev:
-            pdf[f"_prev_{c}"] = groups[c].shift(1)
-        last = len(pdf) - 1
-        pdf["_first_cnt"] = pd.Series([pdf["_ln"].iat[0]] + [None] * last, dtype="Int64")
-        pdf["_last_cnt"] = pd.Series([pdf["_ln"].iat[last]] + [None] * last, dtype="Int64")
-        for c in key + carry:
-            column = pdf[c].astype(object).copy()
-            column.iloc[:] = None
-            column.iat[0] = pdf[c].iat[last]
-            pdf[f"_last_{c}"] = column
-        yield pdf
-
-    return run
-
-
 def ordered_pass(
     frame: DataFrame,
     key: Sequence[str],
@@ -105,90 +64,51 @@ def ordered_pass(
     ``prev_<c>`` the value of ``c`` in the preceding row of the group (null
     for the first).
     """
-    directions = [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
+    spark = frame.sparkSession
     key, previous = list(key), list(previous)
-    order = [name for name, _ in directions]
-    ensure_importable(frame.sparkSession)
-    n_parts = _num_partitions(frame, num_partitions)
-    if n_parts > MAX_BROADCAST_PARTITIONS:
-        raise ValueError(f"{n_parts} partitions exceed the fix-up table bound {MAX_BROADCAST_PARTITIONS}")
-    sort_cols = [F.col(c).asc() for c in key] + [F.col(c).asc() if a else F.col(c).desc() for c, a in directions]
-    carry = list(dict.fromkeys(order + previous))
-    cols = list(dict.fromkeys([*key, *order, *previous, *frame.columns]))
-    ranged = (
-        frame.select(*cols)
-        .repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-
-    # 1. Local pass: positions, sizes, previous values and the task's edges.
-    types = {f.name: f.dataType for f in ranged.schema.fields}
-    schema = T.StructType(
-        ranged.schema.fields
-        + [T.StructField("_lpos", T.LongType()), T.StructField("_ln", T.LongType())]
-        + [T.StructField(f"_prev_{c}", types[c]) for c in previous]
-        + [T.StructField("_first_cnt", T.LongType()), T.StructField("_last_cnt", T.LongType())]
-        + [T.StructField(f"_last_{c}", types[c]) for c in key + carry]
-    )
-    # Both the rows and the edge summary read this one persisted pass, so
-    # they see the same cut of the key space (see ``materialised_ranges``).
-    local = ranged.mapInPandas(_local_pass(key, carry, previous), schema).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # 2. One row per task: first and last key with their counts, last row.
-    k = F.struct(*[F.col(c) for c in key])
-    last_k = F.struct(*[F.col(f"_last_{c}").alias(c) for c in key])
-    per_task = local.where(F.col("_first_cnt").isNotNull()).select(
-        "_pid",
-        k.alias("first_k"),
-        F.col("_first_cnt").alias("first_cnt"),
-        last_k.alias("last_k"),
-        F.col("_last_cnt").alias("last_cnt"),
-        F.struct(*[F.col(f"_last_{c}").alias(c) for c in carry]).alias("last_row"),
-    )
-
-    # 3. Combine tasks in order (the table has one row per task).
-    by_task = Window.orderBy("_pid")
-    same_last = Window.partitionBy("last_k").orderBy("_pid")
-    combined = (
-        per_task.withColumn("_cum_last", F.sum("last_cnt").over(same_last))
-        .withColumn("_prev_k", F.lag("last_k").over(by_task))
-        .withColumn("_prev_cum", F.lag("_cum_last").over(by_task))
-        .withColumn("_prev_row", F.lag("last_row").over(by_task))
-    )
-    continues = F.col("_prev_k") == F.col("first_k")
-    edges = combined.select(
-        "_pid",
-        F.col("first_k").alias("_edge_first"),
-        F.col("last_k").alias("_edge_last"),
-        F.when(continues, F.col("_prev_cum")).otherwise(F.lit(0)).alias("_offset"),
-        F.when(continues, F.col("_prev_row")).alias("_carry"),
-    )
-    appearances = combined.select(F.col("first_k").alias("k"), F.col("first_cnt").alias("cnt")).unionByName(
-        combined.where(F.col("last_k") != F.col("first_k")).select(
-            F.col("last_k").alias("k"), F.col("last_cnt").alias("cnt")
-        )
+    directions = [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
+    in_order = [F.col(c).asc() if ascending else F.col(c).desc() for c, ascending in directions]
+    cut = frame.repartitionByRange(_num_partitions(frame, num_partitions), *[F.col(c).asc() for c in key], *in_order)
+    cut = cut.withColumn("_range", F.spark_partition_id())
+    # Range borders come from a sample: stored once, every reader sees the same cut.
+    path = new_output_path(spark, "ranges")
+    cut.write.parquet(path)
+
+    part = Window.partitionBy("_range", *key)
+    row = F.struct(F.lit(True).alias("_"), *previous)
+    local = spark.read.schema(cut.schema).parquet(path).withColumns(
+        {
+            "_place": F.row_number().over(part.orderBy(*in_order)),
+            "_size": F.count(F.lit(1)).over(part),
+            "_last": F.lag(row).over(part.orderBy(*in_order)),
+        }
     )
-    totals = appearances.groupBy("k").agg(F.sum("cnt").alias("total"))
-    edges = (
-        edges.join(totals.withColumnRenamed("k", "_edge_first").withColumnRenamed("total", "_total_first"), "_edge_first", "left")
-        .join(totals.withColumnRenamed("k", "_edge_last").withColumnRenamed("total", "_total_last"), "_edge_last", "left")
+    of_key = Window.partitionBy(*key)
+    earlier = of_key.orderBy("_range")
+    ends = local.where("_place = _size").select("_range", *key, "_size", row.alias("_end"))
+    crossing = ends.select(
+        F.col("_range").alias("_in"),
+        *[F.col(c).alias(f"_key_{c}") for c in key],
+        F.sum("_size").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.sum("_size").over(of_key).alias("_all"),
+        F.lag("_end").over(earlier).alias("_carried"),
+        "_size",
+    ).where("_all > _size").drop("_size")
+    same = F.col("_range") == F.col("_in")
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+    joined = local.join(crossing, same, "left")
+    pos = F.col("_place") + F.coalesce("_before", F.lit(0))
+    size = F.coalesce("_all", "_size")
+    before = F.coalesce("_last", "_carried")
+    return joined.select(
+        *frame.columns,
+        pos.cast("int").alias("pos"),
+        size.cast("long").alias("n"),
+        (size - pos + 1).cast("int").alias("pos_desc"),
+        *[before[c].alias(f"prev_{c}") for c in previous],
     )
 
-    # 4. Fix the first and last key of each task.
-    fixed = local.join(F.broadcast(edges), on="_pid", how="left")
-    is_first = k == F.col("_edge_first")
-    is_last = k == F.col("_edge_last")
-    pos = F.col("_lpos") + F.when(is_first, F.col("_offset")).otherwise(F.lit(0))
-    n = F.when(is_first, F.col("_total_first")).when(is_last, F.col("_total_last")).otherwise(F.col("_ln"))
-    out = fixed.withColumn("pos", pos.cast("int")).withColumn("n", n.cast("long"))
-    out = out.withColumn("pos_desc", (F.col("n") - F.col("pos") + 1).cast("int"))
-    starts_task = is_first & (F.col("_lpos") == 1)
-    for c in previous:
-        out = out.withColumn(f"prev_{c}", F.when(starts_task, F.col("_carry")[c]).otherwise(F.col(f"_prev_{c}")))
-    internal = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*internal)
-
 
 def positions_in_order(
     frame: DataFrame, key: Sequence[str], order: Sequence[str | tuple[str, bool]], num_partitions: int | None = None

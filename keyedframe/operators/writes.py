@@ -11,8 +11,8 @@ key**:
   older than every change);
 * per key and per column the winner is ``max_by(cell, (version, is_null,
   value))``: the highest version wins, on a tie a null (a clearing write)
-  wins, then the greater value; lists compare element-wise and maps as their
-  key-sorted entry lists;
+  wins, then the greater value, then the later expiry; lists compare
+  element-wise and maps as their key-sorted entry lists;
 * deletes contribute the key's latest delete version, applied after the
   winners are known, and expiry is applied to the winners last.
 
@@ -31,6 +31,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from keyedframe.operators.joins import splittable
+
 # Base rows are older than any change; "no delete" is older still.
 BASE_VERSION = -(2**63) + 1
 NO_DELETE = -(2**63)
@@ -44,13 +46,15 @@ def orderable(column: Column, dtype: str) -> Column:
     return column
 
 
-def cell_order(version: Column, value: Column, dtype: str) -> Column:
-    """Ordering key of a cell write: version, then null first, then the value."""
-    return F.struct(
-        version.alias("v"),
-        value.isNull().alias("n"),
-        orderable(value, dtype).alias("x"),
-    )
+def cell_order(version: Column, value: Column, dtype: str, expires: Column | None = None) -> Column:
+    """Ordering key of a cell write: version, then a null, then the value, then the expiry.
+
+    Of equal values written at the same time, the one that lives longest wins.
+    """
+    parts = [version.alias("v"), value.isNull().alias("n"), orderable(value, dtype).alias("x")]
+    if expires is not None:
+        parts += [expires.isNull().alias("forever"), expires.alias("exp")]
+    return F.struct(*parts)
 
 
 @dataclass(frozen=True)
@@ -123,6 +127,7 @@ def merge_cells(
     presence: str = "any",
     with_versions: bool = False,
     changed_flag: str | None = None,
+    count_column: str | None = None,
     with_previous: bool = False,
 ) -> DataFrame:
     """Apply ``changes`` to ``base`` cell by cell and return the live table.
@@ -139,7 +144,8 @@ def merge_cells(
     ``with_versions`` adds ``<col>__version`` and ``<col>__expires`` for the
     winning cell of each value column (null when the base value stands or the
     cell was deleted).  ``changed_flag`` names an extra boolean column telling
-    whether the key received any change.  ``with_previous`` keeps absent keys
+    whether the key received any change, ``count_column`` one with the number
+    of its change records.  ``with_previous`` keeps absent keys
     and adds ``_present`` (the key is in the result) and ``_previous`` (the
     base row before the changes, null for new keys), so a diff of the two
     tables needs no second pass.
@@ -165,13 +171,15 @@ def merge_cells(
         cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
         # A key has one base version, so base rows need no value ordering.
         value = F.when(~F.col("_base"), F.col(c))
-        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), value, dtypes[c]))
+        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), value, dtypes[c], F.col("_expires")))
         aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
     for c in base_only:
         aggs.append(F.max_by(F.col(c), F.when(F.col("_base"), F.lit(1))).alias(f"_base_{c}"))
     if with_previous:
         previous = F.struct(*[F.col(c) for c in columns + list(base_only)])
         aggs.append(F.max_by(previous, F.when(F.col("_base"), F.lit(1))).alias("_previous"))
+    if count_column:
+        aggs.append(F.count_if(~F.col("_base")).alias("_changes"))
     if presence == "any":
         aggs.append(F.max(F.when(upsert & unexpired, F.col("_version"))).alias("_live_version"))
     else:
@@ -198,6 +206,8 @@ def merge_cells(
         out.append(F.when(F.col("_deleted_at").isNull(), F.col(f"_base_{c}")).alias(c))
     if changed_flag:
         out.append((F.col("_only_base") == 0).alias(changed_flag))
+    if count_column:
+        out.append(F.col("_changes").alias(count_column))
     if presence == "any":
         present = F.col("_live_version") > deleted_at
     else:
@@ -222,7 +232,8 @@ def lattice_aggregates(changes: ChangeSet, as_of: Column | None) -> list[Column]
     aggs = [F.max(F.when(F.col("_delete"), F.col("_version"))).alias("_deleted_at")]
     for c in changes.columns:
         cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
-        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
+        written = cell_order(F.col("_version"), F.col(c), dtypes[c], F.col("_expires"))
+        order = F.when(upsert & F.col(f"_set_{c}"), written)
         aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
     aggs.append(F.max(F.when(upsert & _live(F.col("_expires"), as_of), F.col("_version"))).alias("_live_version"))
     return aggs
@@ -240,7 +251,7 @@ def merge_summaries(summaries: DataFrame, key: Sequence[str], columns: Sequence[
     for c in columns:
         win = F.col(f"_win_{c}")
         value_type = dtypes[f"_win_{c}"].split("value:", 1)[1]
-        order = F.when(win.isNotNull(), cell_order(win["v"], win["value"], value_type))
+        order = F.when(win.isNotNull(), cell_order(win["v"], win["value"], value_type, win["exp"]))
         aggs.append(F.max_by(win, order).alias(f"_win_{c}"))
     aggs.append(F.max("_live_version").alias("_live_version"))
     return summaries.groupBy(*key).agg(*aggs)
@@ -281,15 +292,14 @@ def summary_as_changes(summary: DataFrame, key: Sequence[str], columns: Sequence
     return ChangeSet(frame, tuple(key), tuple(columns))
 
 
-def latest_changes(changes: ChangeSet) -> DataFrame:
-    """Collapse a change set to one net change per key (no base, no expiry).
+def latest_changes(changes: ChangeSet, as_of: Column | None = None) -> DataFrame:
+    """Collapse a change set to one net change per key (no base).
 
     Per key: ``deleted_version`` (latest delete), and per column the winning
     value among writes newer than that delete, with its version and expiry.
-    These fix every cell.  Whether the key is present also depends on the
-    latest upsert still live at the reading instant, which can be a write
-    whose cells all lost to a later, since expired, write; to reproduce the
-    whole table keep that too, as :func:`lattice_aggregates` does.
+    These fix every cell.  ``live_version`` is the latest upsert that is still
+    live at ``as_of``: it keeps a key present whose cells all lost to a later
+    write that has expired since.
     """
     key, columns = list(changes.key), list(changes.columns)
     frame = changes.frame
@@ -298,11 +308,14 @@ def latest_changes(changes: ChangeSet) -> DataFrame:
     aggs = [F.max(F.when(F.col("_delete"), F.col("_version"))).alias("deleted_version")]
     for c in columns:
         cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
-        order = F.when(upsert & F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
+        written = cell_order(F.col("_version"), F.col(c), dtypes[c], F.col("_expires"))
+        order = F.when(upsert & F.col(f"_set_{c}"), written)
         aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
+    live = upsert & _live(F.col("_expires"), as_of)
+    aggs.append(F.max(F.when(live, F.col("_version"))).alias("live_version"))
     grouped = frame.groupBy(*key).agg(*aggs)
     deleted_at = F.coalesce(F.col("deleted_version"), F.lit(NO_DELETE))
-    out = [F.col(k) for k in key] + [F.col("deleted_version")]
+    out = [F.col(k) for k in key] + [F.col("deleted_version"), F.col("live_version")]
     for c in columns:
         win = F.col(f"_win_{c}")
         ok = win.isNotNull() & (win["v"] > deleted_at)
@@ -331,7 +344,7 @@ def superseded(changes: ChangeSet) -> DataFrame:
         return F.when(F.col(f"_set_{c}"), cell_order(F.col("_version"), F.col(c), dtypes[c]))
 
     best = frame.groupBy(*key).agg(*[F.max(mine(c)).alias(f"_best_{c}") for c in columns])
-    judged = frame.join(best, on=key, how="inner")
+    judged = frame.join(splittable(best, key), on=key, how="inner")
     lost = F.lit(True)
     for c in columns:
         lost = lost & (~F.col(f"_set_{c}") | (mine(c) < F.col(f"_best_{c}")))
@@ -348,6 +361,7 @@ def upsert_by_order(
     supplied: Mapping[str, Column] | None = None,
     base_only: Sequence[str] = (),
     changed_flag: str | None = None,
+    count_column: str | None = None,
 ) -> DataFrame:
     """Upsert without write times: per cell the change last in ``order`` wins.
 
@@ -355,7 +369,7 @@ def upsert_by_order(
     value; a supplied null clears the cell.
     """
     cs = change_set(changes, key, columns, version=order, supplied=supplied)
-    return merge_cells(base, cs, base_only=base_only, changed_flag=changed_flag)
+    return merge_cells(base, cs, base_only=base_only, changed_flag=changed_flag, count_column=count_column)
 
 
 def from_positional(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

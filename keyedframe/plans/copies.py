@@ -92,16 +92,20 @@ def upsert_copy(source: DataFrame, key: list[str], target: str) -> tuple[DataFra
         ).select("_row.*", "_sent")
     version = f"v-{uuid.uuid4().hex[:12]}"
     sent = Observation("records_sent")
-    write_keyed(merged, key, f"{target}/{version}", metrics=(sent, [F.sum("_sent").alias("rows")]))
+    write_keyed(merged, key, f"{target}/{version}", metrics=(sent, [F.sum("_sent").alias("rows")]), internal=["_sent"])
     write_marker(spark, f"{target}/_current", version)
     rows = spark.read.schema(source.schema).parquet(f"{target}/{version}")
     return rows, int(sent.get["rows"] or 0)
 
 
 def copy_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Copy videos into a new keyed table and return the target's rows."""
+    """Copy videos into a new keyed table and return the target's rows.
+
+    The number of records written is reported in ``_records_sent`` beside them.
+    """
     target = target or new_output_path(spark, "videos_copy")
-    rows, _ = upsert_copy(frame(spark, root, "videos"), ["video_id"], target)
+    rows, sent = upsert_copy(frame(spark, root, "videos"), ["video_id"], target)
+    write_marker(spark, f"{target}/_records_sent", str(sent))
     return rows
 
 
@@ -194,12 +198,15 @@ def backfill_by_token(
         order = [F.col(c).asc() for c in ["_slice", *key]]
         rows.sortWithinPartitions(*order).write.partitionBy("_slice").parquet(attempt)
         for k in wave:
-            write_marker(spark, f"{target}/_done/slice={k}", f"{attempt}/_slice={k}")
+            folder = f"{attempt}/_slice={k}"  # a slice without rows has none, and an empty marker
+            write_marker(spark, f"{target}/_done/slice={k}", folder if path_exists(spark, folder) else "")
         jobs += 1
     paths = []
     for k in range(n_slices):
         done = read_marker(spark, f"{target}/_done/slice={k}")
-        if done and path_exists(spark, done):
+        if done and not path_exists(spark, done):
+            raise FileNotFoundError(f"slice {k} was copied to {done}, which is gone; remove its marker to copy it again")
+        if done:
             paths.append(done)
     schema = source.frame.schema
     if not paths:

@@ -135,29 +135,20 @@ def sampled_size_estimate(spark: SparkSession, root: str, fraction_slices: int =
     )
 
 
-def approx_distinct_by_table(
-    frames: dict[str, DataFrame], column: str, rsd: float = 0.01, exact_below: int = 1000
-) -> dict[str, float]:
+def approx_distinct_by_table(frames: dict[str, DataFrame], column: str, precision: int = 14) -> dict[str, float]:
     """Approximate distinct counts of ``column`` in several tables, in one job.
 
-    A HyperLogLog++ sketch per task and table gives the estimates with
-    relative standard deviation ``rsd``.  Tables whose estimate is near or
-    under ``exact_below`` get an exact distinct count in a second job; with
-    that few distinct values the map-side partial aggregation leaves almost
-    nothing to shuffle.
+    A theta sketch per task and table keeps the smallest ``2**precision``
+    hashes: counts below that are exact, larger ones have a relative error of
+    about 1 %.
     """
     tagged = None
     for name, frame_ in frames.items():
         part = frame_.select(F.lit(name).alias("_table"), F.col(column).alias("_v")).where(F.col("_v").isNotNull())
         tagged = part if tagged is None else tagged.unionByName(part)
-    sketches = tagged.groupBy("_table").agg(F.approx_count_distinct("_v", rsd).alias("n"))
-    approx = {r._table: float(r.n) for r in sketches.collect()}
-    small = [name for name in frames if approx.get(name, 0.0) < 2 * exact_below]
-    if small:
-        exact = tagged.where(F.col("_table").isin(small)).distinct().groupBy("_table").count().collect()
-        approx.update({name: 0.0 for name in small})
-        approx.update({r._table: float(r["count"]) for r in exact})
-    return {name: approx.get(name, 0.0) for name in frames}
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(_v, {precision}))")
+    found = {r._table: float(r.n) for r in tagged.groupBy("_table").agg(sketch.alias("n")).collect()}
+    return {name: found.get(name, 0.0) for name in frames}
 
 
 def approx_partition_count(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,6 @@ from keyedframe.functions.timecols import MICROS_PER_SECOND, instant, micros
 from keyedframe.operators.writes import (
     apply_updates,
     change_set,
-    counted,
     delete_rows,
     from_positional,
     insert_if_absent,
@@ -236,17 +235,19 @@ def save_upsert(spark: SparkSession, root: str, target: str | None = None) -> Da
 def save_count(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the upsert save and report records sent and distinct keys written.
 
-    Both numbers are observed metrics of the save job itself: records are
-    counted as they enter the merge, changed keys as they leave it.
+    Both numbers are observed metrics of the save job itself.  The merge counts
+    the records of each key, so a task that runs again does not count twice.
     """
-    changes, sent = counted(plain_upserts(feed(spark, root)).select(*KEY, *WRITABLE, "feed_offset"), "records_sent")
+    changes = plain_upserts(feed(spark, root)).select(*KEY, *WRITABLE, "feed_offset")
     table = upsert_by_order(
-        _base(spark, root), changes, KEY, WRITABLE, F.col("feed_offset"), base_only=BASE_ONLY, changed_flag="_changed"
+        _base(spark, root), changes, KEY, WRITABLE, F.col("feed_offset"), base_only=BASE_ONLY, count_column="_changes"
+    )
+    saved = Observation("saved")
+    table = table.observe(
+        saved, F.sum("_changes").alias("records"), F.count_if(F.col("_changes") > 0).alias("distinct_keys")
     )
-    keys = Observation("keys_written")
-    table = table.observe(keys, F.count_if(F.col("_changed")).alias("distinct_keys")).drop("_changed")
     write_snapshot(spark, table.select(*COMMENT_COLUMNS), "video_comments_saved", target)
-    row = [(int(sent.get["rows"]), int(keys.get["distinct_keys"]))]
+    row = [(int(saved.get["records"] or 0), int(saved.get["distinct_keys"] or 0))]
     return spark.createDataFrame(row, "records_written bigint, distinct_keys bigint")
 
 

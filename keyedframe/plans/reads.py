@@ -18,8 +18,6 @@ from keyedframe.session import new_output_path
 from keyedframe.table import KeyedTable
 
 SLICES = 16
-# Largest per-attempt top-k width before copies are collapsed by a full pass.
-MAX_TOP_WIDTH = 1 << 16
 
 
 def with_key_roles(t: KeyedTable) -> DataFrame:
@@ -124,27 +122,13 @@ def count_rows(spark: SparkSession, root: str, min_comments: int = 100) -> DataF
 def take_first_rows(t: KeyedTable, n: int, columns: list[str]) -> DataFrame:
     """The first ``n`` distinct rows in primary-key order.
 
-    Each attempt is a distributed top-k (per-task top-k, then a merge), so no
-    task sorts the table; a table can repeat rows, so the top-k is widened
-    until it holds ``n`` distinct keys or the whole table.
+    Copies of a row are collapsed per key first, map-side before the shuffle;
+    each task then keeps its own first ``n`` rows, so no task sorts the table.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    if n == 0:
-        return t.frame.select(*columns).limit(0)
-    key = list(t.primary_key)
-    rows = t.frame.select(*dict.fromkeys([*key, *columns]))
-    width = 2 * n
-    while width <= MAX_TOP_WIDTH:
-        top = rows.orderBy(*t.key_order()).limit(width)
-        got = top.select(*key).distinct().count()
-        if got >= n or top.count() < width:
-            return top.dropDuplicates(key).orderBy(*t.key_order()).limit(n).select(*columns)
-        width *= 4
-    # Copies crowd the first keys: collapse them per key first (map-side
-    # partial aggregation removes copies before the shuffle), then take the
-    # top n of the distinct keys.
-    distinct = KeyedTable(rows, t.partition_key, t.clustering).distinct_rows().frame
+    rows = t.frame.select(*dict.fromkeys([*t.primary_key, *columns]))
+    distinct = KeyedTable(rows, t.partition_key, t.clustering, unique=t.unique).distinct_rows().frame
     return distinct.orderBy(*t.key_order()).limit(n).select(*columns)
 
 

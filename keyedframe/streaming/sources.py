@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyedframe.sources.schemas import TABLES
-from keyedframe.session import list_children
+from keyedframe.session import is_folder, path_exists
 
 
 def stream_table(
@@ -13,8 +13,8 @@ def stream_table(
 ) -> DataFrame:
     """A streaming read of a declared table under ``root``.
 
-    A table stored as a folder is streamed file by file; a table stored as a
-    single ``<name>.parquet`` file is streamed from ``root`` with a file-name
+    A table stored as a folder, ``<name>`` or ``<name>.parquet``, is streamed
+    file by file; a table stored as a single ``<name>.parquet`` file is streamed from ``root`` with a file-name
     filter, since a file source watches folders.  The declared schema is
     always used: streams cannot infer schemas safely.
     """
@@ -23,7 +23,9 @@ def stream_table(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     root = root.rstrip("/")
-    entries = list_children(spark, root)
-    if name in entries:
-        return reader.parquet(f"{root}/{name}")
+    for folder in (f"{root}/{name}.parquet", f"{root}/{name}"):
+        if is_folder(spark, folder):
+            return reader.parquet(folder)
+    if not path_exists(spark, f"{root}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} under {root}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

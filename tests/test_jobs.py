@@ -201,11 +201,10 @@ def test_take_first_of_empty_and_zero(spark):
     assert reads.take_first_rows(empty, 0, ["video_id", "ts", "comments"]).count() == 0
 
 
-def test_take_first_when_copies_crowd_the_first_keys(spark, monkeypatch):
+def test_take_first_when_copies_crowd_the_first_keys(spark):
     # Made-up rows: the smallest key is repeated many times, the others once.
     rows = [("a", 1, 0)] * 500 + [("b", i, i) for i in range(40)]
     t = KeyedTable(spark.createDataFrame(rows, "video_id string, ts int, comments int"), ["video_id"], ["ts"])
-    monkeypatch.setattr(reads, "MAX_TOP_WIDTH", 64)
     out = [(r.video_id, r.ts) for r in reads.take_first_rows(t, 5, ["video_id", "ts", "comments"]).collect()]
     assert out == [("a", 1), ("b", 0), ("b", 1), ("b", 2), ("b", 3)]
 
