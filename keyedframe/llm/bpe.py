@@ -20,10 +20,11 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from keyedframe.session import ensure_importable
 
@@ -86,18 +87,29 @@ class WordEncoder:
         return (self.words[first] if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
 
 
-class ForcedBoundaries:
-    """Encodes one word by cutting it between bytes that no token holds side by side."""
+class Pieces:
+    """Ids of pieces of text that the split pattern leaves whole."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # The tokenizer is held because its model goes with it.
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # A fragment is encoded as it is, not split again.
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        self.characters = {b: c for c, b in byte_characters().items()}
+
+    def __call__(self, piece: str) -> bytes:
+        written = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.characters)
+        return as_bytes([token.id for token in self.model.tokenize(written)])
+
+
+class ForcedBoundaries:
+    """Encodes one word by cutting it between bytes that no token holds side by side."""
+
+    def __init__(self, path: str):
         self.inside = {pair for token in token_bytes(path).values() for pair in zip(token, token[1:], strict=False)}
-        self.fragments = Known(lambda part: as_bytes(self.tokenizer.encode(part, add_special_tokens=False).ids))
+        self.fragments = Known(Pieces(path))
         self.cuts: dict[tuple[str, str], bool] = {}
 
     def is_cut(self, left: str, right: str) -> bool:
@@ -121,12 +133,19 @@ class ForcedBoundaries:
         return b"".join(self.fragments[part] for piece in SPLIT.findall(word) for part in self.cut(piece))
 
 
-def token_bytes(path: str) -> dict[int, bytes]:
-    """What each token id of a byte-level vocabulary stands for."""
-    # Printable bytes stand for themselves, the others for the characters from 256 on.
+def byte_characters() -> dict[str, int]:
+    """The characters by which vocabulary files write bytes.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on.
+    """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+
+
+def token_bytes(path: str) -> dict[int, bytes]:
+    """What each token id of a byte-level vocabulary stands for."""
+    byte_of = byte_characters()
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     vocabulary = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -139,14 +158,37 @@ def forced_encoder(path: str) -> WordEncoder:
     return WordEncoder(path, ForcedBoundaries(path))
 
 
+class LibraryEncoder(WordEncoder):
+    """Leaves new words to the tokenizers library, many in one call."""
+
+    def __init__(self, path: str):
+        self.pieces = Pieces(path)
+        super().__init__(path, lambda word: b"".join(map(self.pieces, SPLIT.findall(word))))
+        tokens = token_bytes(path)
+        self.with_space = np.array([tokens.get(i, b"").startswith(b" ") for i in range(max(tokens) + 1)])
+
+    def learn(self, texts: Iterable[str | None]) -> None:
+        """Encode all new words of some texts; spaces stand only before words, so they tell the words' ids apart."""
+        if len(self.after_space) > KEPT:
+            self.after_space.clear()
+        plain = [t for t in texts if t and not UNEVEN.search(t) and not any(token in t for token in self.special)]
+        new = list(set().union(*[t.split(" ")[1:] for t in plain]) - self.after_space.keys())
+        for at in range(0, len(new), 2000):
+            words = new[at : at + 2000]
+            encoded = self.pieces.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, dtype="<u4")
+            starts = np.flatnonzero(self.with_space[ids]) * 4
+            data = ids.tobytes()
+            stops = [*starts[1:].tolist(), len(data)]
+            self.after_space.update(
+                (word, data[a:b]) for word, a, b in zip(words, starts.tolist(), stops, strict=True)
+            )
+
+
 @cache
-def library_encoder(path: str) -> WordEncoder:
-    """An encoder that leaves each new word to the tokenizers library."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordEncoder(path, lambda word: as_bytes(tokenizer.encode(word, add_special_tokens=False).ids))
+def library_encoder(path: str) -> LibraryEncoder:
+    """The encoder that asks the library for whole words, made once in each worker."""
+    return LibraryEncoder(path)
 
 
 class Decoder:

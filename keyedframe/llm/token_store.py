@@ -207,8 +207,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 2, folder: str |
         with new_file(path) as out:
             writer = TokenWriter(out)
             while first is not None:
-                for doc_id, text in zip(first["doc_id"], first["text"], strict=True):
-                    writer.add(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + end)
+                for at in range(0, len(first), 500):
+                    part = first.iloc[at : at + 500]
+                    encoder.learn(part["text"])
+                    for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
+                        writer.add(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + end)
                 first = next(batches, None)
             writer.close()
         yield pd.DataFrame(
