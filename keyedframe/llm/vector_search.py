@@ -94,7 +94,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20) -> DataFr
     total = rows.agg(F.count("*").alias("n"), F.count_if(F.expr(is_query)).alias("queries"), F.max("length")).first()
     n, n_queries, longest = total[0], total[1], total[2] or 1.0
     sample = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(PIVOTS).collect()
-    pivots = extended(np.array([r["embedding"] for r in sample], dtype=np.float64).reshape(len(sample), -1), longest)
+    pivots = extended(np.array([r["embedding"] for r in sample], dtype=np.float64, ndmin=2), longest)
     shards, blocks = -(-n // SHARD_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
 
     def search(key: tuple, own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
