@@ -38,19 +38,21 @@ WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 UNEVEN = re.compile(f"[{WHITE}] | [{WHITE}]| \\Z")
 #: Pieces whose ids a task keeps at once, and the longest piece it keeps.
 KEPT, KEPT_CHARS = 600_000, 64
+#: The same for an encoder that keeps words alone.
+KEPT_WORDS = 1_500_000
 
 
 class Known(dict):
     """Ids of pieces as little-endian 32-bit integers, encoded when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], kept: int = KEPT):
         super().__init__()
-        self.encode = encode
+        self.encode, self.kept = encode, kept
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.encode(piece)
         if len(piece) <= KEPT_CHARS:
-            if len(self) >= KEPT:
+            if len(self) >= self.kept:
                 self.clear()
             self[piece] = ids
         return ids
@@ -164,12 +166,13 @@ class LibraryEncoder(WordEncoder):
     def __init__(self, path: str):
         self.pieces = Pieces(path)
         super().__init__(path, lambda word: b"".join(map(self.pieces, SPLIT.findall(word))))
+        self.after_space.kept = 2 * KEPT_WORDS  # learn() forgets earlier
         tokens = token_bytes(path)
         self.with_space = np.array([tokens.get(i, b"").startswith(b" ") for i in range(max(tokens) + 1)])
 
     def learn(self, texts: Iterable[str | None]) -> None:
         """Encode all new words of some texts; spaces stand only before words, so they tell the words' ids apart."""
-        if len(self.after_space) > KEPT:
+        if len(self.after_space) > KEPT_WORDS:
             self.after_space.clear()
         plain = [t for t in texts if t and not UNEVEN.search(t) and not any(token in t for token in self.special)]
         new = list(set().union(*[t.split(" ")[1:] for t in plain]) - self.after_space.keys())
