@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedframe.llm.components import connected_components
@@ -42,6 +42,8 @@ FACTORS = np.random.default_rng(5).integers(0, 1 << 63, REGISTERS, dtype=np.uint
 UNLIKELY = 1e7
 #: Shingles and nodes of a block: what one task compares with another block at once.
 BLOCK_SHINGLES, BLOCK_NODES = 2_000_000, 2_000
+#: Bits of the filter that tells which documents are candidates (1 MB, whatever the number of documents).
+MARKS, MARKS_PER_ROW = 1 << 23, 1 << 15
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -179,25 +181,42 @@ def groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
         yield pd.concat(held) if len(held) > 1 else held[0]
 
 
+def mark() -> Column:
+    """The place of a document's id in the filter."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def candidate_filter(clusters: DataFrame) -> np.ndarray:
+    """Whether each place of the filter belongs to a candidate's id."""
+    bits = clusters.select(mark().alias("mark")).groupBy(F.expr(f"mark div {MARKS_PER_ROW}").alias("row"))
+    found = np.zeros((MARKS // MARKS_PER_ROW, MARKS_PER_ROW), dtype=bool)
+    for row, bitmap in bits.agg(F.bitmap_construct_agg(F.col("mark") % MARKS_PER_ROW)).collect():
+        found[row] = np.unpackbits(np.frombuffer(bitmap, dtype=np.uint8), bitorder="little")
+    return found.ravel()
+
+
 def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links between nodes that are similar on their full sets.
 
-    ``clusters`` has node, root, and the doc_id of one text of the node.
+    ``clusters`` has node, root, and the doc_id of one text of the node.  A
+    filter keeps most other documents from being shuffled; the join drops the rest.
     """
+    spark = docs.sparkSession
+    candidates = spark.sparkContext.broadcast(np.packbits(candidate_filter(clusters)))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = np.unpackbits(candidates.value).astype(bool)
         for batch in batches:
+            batch = batch[marked[batch["mark"].to_numpy()]]
             for at in range(0, len(batch), 100):
                 part = batch.iloc[at : at + 100]
                 sets = [shingles(text) for text in part["text"]]
-                # Another text may have the same id.
-                own = [i for i, s in enumerate(sets) if len(s) and node_of(s) == part["node"].iloc[i]]
+                sets = [s for s in sets if len(s)]
                 yield pd.DataFrame(
                     {
-                        "node": part["node"].iloc[own].array,
-                        "root": part["root"].iloc[own].array,
-                        "n": [len(sets[i]) for i in own],
-                        "shingles": [sets[i].tobytes() for i in own],
+                        "node": [node_of(s) for s in sets],
+                        "n": [len(s) for s in sets],
+                        "shingles": [s.tobytes() for s in sets],
                     }
                 )
 
@@ -215,13 +234,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
                 pairs = links(sets, registers, first, second)
                 yield pd.DataFrame({"a": [nodes[i] for i, _ in pairs], "b": [nodes[j] for _, j in pairs]})
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    loaded = stored(
-        texts.join(clusters, texts["id"].eqNullSafe(clusters["doc_id"]))
-        .select("node", "root", "text")
-        .mapInPandas(load, "node binary, root binary, n long, shingles binary"),
-        "shingles",
-    )
+    sets = docs.select(mark().alias("mark"), "text").mapInPandas(load, "node binary, n long, shingles binary")
+    loaded = stored(sets.join(clusters.select("node", "root"), "node"), "shingles")
     enough = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)
     sizes = loaded.groupBy("root").agg(F.ceil(enough).cast("int").alias("blocks"), F.count("*").alias("nodes"))
     placed = loaded.join(stored(sizes.where("nodes > 1").drop("nodes"), "sizes"), "root").withColumn(
@@ -236,7 +250,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
         "node",
         "shingles",
     )
-    tasks = met.repartition(task_count(docs.sparkSession), "task").sortWithinPartitions("task")
+    tasks = met.repartition(task_count(spark), "task").sortWithinPartitions("task")
     return tasks.mapInPandas(compare, "a binary, b binary")
 
 
