@@ -73,12 +73,19 @@ def _summary(sizes: np.ndarray, cap: int, start: int) -> list[tuple[int, int, in
     limit = prefix[:m] + (cap - start)
     q = np.searchsorted(prefix, limit, side="right")
     nxt = np.clip(q - 1, np.arange(m) + 1, m)
-    count = np.zeros(m + 1, dtype=np.int64)
-    fill = np.zeros(m + 1, dtype=np.int64)
-    for i in range(m - 1, -1, -1):
-        j = nxt[i]
-        count[i] = 1 + count[j]
-        fill[i] = fill[j] if j < m else start + prefix[m] - prefix[i]
+    ends: dict[int, tuple[int, int]] = {}
+
+    def end_state(i: int) -> tuple[int, int]:
+        """Batches opened from record i on, and the last one's fill; chains of batches soon meet."""
+        path = []
+        while i < m and i not in ends:
+            path.append(i)
+            i = int(nxt[i])
+        count, fill = ends[i] if i < m else (0, start + int(prefix[m] - prefix[path[-1]]))
+        for k, batch_start in enumerate(reversed(path), 1):
+            ends[batch_start] = count + k, fill
+        return ends[path[0]] if path else (count, fill)
+
     pieces = []
     # No break inside the segment: f + total <= cap.
     pieces.append((-(1 << 62), cap - int(prefix[m]), int(prefix[m]), 0, 0))
@@ -87,7 +94,7 @@ def _summary(sizes: np.ndarray, cap: int, start: int) -> list[tuple[int, int, in
         hi = cap - int(prefix[i]) if i > 0 else NO_BATCH
         if hi <= lo:
             continue
-        pieces.append((lo, hi, -1, int(count[i]), int(fill[i])))
+        pieces.append((lo, hi, -1, *end_state(i)))
         if cap - int(prefix[i]) < start and i > 0:
             break
     return pieces

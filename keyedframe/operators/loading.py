@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keyedframe.operators.writes import orderable
+from keyedframe.operators.writes import change_set, from_positional, merge_cells, orderable
 from keyedframe.table import KeyedTable
 
 
@@ -53,6 +53,7 @@ def write_keyed(
     num_partitions: int | None = None,
     metrics: tuple[Observation, list[Column]] | None = None,
     internal: Sequence[str] = (),
+    keep: str | None = None,
 ) -> None:
     """Write rows laid out by primary key: range-partitioned, sorted within files.
 
@@ -60,16 +61,80 @@ def write_keyed(
     and ordered while spreading a very wide partition over several files.
     ``metrics`` are observed on the rows as they are written; they sit above
     the range exchange, whose bound sampling would otherwise count rows twice.
-    The ``internal`` columns serve the metrics alone and are not written.
+    The ``internal`` columns serve the metrics alone and are not written; rows
+    that don't meet the condition ``keep`` are observed but not written.
     """
     order = [F.col(c).asc() for c in primary_key]
     laid_out = frame.repartitionByRange(num_partitions, *order) if num_partitions else frame.repartitionByRange(*order)
     if metrics is not None:
         obs, exprs = metrics
         laid_out = laid_out.observe(obs, *exprs)
+    if keep is not None:
+        laid_out = laid_out.where(keep)
     laid_out.drop(*internal).sortWithinPartitions(*order).write.mode("errorifexists").parquet(target)
 
 
+def save_rows(
+    table: KeyedTable,
+    rows: DataFrame,
+    target: str,
+    *,
+    columns: Sequence[str] | None = None,
+    written: Column | None = None,
+    ttl: Column | int | None = None,
+    as_of: Column | None = None,
+) -> tuple[KeyedTable, int]:
+    """Save ``rows`` into ``table``; the result is a new table at ``target``.
+
+    ``columns`` names the values of ``rows`` by position; without it they go by
+    their own names.  Columns that ``rows`` lacks keep their values, nulls clear
+    them.  ``written`` is the write time (default: now) and ``ttl`` the seconds
+    that the values live from then on; both may be columns of ``rows``, which are
+    then not saved unless the table has them too.  Expiry is judged at ``as_of``
+    (default: now).  A null in the key fails the job.  Returns the new table and
+    the number of records saved, repeated ones included.
+    """
+    key = list(table.primary_key)
+    named = rows if columns is None else from_positional(rows, columns)
+    values = [c for c in named.columns if c in table.frame.columns and c not in key]
+    missing = [c for c in key if c not in named.columns]
+    if missing:
+        raise ValueError(f"the rows lack the key columns {missing}")
+    if written is None and ttl is None and len(values) + len(key) < len(named.columns):
+        raise ValueError(f"the table has only the columns {table.frame.columns}")
+    at = (F.current_timestamp() if written is None else written).cast("timestamp")
+    lifetime = F.lit(ttl) if ttl is None or isinstance(ttl, int) else ttl
+    null_key = F.greatest(*[F.col(c).isNull() for c in key], F.lit(False))
+    stamped = named.select(
+        *[F.col(c).cast(table.frame.schema[c].dataType).alias(c) for c in [*key, *values]],
+        F.when(null_key, F.raise_error(F.lit("a saved row has a null in its key")).cast("long"))
+        .otherwise(F.unix_micros(at))
+        .alias("_at"),
+        F.timestamp_micros(F.unix_micros(at) + lifetime.cast("long") * 1_000_000).alias("_until"),
+    )
+    changes = change_set(stamped, key, values, version=F.col("_at"), expires=F.col("_until"))
+    others = [c for c in table.frame.columns if c not in key and c not in values]
+    merged = merge_cells(
+        table.frame,
+        changes,
+        base_only=others,
+        as_of=F.current_timestamp() if as_of is None else as_of,
+        count_column="_saved",
+        keep_absent=True,
+    )
+    saved = Observation("saved")
+    write_keyed(
+        merged.select(*table.frame.columns, "_saved", "_present"),
+        key,
+        target,
+        metrics=(saved, [F.sum("_saved").alias("records")]),
+        internal=["_saved", "_present"],
+        keep="_present",
+    )
+    stored = table.frame.sparkSession.read.schema(table.frame.schema).parquet(target)
+    return KeyedTable(stored, table.partition_key, table.clustering, table.name, unique=True), int(saved.get["records"] or 0)
+
+
 def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None) -> dict[str, int]:
     """Write ``table`` as a keyed table at ``target`` and return load counts.
 

@@ -129,6 +129,7 @@ def merge_cells(
     changed_flag: str | None = None,
     count_column: str | None = None,
     with_previous: bool = False,
+    keep_absent: bool = False,
 ) -> DataFrame:
     """Apply ``changes`` to ``base`` cell by cell and return the live table.
 
@@ -148,7 +149,8 @@ def merge_cells(
     of its change records.  ``with_previous`` keeps absent keys
     and adds ``_present`` (the key is in the result) and ``_previous`` (the
     base row before the changes, null for new keys), so a diff of the two
-    tables needs no second pass.
+    tables needs no second pass.  ``keep_absent`` keeps absent keys and adds
+    ``_present`` alone.
     """
     if presence not in ("any", "latest"):
         raise ValueError("presence must be 'any' or 'latest'")
@@ -212,8 +214,9 @@ def merge_cells(
         present = F.col("_live_version") > deleted_at
     else:
         present = (F.col("_has_base") == 1) | F.coalesce(F.col("_latest")["live"], F.lit(False))
-    if with_previous:
-        return grouped.select(*out, F.coalesce(present, F.lit(False)).alias("_present"), "_previous")
+    if with_previous or keep_absent:
+        previous = ["_previous"] if with_previous else []
+        return grouped.select(*out, F.coalesce(present, F.lit(False)).alias("_present"), *previous)
     return grouped.where(present).select(*out)
 
 
@@ -438,6 +441,22 @@ def delete_rows(table: DataFrame, row_keys: DataFrame, key: Sequence[str]) -> Da
     return table.join(keys, on=list(key), how="left_anti")
 
 
+def delete_cells(table: DataFrame, row_keys: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Clear the named columns of the rows whose whole primary key is listed.
+
+    The rows stay, as do their other columns.  Keys that the table lacks, and
+    keys with a null, change nothing.
+    """
+    unknown = [c for c in columns if c in key or c not in table.columns]
+    if unknown:
+        raise ValueError(f"{unknown} are not value columns of the table")
+    listed = row_keys.select(*key).where(_not_null(key)).distinct().withColumn("_cleared", F.lit(True))
+    joined = table.join(splittable(listed, key), on=list(key), how="left")
+    return joined.select(
+        *[F.when(F.col("_cleared").isNull(), F.col(c)).alias(c) if c in columns else F.col(c) for c in table.columns]
+    )
+
+
 def keep_partitions(table: DataFrame, allowed: DataFrame, partition_key: Sequence[str]) -> DataFrame:
     """Keep only partitions whose key is listed (a left semi-join on distinct keys)."""
     return table.join(allowed.select(*partition_key).distinct(), on=list(partition_key), how="left_semi")
@@ -459,13 +478,15 @@ def apply_updates(
     add: Sequence[str] = (),
     append: Sequence[str] = (),
     put: Sequence[str] = (),
+    union: Sequence[str] = (),
 ) -> DataFrame:
     """Keyed updates that combine with the stored value instead of replacing it.
 
     * ``add``: counters; the result is the base plus the sum of non-null
       increments (a null base counts as 0 once something is added);
     * ``append``: lists; increments are appended in ``order``, repeats kept;
-    * ``put``: maps; entries are put in ``order``, replacing equal keys.
+    * ``put``: maps; entries are put in ``order``, replacing equal keys;
+    * ``union``: sets, held as arrays; elements are added and sorted.
 
     Empty collection results are null, as the store keeps no empty
     collections.  One row per key in the base or the updates.  The base may
@@ -473,7 +494,7 @@ def apply_updates(
     deliveries of one update must be removed beforehand.
     """
     key = list(key)
-    cols = list(add) + list(append) + list(put)
+    cols = list(add) + list(append) + list(put) + list(union)
     b = base.select(*key, *cols, F.lit(True).alias("_base"), F.lit(None).cast("long").alias("_ord"))
     u = updates.select(*key, *cols, F.lit(False).alias("_base"), order.cast("long").alias("_ord"))
     frame = b.unionByName(u)
@@ -509,21 +530,21 @@ def apply_updates(
         )
         aggs.append(F.sort_array(parts).alias(f"_m_{c}"))
         stored = F.coalesce(F.map_entries(F.col(f"_b_{c}")), F.array().cast(f"array<struct<key:{frame.schema[c].dataType.keyType.simpleString()},value:{frame.schema[c].dataType.valueType.simpleString()}>>"))
-        entries = F.concat(stored, F.flatten(F.transform(F.col(f"_m_{c}"), lambda x: x["e"])))
-        # Later entries replace earlier ones with the same key: keep an entry
-        # only when no later entry carries its key.
-        indexed = F.transform(entries, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
-        last = F.filter(
-            indexed,
-            lambda x: ~F.exists(
-                F.slice(entries, x["i"] + 2, F.greatest(F.size(entries) - x["i"] - 1, F.lit(1))),
-                lambda y: y["key"] == x["e"]["key"],
-            )
-            | (x["i"] == F.size(entries) - 1),
+        # One update after the other: its entries replace those with the same key.
+        merged = F.aggregate(
+            F.col(f"_m_{c}"),
+            stored,
+            lambda held, x: F.concat(F.filter(held, lambda old: ~F.exists(x["e"], lambda new: new["key"] == old["key"])), x["e"]),
+            F.map_from_entries,
         )
-        merged = F.map_from_entries(F.transform(last, lambda x: x["e"]))
         result = F.when(F.size(F.col(f"_m_{c}")) == 0, F.col(f"_b_{c}")).otherwise(merged)
         out.append(F.when(F.size(result) > 0, result).alias(c))
+    for c in union:
+        aggs.append(F.max_by(F.col(c), is_base).alias(f"_b_{c}"))
+        aggs.append(F.collect_set(F.when(~F.col("_base"), F.col(c))).alias(f"_u_{c}"))
+        held = F.coalesce(F.col(f"_b_{c}"), F.array().cast(frame.schema[c].dataType))
+        result = F.sort_array(F.array_compact(F.array_union(held, F.flatten(f"_u_{c}"))))
+        out.append(F.when(F.size(result) > 0, result).alias(c))
     return frame.groupBy(*key).agg(*aggs).select(*out)
 
 

@@ -26,8 +26,16 @@ _SUFFIXES = (".parquet", ".orc", ".json", ".csv")
 class Catalog:
     """Tables under one or more namespaces, addressed as ``name`` or ``namespace.name``."""
 
-    def __init__(self, spark: SparkSession, namespaces: dict[str, str] | str, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespaces: dict[str, str] | str,
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+    ):
+        """``fmt`` is the format of tables whose name has no ending; ``options`` go to Spark's reader."""
         self.spark = spark
+        self.options = options or {}
         if isinstance(namespaces, str):
             namespaces = {"default": namespaces}
         if not namespaces:
@@ -81,7 +89,8 @@ class Catalog:
         path = self.path(qualified)
         name = self._split(qualified)[1]
         spec = spec or TABLES.get(name)
-        reader = self.spark.read.format(self.fmt)
+        fmt = next((suffix[1:] for suffix in _SUFFIXES if path.endswith(suffix)), self.fmt)
+        reader = self.spark.read.format(fmt).options(**self.options)
         if spec is not None:
             reader = reader.schema(spec.schema)
         return reader.load(path)

@@ -263,6 +263,18 @@ class KeyedTable:
         order = [(c, a) for c, a in self.clustering if c not in span]
         return positions_in_order(self.distinct_rows().frame, list(span), order)
 
+    def save(self, rows: DataFrame, target: str, **options: Any) -> tuple[KeyedTable, int]:
+        """Save ``rows`` into this table, as a new one at ``target``.
+
+        Options are ``columns`` (names for positional rows), ``written`` (write
+        time), ``ttl`` (seconds) and ``as_of``; see
+        :func:`keyedframe.operators.loading.save_rows`.  Returns the new table
+        and the number of records saved.
+        """
+        from keyedframe.operators.loading import save_rows
+
+        return save_rows(self, rows, target, **options)
+
     def cache(self) -> KeyedTable:
         """Materialise the rows once; counts and first rows then read the copy."""
         return self._with(frame=self.frame.cache())
