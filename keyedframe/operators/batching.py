@@ -23,8 +23,8 @@ one of a handful of shards), so it is not run one group per task.  Instead:
 4. each task packs its edge segments again from their true incoming state.
 
 The summaries and states are bounded by the number of tasks times the piece
-count, never by the data, and the states are broadcast with that bound
-checked.
+count, never by the data.  Each task holds its slice in memory, so
+``num_partitions`` must grow with the table.
 """
 
 from __future__ import annotations
