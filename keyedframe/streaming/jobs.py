@@ -119,11 +119,11 @@ def run_feed_stream(
 ) -> list[StreamingQuery]:
     """Start the two streams of the feed: malformed records and per-key cell state.
 
-    The state stream aggregates good records per key into per-cell winners
-    (value, write time, expiry), the latest delete and the latest live
-    upsert.  Those maxima are the stream's state; each micro-batch writes the
-    updated keys' summaries.  Because summaries combine by maxima, a replayed
-    batch, a restart or any split into batches yields the same table.
+    Each micro-batch of good records is summed up per key into per-cell winners
+    (value, write time, expiry), the latest delete and the latest live upsert,
+    and the summaries are written to ``state_out``.  They combine by maxima, so
+    the stream itself keeps no state, and a replayed batch, a restart or any
+    split into batches yields the same table.
     """
     records = stream_table(spark, root, "comment_writes", max_files_per_trigger)
     reason = rejection_reason()
@@ -132,13 +132,14 @@ def run_feed_stream(
         bad.select("feed_offset", "video_id", "reason").writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append")
     )
+    write = _write_batch(state_out)
+
+    def write_summary(batch: DataFrame, batch_id: int) -> None:
+        changes = feed_changes(batch)
+        write(changes.frame.groupBy(*KEY).agg(*lattice_aggregates(changes, instant(as_of))), batch_id)
+
     good = records.where(reason.isNull())
-    changes = feed_changes(good)
-    summary = changes.frame.groupBy(*KEY).agg(*lattice_aggregates(changes, instant(as_of)))
-    q_state = (
-        summary.writeStream.outputMode("update").foreachBatch(_write_batch(state_out))
-        .option("checkpointLocation", f"{checkpoint}/state")
-    )
+    q_state = good.writeStream.foreachBatch(write_summary).option("checkpointLocation", f"{checkpoint}/state")
     if available_now:
         q_bad, q_state = q_bad.trigger(availableNow=True), q_state.trigger(availableNow=True)
     return [q_bad.start(quarantine_out), q_state.start()]
