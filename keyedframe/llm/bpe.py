@@ -34,8 +34,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: The same pattern with all that is not white space taken together.
 WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-#: A space beside other white space or at the end: a plain split at spaces would not do.
-UNEVEN = re.compile(f"[{WHITE}] | [{WHITE}]| \\Z")
+#: All white space but the plain space.
+OTHER_WHITE = re.findall(f"[{WHITE}]", "".join(map(chr, [*range(0x20), *range(0x21, 0x3001)])))
 #: Pieces whose ids a task keeps at once, and the longest piece it keeps.
 KEPT, KEPT_CHARS = 600_000, 64
 #: The same for an encoder that keeps words alone.
@@ -58,6 +58,13 @@ class Known(dict):
         return ids
 
 
+def is_uneven(text: str) -> bool:
+    """Whether a space stands beside other white space or at the end, so that a plain split at spaces would not do."""
+    if "  " in text or text.endswith(" "):
+        return True
+    return any(white in text and (white + " " in text or " " + white in text) for white in OTHER_WHITE)
+
+
 def as_bytes(ids: Iterable[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
     return b"".join([i.to_bytes(4, "little") for i in ids])
@@ -78,14 +85,21 @@ class WordEncoder:
         """Ids of a whole text; none for null."""
         if not text:
             return b""
-        if self.borders is None or not any(token in text for token in self.special):
+        if not self.has_special(text):
             return self._ordinary(text)
         return b"".join(self.special.get(part) or self._ordinary(part) for part in self.borders.split(text))
 
+    def has_special(self, text: str) -> bool:
+        """Whether a text holds one of the vocabulary's added tokens."""
+        return any(token in text for token in self.special)
+
     def _ordinary(self, text: str) -> bytes:
-        if UNEVEN.search(text):
+        if is_uneven(text):
             return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
-        first, *rest = text.split(" ")
+        return self._even(text.split(" "))
+
+    def _even(self, words: list[str]) -> bytes:
+        first, *rest = words
         return (self.words[first] if first else b"") + b"".join(map(self.after_space.__getitem__, rest))
 
 
@@ -166,16 +180,23 @@ class LibraryEncoder(WordEncoder):
     def __init__(self, path: str):
         self.pieces = Pieces(path)
         super().__init__(path, lambda word: b"".join(map(self.pieces, SPLIT.findall(word))))
-        self.after_space.kept = 2 * KEPT_WORDS  # learn() forgets earlier
+        self.after_space.kept = 2 * KEPT_WORDS  # encode_all() forgets earlier
         tokens = token_bytes(path)
         self.with_space = np.array([tokens.get(i, b"").startswith(b" ") for i in range(max(tokens) + 1)])
 
-    def learn(self, texts: Iterable[str | None]) -> None:
-        """Encode all new words of some texts; spaces stand only before words, so they tell the words' ids apart."""
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of some whole texts, whose new words are encoded together."""
+        texts = list(texts)
+        split = [t.split(" ") if t and not is_uneven(t) and not self.has_special(t) else None for t in texts]
+        self._learn(set().union(*[words[1:] for words in split if words]))
+        for text, words in zip(texts, split, strict=True):
+            yield self._even(words) if words else self.encode(text)
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode all new words; spaces stand only before words, so they tell the words' ids apart."""
         if len(self.after_space) > KEPT_WORDS:
             self.after_space.clear()
-        plain = [t for t in texts if t and not UNEVEN.search(t) and not any(token in t for token in self.special)]
-        new = list(set().union(*[t.split(" ")[1:] for t in plain]) - self.after_space.keys())
+        new = [word for word in words - self.after_space.keys() if len(word) <= KEPT_CHARS]
         for at in range(0, len(new), 2000):
             words = new[at : at + 2000]
             encoded = self.pieces.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)

@@ -209,9 +209,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 2, folder: str |
             while first is not None:
                 for at in range(0, len(first), 500):
                     part = first.iloc[at : at + 500]
-                    encoder.learn(part["text"])
-                    for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                        writer.add(None if pd.isna(doc_id) else int(doc_id), encoder.encode(text) + end)
+                    for doc_id, ids in zip(part["doc_id"], encoder.encode_all(part["text"]), strict=True):
+                        writer.add(None if pd.isna(doc_id) else int(doc_id), ids + end)
                 first = next(batches, None)
             writer.close()
         yield pd.DataFrame(

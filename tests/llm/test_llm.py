@@ -47,10 +47,9 @@ def test_encoding_equals_the_library(spark, vocabulary):
     parts = ["a", "é", " ", "  ", "\n", "'s", "'", "!", "ß", "9", "½", "中", "　", "\xa0", "<|endoftext|>", "tion", "😀"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
     wanted = [library.encode(t, add_special_tokens=False).ids for t in texts]
-    whole = bpe.library_encoder(vocabulary)
-    whole.learn(texts)
-    for encoder in (bpe.forced_encoder(vocabulary), whole):
-        assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == wanted
+    one_by_one = map(bpe.forced_encoder(vocabulary).encode, texts)
+    for encoded in (one_by_one, bpe.library_encoder(vocabulary).encode_all(texts)):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == wanted
     rows = bpe.encode_texts(documents(spark, ODD), vocabulary).collect()
     assert sorted(r.decoded for r in rows) == sorted(t or "" for _, t in ODD)
 
