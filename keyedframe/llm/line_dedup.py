@@ -1,9 +1,9 @@
 """Removes lines that many sites repeat, such as menus, notices and licences.
 
-A line is boilerplate if it occurs on many sites between different lines.
-Copied documents are on many sites too, but their lines keep their neighbours,
-so copies stay whole for a comparison of documents.  Both counts come from
-HyperLogLog sketches; lines near the threshold are counted exactly.
+A line is boilerplate if it occurs on many sites, wherever it stands.  Copied
+documents are on many sites too: a text that has next to nothing else stays
+whole for a comparison of documents.  Sites are counted by HyperLogLog sketches;
+lines near the threshold are counted exactly.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from keyedframe.llm.storage import stored
 
-#: Sites, and different neighbours, from which on a line is boilerplate.
+#: Sites from which on a line is boilerplate.
 SITES = 5
+#: A text stays whole if no more than one in this many of its characters is its own.  Two texts
+#: that have the other six sevenths in common have a similarity of 0.75, so they are near copies.
+OWN_PART = 7
 #: The precision of the sketches (2^10 registers: 3 % error), and how near the threshold they are not trusted.
 PRECISION, UNSURE = 10, 0.25
 
@@ -25,51 +28,46 @@ def line_hashes(text: Column) -> Column:
 
 
 def line_uses(docs: DataFrame, site: str) -> DataFrame:
-    """Every line that is not blank: its hash, site, and the hashes of the lines before and after it."""
-    rows = docs.select(F.col(site).alias("site"), line_hashes(F.col("text")).alias("lines"))
-    around = F.arrays_zip(
-        F.col("lines").alias("line"),
-        F.concat(F.array(F.lit(0).cast("long")), "lines").alias("before"),
-        F.concat(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))), F.array(F.lit(0).cast("long"))).alias("after"),
-    )
-    return rows.select("site", F.explode(around).alias("use")).select("site", "use.*").where("line <> 0")
+    """The hash and the site of every line that is not blank."""
+    lines = F.explode(line_hashes(F.col("text"))).alias("line")
+    return docs.select(F.col(site).alias("site"), lines).where("line <> 0")
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
-    """Hashes of the lines that at least ``sites`` sites repeat between different lines."""
+    """Hashes of the lines that at least ``sites`` sites repeat."""
     uses = line_uses(docs, site)
-    sketch = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(PRECISION)))
-    counted = uses.groupBy("line").agg(
-        F.count("*").alias("n"), sketch("site").alias("sites"), sketch("before").alias("before"), sketch("after").alias("after")
-    )
-    spread = F.least("sites", F.greatest("before", "after"))
+    spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(PRECISION))).alias("spread")
+    counted = uses.groupBy("line").agg(F.count("*").alias("n"), spread)
     near = stored(
-        counted.where(F.col("n") >= sites).select("line", spread.alias("spread")).where(F.col("spread") >= sites * (1 - UNSURE)),
+        counted.where(F.col("n") >= sites).select("line", "spread").where(F.col("spread") >= sites * (1 - UNSURE)),
         "spread-lines",
     )
     unsure = near.where(F.col("spread") <= sites * (1 + UNSURE)).select("line")
-    # Distinct values one by one: no task holds all values of a frequent line.
-    kinds = F.expr("stack(3, 'site', xxhash64(site), 'before', before, 'after', after) as (kind, value)")
+    # Distinct sites one by one: no task holds all sites of a frequent line.
     exact = (
         uses.join(unsure, "line", "left_semi")
         .where(F.col("site").isNotNull())
-        .select("line", kinds)
         .distinct()
         .groupBy("line")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("site", "before", "after")])
-        .where(F.least("site", F.greatest("before", "after")) >= sites)
+        .agg(F.count("*").alias("sites"))
+        .where(F.col("sites") >= sites)
     )
     return near.where(F.col("spread") > sites * (1 + UNSURE)).select("line").union(exact.select("line"))
 
 
+def characters(text: Column) -> Column:
+    """How many characters of a text are not white space."""
+    return F.length(F.translate(text, " \t\r\n", ""))
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
     """``docs`` without the lines that at least ``sites`` sites repeat.
 
     Needs doc_id, text and the column that names the site.  All rows and columns
     stay; text loses the lines, removed_lines says how many (a column of that name
-    is replaced), and n_chars is brought up to date where a line went.  A null
-    text stays null, a text of boilerplate alone becomes empty.  Blank lines are
-    kept.  A null site does not count as one.
+    is replaced), and n_chars is brought up to date where a line went.  A text of
+    which at least six sevenths would go is a copy and stays as it is, as does a
+    null text.  Blank lines are kept.  A null site does not count as one.
     """
     bad = stored(boilerplate_lines(docs, site, sites), "boilerplate")
     key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
@@ -79,7 +77,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES
     joined = docs.drop("removed_lines").join(stored(by_doc, "boilerplate-of-documents"), own, "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_bad", F.xxhash64(line)))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept))
+    some_own = OWN_PART * characters(F.array_join("_kept", "\n")) > characters(F.col("text"))
+    cleaned = joined.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept)).withColumn("_kept", F.when(some_own, F.col("_kept")))
     columns = {
         "removed_lines": F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)),
         "text": F.coalesce(F.array_join("_kept", "\n"), "text"),

@@ -200,6 +200,18 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert all(texts[i].text == copy and texts[i].removed_lines == 0 for i in range(20, 40))
 
 
+def test_notices_go_wherever_they_stand(spark):
+    rng = random.Random(7)
+    menu, licence = "home\nnews\ncontact", "free to copy\nfree to change\nno warranty"
+    own = [[sentence(rng, 12) for _ in range(2)] for _ in range(20)]
+    rows = [(i, f"{menu}\n{a}\n\nwe use cookies\n\n{b}\n{licence}") for i, (a, b) in enumerate(own)]
+    found = {r.doc_id: r for r in line_dedup.remove_boilerplate(documents(spark, rows)).collect()}
+    assert {i: r.text for i, r in found.items()} == {i: f"{a}\n\n\n{b}" for i, (a, b) in enumerate(own)}
+    assert all(r.removed_lines == 7 for r in found.values())
+    few = [(i % 4, text) for i, text in rows]  # on four sites only
+    assert all(r.removed_lines == 0 for r in line_dedup.remove_boilerplate(documents(spark, few)).collect())
+
+
 def test_benchmark_passages_with_their_places(spark):
     item = "One, two three four five six seven eight nine ten ELEVEN."
     rows = [(11, f"Été: x-{item.replace(' ', '  ')}! end"), (12, "one two three"), (13, "Short item?"), *ODD]
