@@ -25,17 +25,29 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
     return line_dedup.remove_boilerplate(docs).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as ids may be null or repeated; stored, so that the numbers last."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = near_duplicates.find_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id, a null id counting as the largest."""
+    rows = numbered(docs)
+    found = near_duplicates.find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = decontaminate.find_test_items(docs, jobs.table(spark, root, "benchmark"))
-    bad = found.where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    rows = numbered(docs)
+    found = decontaminate.find_test_items(
+        rows.select(F.col("_row").alias("doc_id"), "text"), jobs.table(spark, root, "benchmark")
+    )
+    bad = found.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keyedframe.llm import (
     bpe,
     decontaminate,
@@ -223,6 +224,22 @@ def test_benchmark_passages_with_their_places(spark):
     assert not found[12].contaminated and found[13].items_sha256 == hashlib.sha256(b"8").hexdigest()
 
 
+def test_stages_decide_row_by_row(spark, tmp_path):
+    rng = random.Random(8)
+    a, b, c, d, item = (sentence(rng, 30) for _ in range(5))
+    near = f"{a} end"
+    rows = [(None, a), (None, a), (None, near), (None, b), (1, b), (1, b), (1, c), (1, d), (2, near), (None, None), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "").collect()
+    wanted = [(2, near), (1, b), (1, c), (1, d), (None, None), (None, None)]
+    assert sorted((r.doc_id, r.text) for r in kept if r.text) == sorted(w for w in wanted if w[1])
+    assert len(kept) == len(wanted)
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, item), (None, a), (3, item), (3, b), (None, None)]
+    clean = corpus_pipeline.drop_test_passages(spark, documents(spark, rows), str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in clean} == {(None, a), (3, b), (None, None)}
+
+
 def test_folds_of_null_ids(spark):
     rows = spark.createDataFrame([(None,), (1,)], "doc_id long").select(jobs.in_fold("doc_id", 2, 4).alias("held_out"))
     assert rows.where("held_out is null").count() == 0
