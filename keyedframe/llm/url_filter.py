@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from keyedframe.llm.storage import stored
 
-#: The share of a host's score that comes from its links, and the number of steps.
-FOLLOW, STEPS = 0.85, 8
+#: The share of a host's score that comes from its links.
+FOLLOW = 0.85
+#: Scores are settled when none changes by more than this part of itself within so many steps.
+SETTLED, STEPS = 1e-4, 4
 #: Hosts with at least this share of distrust in their score are blocked.
 MOST_DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,7 +63,8 @@ def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of trust along the links and of distrust against them.
 
     ``seeds`` has host, trust and distrust.  Returns the same columns for every
-    host that either reaches.  Hosts without links pass nothing on.
+    host that either reaches, over any number of links.  Steps are repeated until
+    the scores are settled.  Hosts without links pass nothing on.
     """
     forward = links.select(F.lit("trust").alias("kind"), "source", "target", "n")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "n")
@@ -69,15 +72,19 @@ def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     out = edges.groupBy("kind", "source").agg(F.sum("n").alias("all"))
     edges = stored(edges.join(out, ["kind", "source"]).selectExpr("kind", "source", "target", "n / `all` as part"), "edges")
     start = stored(seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, score)").where("score > 0"), "seeds")
-    scores = start
-    for step in range(1, STEPS + 1):
-        moved = edges.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            F.col("target").alias("host"), "kind", (F.col("score") * F.col("part") * FOLLOW).alias("score")
-        )
-        given = start.select("host", "kind", (F.col("score") * (1 - FOLLOW)).alias("score"))
-        scores = moved.union(given).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = stored(scores, "scores")
+    given = start.select("host", "kind", (F.col("score") * (1 - FOLLOW)).alias("score"))
+    scores, moving = start, True
+    while moving:
+        before = scores
+        for _ in range(STEPS):
+            moved = edges.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]).select(
+                F.col("target").alias("host"), "kind", (F.col("score") * F.col("part") * FOLLOW).alias("score")
+            )
+            scores = moved.union(given).groupBy("host", "kind").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "scores")
+        old = before.withColumnRenamed("score", "old")
+        change = F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))
+        moving = not scores.join(old, ["host", "kind"], "left").where(change > SETTLED * F.col("score")).isEmpty()
     pick = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(pick("trust"), pick("distrust"))
 

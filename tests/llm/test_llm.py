@@ -164,6 +164,14 @@ def test_page_rules_and_host_links(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(i, f"http://h{i}.example/", f"see h{i + 1}.example") for i in range(12)] + [(12, "http://h12.example/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = url_filter.judge_pages(pages, [("block", "h12.example/")]).collect()
+    assert len(found) == 13 and all(r.verdict == "block" for r in found)
+    assert all(abs(r.distrust / (0.15 * 0.85 ** (12 - r.page_id)) - 1) < 0.001 for r in found)
+
+
 def test_archives_round_trip_and_survive_damage(spark, tmp_path):
     long = "<p>ä</p>" * 40
     rows = [(3, "u3", long), (1, "u1", long), (2, None, "short"), (4, "u4", "short"), (5, "u5", None)]
