@@ -3,7 +3,8 @@
 Rules allow or block a host with its subdomains under a path.  Pages that no
 rule fits are judged by their host: trust spreads from hosts with allowed pages
 to the hosts they name, and distrust spreads back from hosts with blocked pages
-to the hosts that name them, both as personalised PageRank.
+to the hosts that name them, both as personalised PageRank.  Hosts without pages
+of their own count as well if a rule fits all of their pages.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ SETTLED, STEPS = 1e-4, 4
 MOST_DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: Names with a dot, in links or plain text; only those of known hosts are used.
+#: Names with a dot, in links or plain text; only those of hosts with pages or a rule are used.
 HOST_NAMES = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 
 
@@ -51,12 +52,19 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Which known host names which other one (source, target), and on how many pages."""
+def named_hosts(pages: DataFrame) -> DataFrame:
+    """Which host has which other name in its pages (source, target), and on how many of them."""
     names = F.array_distinct(F.regexp_extract_all(F.translate("html", UPPER, LOWER), F.lit(HOST_NAMES), F.lit(0)))
     named = pages.select(F.col("host").alias("source"), F.explode(names).alias("target")).where("source <> target")
-    counted = named.groupBy("source", "target").agg(F.count("*").alias("n"))
-    return counted.join(hosts.select(F.col("host").alias("target")), "target", "left_semi")
+    return named.groupBy("source", "target").agg(F.count("*").alias("n"))
+
+
+def seeds_without_pages(named: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Trust and distrust of named hosts that have no pages, by the longest rule that fits a whole host."""
+    others = named.select(F.col("target").alias("host")).distinct().join(hosts, "host", "left_anti")
+    fitting = rules_by_host(others, rules.where("substring(rule, instr(rule, '/')) = '/'"))
+    verdict = F.array_max("rules")["verdict"]
+    return fitting.select("host", *[(verdict == v).cast("double").alias(k) for v, k in (("allow", "trust"), ("block", "distrust"))])
 
 
 def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -110,7 +118,10 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
     ruled = located.drop("html").join(by_host, "host", "left").withColumn("best", best).drop("rules")
     share = lambda verdict: F.count_if(F.col("best.verdict") == verdict) / F.count("*")
     seeds = ruled.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    scores = spread_scores(host_links(located, hosts), seeds)
+    named = stored(named_hosts(located), "named-hosts")
+    outside = stored(seeds_without_pages(named, hosts, table), "hosts-without-pages")
+    known = hosts.union(outside.select("host")).withColumnRenamed("host", "target")
+    scores = spread_scores(named.join(known, "target", "left_semi"), seeds.union(outside))
     judged = ruled.join(stored(scores, "host-scores"), "host", "left").na.fill(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") > 0) & (F.col("distrust") >= MOST_DISTRUST * (F.col("trust") + F.col("distrust")))
     return judged.select(

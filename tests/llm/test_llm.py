@@ -172,6 +172,14 @@ def test_distrust_reaches_hosts_many_links_away(spark):
     assert all(abs(r.distrust / (0.15 * 0.85 ** (12 - r.page_id)) - 1) < 0.001 for r in found)
 
 
+def test_links_to_hosts_without_pages(spark):
+    rows = [(1, "http://a.example/", "go to Shop.Bad.net"), (2, "http://b.example/", "go to good.bad.net"), (3, "http://c.example/", "x.org")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = [("block", "net/"), ("allow", "good.bad.net/"), ("block", "org/fr/")]
+    found = {r.page_id: (r.verdict, r.distrust > 0) for r in url_filter.judge_pages(pages, rules).collect()}
+    assert found == {1: ("block", True), 2: ("allow", False), 3: ("allow", False)}
+
+
 def test_archives_round_trip_and_survive_damage(spark, tmp_path):
     long = "<p>ä</p>" * 40
     rows = [(3, "u3", long), (1, "u1", long), (2, None, "short"), (4, "u4", "short"), (5, "u5", None)]
