@@ -7,10 +7,12 @@ an exponential scale.  Equal registers are likelier the more two sets share.
 1. Texts with equal sets become one node.
 2. Nodes that agree in any band of four registers are candidates; candidates of
    candidates form a cluster, so no similar pair lies in two clusters.
-3. Within a cluster, the likelihood of the registers rules out pairs that can't
-   be similar; the others are compared on their full sets, unless they are
-   connected already.  Large clusters are compared in blocks by many tasks.
-4. Connected nodes form a group.
+3. Every node is compared with the smallest node of each band they share, on their
+   full sets.  This connects most of a large group with one comparison a node.
+4. What is left of a cluster outside its largest connected part is compared with
+   all of the cluster, in blocks by many tasks.  The likelihood of the registers
+   rules out pairs that can't be similar; connected ones are left out.
+5. Connected nodes form a group.
 
 Two sets with a similarity of 0.75 agree in no band with a probability of 5 in a
 million, the only way to lose a link.
@@ -102,12 +104,12 @@ def node_of(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def candidate_clusters(nodes: DataFrame) -> DataFrame:
-    """Nodes with a band in common with another one, and the root of their cluster."""
+def candidate_links(nodes: DataFrame) -> DataFrame:
+    """Every node (a) with the smallest node (b) of each band that it shares."""
     bands = nodes.select("node", F.posexplode("bands").alias("band", "value"))
     shared = bands.groupBy("band", "value").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     edges = bands.join(stored(shared.drop("n"), "bands"), ["band", "value"]).where("node <> first")
-    return connected_components(edges.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return edges.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
 
 def possible(same: np.ndarray, above: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
@@ -132,9 +134,14 @@ def possible(same: np.ndarray, above: np.ndarray, size: int, sizes: np.ndarray)
     return in_size & (likely > fit.max(axis=1) - np.log(UNLIKELY))
 
 
-def links(sets: list[np.ndarray], registers: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of ``first`` with those of ``second`` (the same, or other places)."""
-    root = np.arange(len(sets))
+def links(
+    sets: list[np.ndarray], registers: np.ndarray, first: np.ndarray, second: np.ndarray, parts: np.ndarray
+) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of ``first`` with those of ``second`` (the same, or other places).
+
+    Sets with the same number in ``parts`` are connected already.
+    """
+    root = parts.copy()
     sizes = np.array([len(s) for s in sets])
     found, same_block = [], first is second
     for k, i in enumerate(first):
@@ -195,17 +202,38 @@ def candidate_filter(clusters: DataFrame) -> np.ndarray:
     return found.ravel()
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar; ``sets`` has the shingles of each node."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = []
+            for one, other in zip(batch["one"], batch["other"], strict=True):
+                x, y = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+                if min(len(x), len(y)) < SIMILAR * max(len(x), len(y)):
+                    keep.append(False)
+                    continue
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                keep.append(100 * common >= 100 * SIMILAR * (len(x) + len(y) - common))
+            yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+
+    own = lambda node, name: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
+    both = pairs.join(own("a", "one"), "a").join(own("b", "other"), "b")
+    return both.select("a", "b", "one", "other").mapInPandas(compare, "a binary, b binary")
+
+
+def confirmed_links(docs: DataFrame, clusters: DataFrame, candidates: DataFrame) -> DataFrame:
     """Links between nodes that are similar on their full sets.
 
-    ``clusters`` has node, root, and the doc_id of one text of the node.  A
-    filter keeps most other documents from being shuffled; the join drops the rest.
+    ``clusters`` has node, root, and the doc_id of one text of the node;
+    ``candidates`` has the pairs to compare first.  A filter keeps most other
+    documents from being shuffled; the join drops the rest.
     """
     spark = docs.sparkSession
-    candidates = spark.sparkContext.broadcast(np.packbits(candidate_filter(clusters)))
+    marks = spark.sparkContext.broadcast(np.packbits(candidate_filter(clusters)))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marked = np.unpackbits(candidates.value).astype(bool)
+        marked = np.unpackbits(marks.value).astype(bool)
         for batch in batches:
             batch = batch[marked[batch["mark"].to_numpy()]]
             for at in range(0, len(batch), 100):
@@ -231,27 +259,44 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
             if len(sets) > 1 and len(second):
                 nodes = rows["node"].to_numpy()
                 registers = np.concatenate([sketches(sets[at : at + 100]) for at in range(0, len(sets), 100)])
-                pairs = links(sets, registers, first, second)
+                pairs = links(sets, registers, first, second, pd.factorize(rows["part"])[0])
                 yield pd.DataFrame({"a": [nodes[i] for i, _ in pairs], "b": [nodes[j] for _, j in pairs]})
 
     sets = docs.select(mark().alias("mark"), "text").mapInPandas(load, "node binary, n long, shingles binary")
-    loaded = stored(sets.join(clusters.select("node", "root"), "node"), "shingles")
-    enough = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)
-    sizes = loaded.groupBy("root").agg(F.ceil(enough).cast("int").alias("blocks"), F.count("*").alias("nodes"))
-    placed = loaded.join(stored(sizes.where("nodes > 1").drop("nodes"), "sizes"), "root").withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    # One row for each node, however many copies a text has.
+    single = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    loaded = stored(single.join(clusters.select("node", "root"), "node"), "shingles")
+    direct = stored(similar_pairs(candidates, loaded), "direct-links")
+    connected = stored(connected_components(direct).withColumnRenamed("root", "part"), "parts")
+    members = loaded.join(connected, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    parts = members.groupBy("root", "part").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
+    sizes = parts.groupBy("root").agg(
+        F.max(F.struct("nodes", "n", "part")).alias("main"), F.sum("nodes").alias("nodes"), F.sum("n").alias("n")
+    )
+    blocks = lambda n, nodes: F.ceil(F.greatest(n / BLOCK_SHINGLES, nodes / BLOCK_NODES)).cast("int")
+    split = sizes.where(F.col("nodes") > F.col("main.nodes")).select(
+        "root",
+        F.col("main.part").alias("main"),
+        blocks(F.col("main.n"), F.col("main.nodes")).alias("main_blocks"),
+        blocks(F.col("n") - F.col("main.n"), F.col("nodes") - F.col("main.nodes")).alias("rest_blocks"),
+    )
+    in_main, place = F.col("part") == F.col("main"), F.xxhash64("node")
+    placed = members.join(stored(split, "sizes"), "root").withColumn(
+        "block",
+        F.when(in_main, F.col("rest_blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "rest_blocks")).cast("int"),
     )
-    # Each block meets every block of its cluster, itself included, in one task.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = placed.withColumn("other", other).select(
+    # Each block outside the largest part meets every block of its cluster, itself included, in one task.
+    last = F.col("rest_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks")) - 1
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
         F.concat_ws("/", F.hex("root"), F.least("block", "other"), F.greatest("block", "other")).alias("task"),
         "block",
         (F.col("block") == F.col("other")).alias("single"),
         "node",
+        "part",
         "shingles",
     )
     tasks = met.repartition(task_count(spark), "task").sortWithinPartitions("task")
-    return tasks.mapInPandas(compare, "a binary, b binary")
+    return direct.union(tasks.mapInPandas(compare, "a binary, b binary"))
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -270,8 +315,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.count("*").alias("copies")
     )
     nodes = stored(nodes, "nodes")
-    clusters = candidate_clusters(nodes).join(nodes.select("node", "doc_id"), "node")
-    roots = connected_components(confirmed_links(docs, stored(clusters, "clusters")))
+    candidates = stored(candidate_links(nodes), "candidates")
+    clusters = connected_components(candidates).join(nodes.select("node", "doc_id"), "node")
+    roots = connected_components(confirmed_links(docs, stored(clusters, "clusters"), candidates))
     ids = nodes.where("copies > 1").select("node", "doc_id")
     if_linked = roots.join(nodes.select("node", "doc_id"), "node")
     smallest = if_linked.groupBy("root").agg(F.min("doc_id").alias("least"))

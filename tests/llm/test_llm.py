@@ -128,6 +128,16 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert len(odd) == len(ODD) and all(r.kept for r in odd)
 
 
+def test_copies_of_one_text_are_compared_once(spark, monkeypatch):
+    rng = random.Random(9)
+    text = sentence(rng, 60)
+    rows = [(None, text)] * 50 + [(i, f"{text} {sentence(rng, 2)}") for i in range(30)]
+    compared, pairs = [], near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda a, sets: compared.append(sets.count()) or pairs(a, sets))
+    found = near_duplicates.find_near_duplicates(documents(spark, rows)).collect()
+    assert compared == [31] and len(found) == 80 and {r.component_id for r in found} == {0}
+
+
 def test_vector_search_finds_most_true_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
