@@ -34,7 +34,7 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 @dataclass
 class Record:
-    """One record; ``content`` is what follows its headers."""
+    """One record; header names are in lower case, ``content`` is what follows the headers."""
 
     headers: dict[str, str]
     content: bytes
@@ -91,12 +91,12 @@ def parse(data: bytes) -> tuple[Record, int] | None:
     if not found or not re.match(rb"WARC/1\.\d\r\n", head):
         return None
     lines = (line.partition(b":") for line in head.split(b"\r\n")[1:])
-    headers = {k.decode("utf-8", "replace"): v.strip().decode("utf-8", "replace") for k, _, v in lines}
-    start, length = len(head) + 4, headers.get("Content-Length", "")
+    headers = {k.strip().lower().decode("utf-8", "replace"): v.strip().decode("utf-8", "replace") for k, _, v in lines}
+    start, length = len(head) + 4, headers.get("content-length", "")
     if not length.isdigit() or data[start + int(length) : start + int(length) + 4] != b"\r\n\r\n":
         return None
     content = bytes(data[start : start + int(length)])
-    digest = headers.get("WARC-Block-Digest", "")
+    digest = headers.get("warc-block-digest", "")
     if digest.startswith("sha1:") and digest[5:] != base64.b32encode(hashlib.sha1(content).digest()).decode():
         return None
     return Record(headers, content), start + int(length) + 4
@@ -251,12 +251,12 @@ def row_of(path: str, item: Record | Gap) -> tuple:
     """A record or a gap as a row of ``read_archives``."""
     if isinstance(item, Gap):
         return path, item.start, item.stop, *[None] * 7
-    number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", item.headers.get(name, ""))) else None
-    kind, digest = item.headers.get("WARC-Type"), item.headers.get("WARC-Payload-Digest", "").removeprefix("sha256:")
-    length, payload = int(item.headers.get("WARC-Payload-Length", 0)), None
+    number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", item.headers.get(name.lower(), ""))) else None
+    kind, digest = item.headers.get("warc-type"), item.headers.get("warc-payload-digest", "").removeprefix("sha256:")
+    length, payload = int(item.headers.get("warc-payload-length", 0)), None
     if kind == "response":  # count what is there, not what the header says
         payload = item.content.partition(b"\r\n\r\n")[2]
         length, digest = len(payload), hashlib.sha256(payload).hexdigest()
         payload = payload.decode("utf-8", "replace")
-    url = item.headers.get("WARC-Target-URI")
+    url = item.headers.get("warc-target-uri")
     return path, None, None, number("WARC-Record-ID"), url, length, digest, kind, number("WARC-Refers-To"), payload

@@ -215,6 +215,16 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
         assert (items[1].start, items[1].stop) == (len(parts[0]), len(parts[0]) + len(parts[1]))
 
 
+def test_header_names_of_archives_ignore_case():
+    data = warc.page_record("7", "u", b"text", "", None)
+    head, end, content = data.partition(b"\r\n\r\n")
+    version, *lines = head.split(b"\r\n")
+    lower = b"\r\n".join([version, *(b":".join([n.lower(), v]) for n, v in (line.split(b":", 1) for line in lines))])
+    record, length = warc.parse(lower + end + content)
+    assert length == len(data) and warc.row_of("p", record) == warc.row_of("p", warc.parse(data)[0])
+    assert warc.row_of("p", record)[3:5] == (7, "u")
+
+
 def test_lines_of_many_sites_go_and_copies_stay(spark):
     rng = random.Random(6)
     copy = "\n".join(sentence(rng, 8) for _ in range(4))
