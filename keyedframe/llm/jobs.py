@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from keyedframe.llm import (
     bpe,
     decontaminate,
+    divergence,
     language,
     line_dedup,
     near_duplicates,
+    personal_data,
     quality,
     token_store,
     url_filter,
@@ -104,3 +106,21 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what stands in plain text, and all spans."""
+    found = personal_data.find_personal_data(table(spark, root, "documents").select("doc_id", "text"))
+    plain = F.filter("personal_data", lambda s: ~s["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    digest = F.sha2(personal_data.written(plain).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.written(F.col("personal_data")).alias("spans"))
+
+
+def audit_document_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the wording of each source of documents differs from the others and from its language."""
+    return divergence.audit_sources(table(spark, root, "documents"))
