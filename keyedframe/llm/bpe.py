@@ -18,7 +18,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -37,9 +36,9 @@ WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: All white space but the plain space.
 OTHER_WHITE = re.findall(f"[{WHITE}]", "".join(map(chr, [*range(0x20), *range(0x21, 0x3001)])))
 #: Pieces whose ids a task keeps at once, and the longest piece it keeps.
-KEPT, KEPT_CHARS = 600_000, 64
+KEPT, KEPT_CHARS = 300_000, 64
 #: The same for an encoder that keeps words alone.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 600_000
 
 
 class Known(dict):
@@ -168,9 +167,8 @@ def token_bytes(path: str) -> dict[int, bytes]:
     return {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
 
 
-@cache
 def forced_encoder(path: str) -> WordEncoder:
-    """The encoder that cuts at forced borders, made once in each worker."""
+    """The encoder that cuts at forced borders; each task makes its own, so no worker keeps its words."""
     return WordEncoder(path, ForcedBoundaries(path))
 
 
@@ -209,9 +207,8 @@ class LibraryEncoder(WordEncoder):
             )
 
 
-@cache
 def library_encoder(path: str) -> LibraryEncoder:
-    """The encoder that asks the library for whole words, made once in each worker."""
+    """The encoder that asks the library for whole words, made by each task."""
     return LibraryEncoder(path)
 
 
@@ -226,9 +223,8 @@ class Decoder:
         return b"".join(parts).decode("utf-8", errors="replace")
 
 
-@cache
 def decoder(path: str) -> Decoder:
-    """The decoder of a vocabulary, made once in each worker."""
+    """The decoder of a vocabulary."""
     return Decoder(path)
 
 

@@ -11,20 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyedframe.llm.storage import stored
+from keyedframe.llm.storage import stored, unused
 
 #: Sites from which on a line is boilerplate.
 SITES = 5
 #: A text stays whole if no more than one in this many of its characters is its own.  Two texts
 #: that have the other six sevenths in common have a similarity of 0.75, so they are near copies.
 OWN_PART = 7
+#: White space within a line.
+BLANKS = " \t\r\x0b\x0c"
 #: The precision of the sketches (2^10 registers: 3 % error), and how near the threshold they are not trusted.
 PRECISION, UNSURE = 10, 0.25
 
 
 def line_hashes(text: Column) -> Column:
     """Hashes of a text's lines; 0 for blank ones."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) == "", F.lit(0)).otherwise(F.xxhash64(line)))
+    return F.transform(F.split(text, "\n"), lambda line: F.when(F.translate(line, BLANKS, "") == "", F.lit(0)).otherwise(F.xxhash64(line)))
 
 
 def line_uses(docs: DataFrame, site: str) -> DataFrame:
@@ -70,21 +72,22 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", sites: int = SITES
     null text.  Blank lines are kept.  A null site does not count as one.
     """
     bad = stored(boilerplate_lines(docs, site, sites), "boilerplate")
-    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
+    of_id, of_text, found, rest = (unused(docs, name) for name in ("of_id", "of_text", "found", "rest"))
+    key = [F.col("doc_id").alias(of_id), F.xxhash64("text").alias(of_text)]
     held = docs.select(*key, F.explode(F.array_distinct(line_hashes(F.col("text")))).alias("line"))
-    by_doc = held.join(bad, "line").groupBy("_id", "_hash").agg(F.collect_set("line").alias("_bad"))
-    own = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    by_doc = held.join(bad, "line").groupBy(of_id, of_text).agg(F.collect_set("line").alias(found))
+    own = docs["doc_id"].eqNullSafe(F.col(of_id)) & (F.xxhash64(docs["text"]) == F.col(of_text))
     joined = docs.drop("removed_lines").join(stored(by_doc, "boilerplate-of-documents"), own, "left")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_bad", F.xxhash64(line)))
-    some_own = OWN_PART * characters(F.array_join("_kept", "\n")) > characters(F.col("text"))
-    cleaned = joined.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept)).withColumn("_kept", F.when(some_own, F.col("_kept")))
+    kept = F.filter(lines, lambda line: ~F.array_contains(found, F.xxhash64(line)))
+    some_own = OWN_PART * characters(F.array_join(rest, "\n")) > characters(F.col("text"))
+    cleaned = joined.withColumn(rest, F.when(F.col(found).isNotNull(), kept)).withColumn(rest, F.when(some_own, F.col(rest)))
     columns = {
-        "removed_lines": F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)),
-        "text": F.coalesce(F.array_join("_kept", "\n"), "text"),
+        "removed_lines": F.coalesce(F.size(lines) - F.size(rest), F.lit(0)),
+        "text": F.coalesce(F.array_join(rest, "\n"), "text"),
     }
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(
-            F.length(F.array_join("_kept", "\n")).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col(rest).isNull(), F.col("n_chars")).otherwise(
+            F.length(F.array_join(rest, "\n")).cast(docs.schema["n_chars"].dataType)
         )
-    return cleaned.withColumns(columns).drop("_id", "_hash", "_bad", "_kept")
+    return cleaned.withColumns(columns).drop(of_id, of_text, found, rest)

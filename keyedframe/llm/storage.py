@@ -28,6 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` does not have."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle of this session has."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
