@@ -237,6 +237,32 @@ def test_lines_of_many_sites_go_and_copies_stay(spark):
     assert all(texts[i].text == copy and texts[i].removed_lines == 0 for i in range(20, 40))
 
 
+def test_blank_lines_stay(spark):
+    rng = random.Random(8)
+    rows = [(i, f"{sentence(rng, 8)}\r\n\r\n\t\n{sentence(rng, 8)}") for i in range(20)]
+    docs = documents(spark, rows).withColumnRenamed("score", "found")
+    found = line_dedup.remove_boilerplate(docs).collect()
+    assert sorted((r.doc_id, r.text, r.found) for r in found) == [(i, text, "own") for i, text in rows]
+
+
+def test_languages_are_compared_in_parts(spark, monkeypatch):
+    rng = random.Random(9)
+    alphabets = {"v": "abcd", "w": "efgh", "x": "ijkl", "y": "mnop", "z": "qrst"}
+    rows = [(i, sentence(rng, 9, letters), lang) for i, (lang, letters) in enumerate(list(alphabets.items()) * 20)]
+    docs = spark.createDataFrame([*rows, (999, "ab" * 150_000, "v")], "doc_id long, text string, language string")
+    labelled = docs.withColumnRenamed("language", "lang")
+
+    def predicted():
+        found = language.predict_languages(docs, language.learn_languages(labelled)).collect()
+        assert all(r.lang_pred == r.language for r in found)
+        return {r.doc_id: round(r.score, 6) for r in found}
+
+    whole = predicted()
+    monkeypatch.setattr(language, "AT_ONCE", 2)
+    monkeypatch.setattr(language, "COUNTED", 1)
+    assert predicted() == whole
+
+
 def test_notices_go_wherever_they_stand(spark):
     rng = random.Random(7)
     menu, licence = "home\nnews\ncontact", "free to copy\nfree to change\nno warranty"
