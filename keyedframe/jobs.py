@@ -71,6 +71,9 @@ JOBS = {
     "save_partial_columns": feed.save_partial_columns,
     "save_ttl": feed.save_ttl,
     "save_timestamp": feed.save_timestamp,
+    "save_ttl_per_column": feed.save_ttl_per_column,
+    "delete_cells": feed.cells_deleted,
+    "restore_from_standby": feed.restore_from_standby,
     "execute_update": feed.execute_update,
     "execute_delete": feed.execute_delete,
     "execute_conditional": feed.execute_conditional,

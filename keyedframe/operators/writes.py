@@ -66,13 +66,19 @@ class ChangeSet:
     * ``_version`` (long): write time; higher wins;
     * ``_delete`` (boolean): the record deletes the whole row;
     * ``_expires`` (timestamp or null): when the written cells expire;
-    * ``_set_<col>`` (boolean) per value column: the record supplies it.
+    * ``_set_<col>`` (boolean) per value column: the record supplies it;
+    * ``_expires_<col>`` (timestamp or null), if columns expire on their own.
     """
 
     frame: DataFrame
     key: tuple[str, ...]
     columns: tuple[str, ...]
 
+    def expiry_of(self, column: str) -> Column:
+        """When the written cell of a column expires."""
+        own = f"_expires_{column}"
+        return F.col(own if own in self.frame.columns else "_expires")
+
 
 def change_set(
     changes: DataFrame,
@@ -82,11 +88,12 @@ def change_set(
     version: Column,
     supplied: Mapping[str, Column] | None = None,
     delete: Column | None = None,
-    expires: Column | None = None,
+    expires: Column | Mapping[str, Column] | None = None,
     carry: Sequence[str] = (),
 ) -> ChangeSet:
     """Normalise a change frame.  ``supplied`` defaults to every column.
 
+    ``expires`` is the expiry of a whole record, or of each column by name.
     ``carry`` names extra columns kept alongside (e.g. a record id).
     """
     supplied = supplied or {}
@@ -94,7 +101,10 @@ def change_set(
     cols += [F.col(c) for c in columns]
     cols.append(version.cast("long").alias("_version"))
     cols.append((delete if delete is not None else F.lit(False)).alias("_delete"))
-    cols.append((expires if expires is not None else F.lit(None).cast("timestamp")).alias("_expires"))
+    of_column = expires if isinstance(expires, Mapping) else {}
+    of_record = F.lit(None).cast("timestamp") if expires is None or of_column else expires
+    cols.append(of_record.alias("_expires"))
+    cols += [until.cast("timestamp").alias(f"_expires_{c}") for c, until in of_column.items()]
     for c in columns:
         cols.append(F.coalesce(supplied.get(c, F.lit(True)), F.lit(False)).alias(f"_set_{c}"))
     return ChangeSet(changes.select(*cols), tuple(key), tuple(columns))
@@ -220,116 +230,6 @@ def merge_cells(
     return grouped.where(present).select(*out)
 
 
-def lattice_aggregates(changes: ChangeSet, as_of: Column | None) -> list[Column]:
-    """Per-key aggregates that summarise any set of changes without loss.
-
-    ``_deleted_at`` (latest delete), ``_win_<col>`` (winning write of each
-    column, ignoring deletes) and ``_live_version`` (latest upsert still live
-    at ``as_of``).  Each is a maximum, so summaries of disjoint or
-    overlapping change sets combine by taking maxima again; a streaming
-    aggregation can keep them as its state.
-    """
-    frame = changes.frame
-    dtypes = dict(frame.dtypes)
-    upsert = ~F.col("_delete")
-    aggs = [F.max(F.when(F.col("_delete"), F.col("_version"))).alias("_deleted_at")]
-    for c in changes.columns:
-        cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
-        written = cell_order(F.col("_version"), F.col(c), dtypes[c], F.col("_expires"))
-        order = F.when(upsert & F.col(f"_set_{c}"), written)
-        aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
-    aggs.append(F.max(F.when(upsert & _live(F.col("_expires"), as_of), F.col("_version"))).alias("_live_version"))
-    return aggs
-
-
-def merge_summaries(summaries: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Combine per-key summaries (from :func:`lattice_aggregates`) into one per key.
-
-    Each field is a maximum, so this is the same aggregation again: any
-    grouping of the underlying changes gives the same result.
-    """
-    key, columns = list(key), list(columns)
-    dtypes = dict(summaries.dtypes)
-    aggs = [F.max("_deleted_at").alias("_deleted_at")]
-    for c in columns:
-        win = F.col(f"_win_{c}")
-        value_type = dtypes[f"_win_{c}"].split("value:", 1)[1]
-        order = F.when(win.isNotNull(), cell_order(win["v"], win["value"], value_type, win["exp"]))
-        aggs.append(F.max_by(win, order).alias(f"_win_{c}"))
-    aggs.append(F.max("_live_version").alias("_live_version"))
-    return summaries.groupBy(*key).agg(*aggs)
-
-
-def summary_as_changes(summary: DataFrame, key: Sequence[str], columns: Sequence[str]) -> ChangeSet:
-    """Expand per-key summaries back into a few equivalent change records.
-
-    One delete record at the latest delete, one record per column carrying
-    its winning write, and one record with no columns at the latest live
-    upsert.  Merging these gives the same table as merging the changes the
-    summaries came from.
-    """
-    key, columns = list(key), list(columns)
-    types = {c: summary.schema[f"_win_{c}"].dataType["value"].dataType for c in columns}
-
-    def record(values: dict[str, Column], version: Column, delete: bool, expires: Column, supplied: set[str]) -> DataFrame:
-        cols = [F.col(k) for k in key]
-        for c in columns:
-            cols.append(values.get(c, F.lit(None).cast(types[c])).alias(c))
-        cols += [
-            version.alias("_version"),
-            F.lit(delete).alias("_delete"),
-            expires.cast("timestamp").alias("_expires"),
-        ]
-        cols += [F.lit(c in supplied).alias(f"_set_{c}") for c in columns]
-        return summary.select(*cols)
-
-    none = F.lit(None).cast("timestamp")
-    parts = [record({}, F.col("_deleted_at"), True, none, set()).where(F.col("_version").isNotNull())]
-    for c in columns:
-        win = F.col(f"_win_{c}")
-        parts.append(record({c: win["value"]}, win["v"], False, win["exp"], {c}).where(F.col("_version").isNotNull()))
-    parts.append(record({}, F.col("_live_version"), False, none, set()).where(F.col("_version").isNotNull()))
-    frame = parts[0]
-    for p in parts[1:]:
-        frame = frame.unionByName(p)
-    return ChangeSet(frame, tuple(key), tuple(columns))
-
-
-def latest_changes(changes: ChangeSet, as_of: Column | None = None) -> DataFrame:
-    """Collapse a change set to one net change per key (no base).
-
-    Per key: ``deleted_version`` (latest delete), and per column the winning
-    value among writes newer than that delete, with its version and expiry.
-    These fix every cell.  ``live_version`` is the latest upsert that is still
-    live at ``as_of``: it keeps a key present whose cells all lost to a later
-    write that has expired since.
-    """
-    key, columns = list(changes.key), list(changes.columns)
-    frame = changes.frame
-    dtypes = dict(frame.dtypes)
-    upsert = ~F.col("_delete")
-    aggs = [F.max(F.when(F.col("_delete"), F.col("_version"))).alias("deleted_version")]
-    for c in columns:
-        cell = F.struct(F.col(c).alias("value"), F.col("_version").alias("v"), F.col("_expires").alias("exp"))
-        written = cell_order(F.col("_version"), F.col(c), dtypes[c], F.col("_expires"))
-        order = F.when(upsert & F.col(f"_set_{c}"), written)
-        aggs.append(F.max_by(cell, order).alias(f"_win_{c}"))
-    live = upsert & _live(F.col("_expires"), as_of)
-    aggs.append(F.max(F.when(live, F.col("_version"))).alias("live_version"))
-    grouped = frame.groupBy(*key).agg(*aggs)
-    deleted_at = F.coalesce(F.col("deleted_version"), F.lit(NO_DELETE))
-    out = [F.col(k) for k in key] + [F.col("deleted_version"), F.col("live_version")]
-    for c in columns:
-        win = F.col(f"_win_{c}")
-        ok = win.isNotNull() & (win["v"] > deleted_at)
-        out += [
-            F.when(ok, win["value"]).alias(c),
-            F.when(ok, win["v"]).alias(f"{c}__version"),
-            F.when(ok, win["exp"]).alias(f"{c}__expires"),
-        ]
-    return grouped.select(*out)
-
-
 def superseded(changes: ChangeSet) -> DataFrame:
     """Upsert records none of whose supplied cells is the winning write.
 
@@ -457,9 +357,26 @@ def delete_cells(table: DataFrame, row_keys: DataFrame, key: Sequence[str], colu
     )
 
 
+def delete_named_cells(
+    table: DataFrame, deletes: DataFrame, key: Sequence[str], columns: Sequence[str], named: str = "cols"
+) -> DataFrame:
+    """Clear, in the row of each delete, the columns that its list ``named`` names.
+
+    The rows stay.  Deletes of one key are combined before they meet the table, so
+    their order and repeats do not matter.
+    """
+    flags = [F.max(F.array_contains(named, c)).alias(f"_clear_{c}") for c in columns]
+    cleared = splittable(deletes.where(_not_null(key)).groupBy(*key).agg(*flags), key)
+    joined = table.join(cleared, on=list(key), how="left")
+    return joined.select(
+        *[F.when(~F.coalesce(f"_clear_{c}", F.lit(False)), F.col(c)).alias(c) if c in columns else F.col(c) for c in table.columns]
+    )
+
+
 def keep_partitions(table: DataFrame, allowed: DataFrame, partition_key: Sequence[str]) -> DataFrame:
     """Keep only partitions whose key is listed (a left semi-join on distinct keys)."""
-    return table.join(allowed.select(*partition_key).distinct(), on=list(partition_key), how="left_semi")
+    listed = splittable(allowed.select(*partition_key).distinct(), partition_key)
+    return table.join(listed, on=list(partition_key), how="left_semi")
 
 
 def _not_null(cols: Sequence[str]) -> Column:

@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyedframe.functions.timecols import MICROS_PER_SECOND, instant, micros
+from keyedframe.operators.loading import write_keyed
+from keyedframe.operators.versions import VersionedTable, change_states, merge_states, row_expiry, surviving, upserted
 from keyedframe.operators.writes import (
     apply_updates,
     change_set,
+    delete_named_cells,
     delete_rows,
     from_positional,
     insert_if_absent,
     keep_partitions,
-    latest_changes,
     merge_cells,
     superseded,
     upsert_by_order,
@@ -39,13 +41,17 @@ from keyedframe.plans.common import (
     plain_upserts,
     rejection_reason,
     supplies,
+    table as keyed,
     write_time,
 )
-from keyedframe.session import new_output_path
+from keyedframe.session import new_output_path, write_marker
+from keyedframe.table import KeyedTable
 
 KEY = ("video_id", "ts")
 AS_OF = "2026-04-01T00:00:00Z"
 SNAPSHOT_AT = "2026-02-15T00:00:00Z"
+# When the standby export was taken and restored, and for how many seconds its values live.
+STANDBY_AT, RESTORED_AT, RESTORED_FOR = "2026-02-15T00:00:00Z", "2026-03-01T00:00:00Z", 90 * 86_400
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
@@ -75,10 +81,10 @@ def applied_table(records: DataFrame, base: DataFrame, as_of: Column, with_versi
 
 
 def write_snapshot(spark: SparkSession, table: DataFrame, name: str, target: str | None = None) -> DataFrame:
-    """Write a snapshot to a new location, clustered by key, and read it back."""
+    """Write a snapshot to a new location, in files of separate key ranges, and read it back."""
     target = target or new_output_path(spark, name)
-    table.sortWithinPartitions(*KEY).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    write_keyed(table, list(KEY), target)
+    return spark.read.schema(table.schema).parquet(target)
 
 
 def write_quarantine(spark: SparkSession, records: DataFrame, target: str | None = None) -> DataFrame:
@@ -120,17 +126,17 @@ def quarantine_bad_writes(spark: SparkSession, root: str, target: str | None = N
 
 
 def compact_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """One net change per key: latest delete, and winning comments and likes."""
-    compacted = latest_changes(feed_changes(good_records(feed(spark, root))))
-    return compacted.select(
-        *KEY,
-        F.col("deleted_version").alias("deleted_w"),
-        "comments",
-        F.col("comments__version").alias("comments_w"),
-        F.col("comments__expires").alias("comments_expires"),
-        "likes",
-        F.col("likes__version").alias("likes_w"),
-        F.col("likes__expires").alias("likes_expires"),
+    """One net change per key: latest delete, the row's expiry, and the winning comments and likes.
+
+    Merging these changes into the table gives the same rows as the whole feed.
+    """
+    states = merge_states(change_states(feed_changes(good_records(feed(spark, root)))), KEY)
+    cells = []
+    for c in ("comments", "likes"):
+        win = surviving(c)
+        cells += [win["value"].alias(c), win["v"].alias(f"{c}_w"), win["exp"].alias(f"{c}_expires")]
+    return states.select(
+        *KEY, F.col("_deleted").alias("deleted_w"), upserted().alias("upserted"), row_expiry().alias("row_expires"), *cells
     )
 
 
@@ -224,6 +230,38 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return merged.select(*KEY, status.alias("status")).where(F.col("status").isNotNull())
 
 
+def restore_from_standby(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Restore comments and likes from the standby export after the feed was applied.
+
+    One save on 2026-03-01 sends every standby row with the write time 2026-02-15 and
+    a lifetime of 90 days, so newer writes and deletes survive.  The restored table
+    keeps the write time of every cell, which makes a second restore change nothing.
+    The number of saved records lies beside it in ``_records_saved``.
+    """
+    target = target or new_output_path(spark, "video_comments_restored")
+    table = VersionedTable.of(comments(spark, root)).apply(feed_changes(good_records(feed(spark, root))))
+    return restore(spark, root, table.store(f"{target}/before")[0], f"{target}/restored")
+
+
+def restore(spark: SparkSession, root: str, table: VersionedTable, target: str) -> DataFrame:
+    """Save the standby export into ``table`` and return the live cells with their write time and lifetime."""
+    standby = keyed(spark, root, "standby_comments").distinct_rows().frame
+    records = standby.select(F.struct("video_id", "ts", "comments", "likes").alias("r")).select("r.*")
+    restored, saved = table.save(
+        records,
+        target,
+        columns=["video_id", "ts", "comments", "likes"],
+        at=instant(RESTORED_AT),
+        written=instant(STANDBY_AT),
+        ttl=RESTORED_FOR,
+    )
+    write_marker(spark, f"{target}/_records_saved", str(saved))
+    left = F.floor((micros("comments__expires") - micros(instant(AS_OF))) / F.lit(MICROS_PER_SECOND)).cast("int")
+    return restored.at(instant(AS_OF), ["comments"]).select(
+        *KEY, "comments", "likes", F.col("comments__written").alias("comments_written"), left.alias("comments_ttl")
+    )
+
+
 # --------------------------------------------------------------- save modes
 def save_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert every upsert record by name; the highest feed offset wins per key."""
@@ -285,6 +323,37 @@ def save_ttl(spark: SparkSession, root: str) -> DataFrame:
     return table.select("video_id", "ts", *WRITABLE)
 
 
+def save_ttl_per_column(spark: SparkSession, root: str) -> DataFrame:
+    """Partial upserts in which every column has its own time to live, read at 2026-04-01."""
+    columns = ["comments", "likes", "top_terms"]
+    records = frame(spark, root, "cell_changes").where((F.col("op") == "upsert") & names_only(columns))
+    until = {
+        c: F.when(
+            F.col(f"{c}_ttl") > 0,
+            F.timestamp_micros(micros("written_at") + F.col(f"{c}_ttl").cast("long") * F.lit(MICROS_PER_SECOND)),
+        )
+        for c in columns
+    }
+    named = {c: F.array_contains("cols", c) for c in columns}
+    changes = change_set(records, KEY, columns, version=F.col("change_id"), supplied=named, expires=until)
+    stored = comments(spark, root)
+    table = VersionedTable.of(KeyedTable(stored.frame.select(*KEY, *columns), stored.partition_key, stored.clustering))
+    return table.apply(changes, rows=False).at(instant(AS_OF))
+
+
+def names_only(columns: list[str]) -> Column:
+    """A record of cell changes has a whole key and names some of ``columns`` and no other."""
+    cols, known = F.col("cols"), F.array(*[F.lit(c) for c in columns])
+    return F.col("ts").isNotNull() & (F.size(cols) > 0) & F.forall(cols, lambda c: F.coalesce(F.array_contains(known, c), F.lit(False)))
+
+
+def cells_deleted(spark: SparkSession, root: str) -> DataFrame:
+    """video_comments without the cells that the cell changes delete; all rows stay."""
+    columns = [c for c in COMMENT_COLUMNS if c not in KEY]
+    deletes = frame(spark, root, "cell_changes").where((F.col("op") == "delete") & names_only(columns))
+    return delete_named_cells(comments(spark, root).distinct_rows().frame, deletes, KEY, columns).select(*COMMENT_COLUMNS)
+
+
 def save_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Partial upserts with write times: the highest write time wins per cell."""
     changes = change_set(

@@ -61,6 +61,17 @@ TABLES: dict[str, TableSpec] = {
         "write_ts BIGINT, ttl_s INT, written_at TIMESTAMP, writer STRING",
         ("feed_offset",),
     ),
+    "standby_comments": TableSpec(
+        "video_id STRING, ts TIMESTAMP, comments INT, likes INT, total_views DECIMAL(38,0)",
+        ("video_id",),
+        ("ts",),
+    ),
+    "cell_changes": TableSpec(
+        "change_id BIGINT, video_id STRING, ts TIMESTAMP, op STRING, cols ARRAY<STRING>, "
+        "comments INT, likes INT, top_terms ARRAY<STRING>, "
+        "comments_ttl INT, likes_ttl INT, top_terms_ttl INT, written_at TIMESTAMP",
+        ("change_id",),
+    ),
     "probe_requests": TableSpec(
         "request_id BIGINT, video_id STRING, ts TIMESTAMP, requested_at TIMESTAMP, client STRING",
         ("request_id",),

@@ -10,19 +10,21 @@ final result table.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyedframe.functions.timecols import floor_to_seconds, instant
-from keyedframe.operators.writes import ChangeSet, lattice_aggregates, merge_cells, merge_summaries, summary_as_changes
-from keyedframe.plans.common import BASE_ONLY, COMMENT_COLUMNS, WRITABLE, comments, frame, rejection_reason
-from keyedframe.plans.feed import AS_OF, KEY, feed_changes
-from keyedframe.plans.health import ROUND_SECONDS, all_errors
+from keyedframe.operators.versions import VersionedTable, change_states, merge_states
+from keyedframe.plans.common import COMMENT_COLUMNS, comments, frame, rejection_reason
+from keyedframe.plans.feed import AS_OF, KEY, feed_changes, write_snapshot
+from keyedframe.plans.health import ROUND_SECONDS, rollup
 from keyedframe.session import list_children, new_output_path, read_marker, write_marker
 from keyedframe.sources.schemas import TABLES
 from keyedframe.streaming.sources import stream_table
+from keyedframe.table import KeyedTable
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -81,12 +83,7 @@ def run_metrics_rollup(
     the state holds one small row per (cluster, round).
     """
     snaps = stream_table(spark, root, "metric_snapshots", max_files_per_trigger)
-    rounds = snaps.withColumn("round_start", floor_to_seconds("collected_at", ROUND_SECONDS))
-    rolled = rounds.groupBy("cluster", "round_start").agg(
-        F.count(F.lit(1)).alias("workers"),
-        F.sum(all_errors()).cast("long").alias("errors"),
-        F.coalesce(F.sum("open_connections"), F.lit(0)).cast("long").alias("open_connections"),
-    )
+    rolled = rollup(snaps.withColumn("round_start", floor_to_seconds("collected_at", ROUND_SECONDS)), ["cluster", "round_start"])
     writer = rolled.writeStream.outputMode("update").foreachBatch(_write_batch(output))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -108,22 +105,21 @@ def stream_metrics_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The maintained per-(cluster, round) rollup after consuming the stream."""
     out = new_output_path(spark, "metrics_stream")
     _finish(run_metrics_rollup(spark, root, f"{out}/data", f"{out}/_checkpoint"))
-    table = latest_by_batch(spark, f"{out}/data", ["cluster", "round_start"])
-    return table.select("cluster", "round_start", "workers", "errors", "open_connections")
+    return latest_by_batch(spark, f"{out}/data", ["cluster", "round_start"])
 
 
 # ------------------------------------------------------- change-feed apply
 def run_feed_stream(
     spark: SparkSession, root: str, state_out: str, quarantine_out: str, checkpoint: str,
-    as_of: str = AS_OF, available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the two streams of the feed: malformed records and per-key cell state.
 
-    Each micro-batch of good records is summed up per key into per-cell winners
-    (value, write time, expiry), the latest delete and the latest live upsert,
-    and the summaries are written to ``state_out``.  They combine by maxima, so
-    the stream itself keeps no state, and a replayed batch, a restart or any
-    split into batches yields the same table.
+    Each micro-batch of good records is merged into one state per key, which holds
+    the winning write of each cell, the latest delete and the row's expiry, and
+    the states are written to ``state_out``.  They merge by maxima, so the stream
+    itself keeps none, and a replayed batch, a restart or any split into batches
+    yields the same table, whatever instant it is read at.
     """
     records = stream_table(spark, root, "comment_writes", max_files_per_trigger)
     reason = rejection_reason()
@@ -135,8 +131,7 @@ def run_feed_stream(
     write = _write_batch(state_out)
 
     def write_summary(batch: DataFrame, batch_id: int) -> None:
-        changes = feed_changes(batch)
-        write(changes.frame.groupBy(*KEY).agg(*lattice_aggregates(changes, instant(as_of))), batch_id)
+        write(merge_states(change_states(feed_changes(batch)), KEY), batch_id)
 
     good = records.where(reason.isNull())
     q_state = good.writeStream.foreachBatch(write_summary).option("checkpointLocation", f"{checkpoint}/state")
@@ -153,20 +148,19 @@ def _batch_id(name: str) -> int | None:
 
 def read_state(spark: SparkSession, state_out: str) -> DataFrame | None:
     """The state summaries written so far: the latest compacted folder and newer batches."""
-    columns = [*KEY, "_deleted_at", *[f"_win_{c}" for c in WRITABLE], "_live_version"]
     marker = read_marker(spark, f"{state_out}/_compacted")
     upto, parts = -1, []
     if marker:
         folder, upto_text = marker.split()
         upto = int(upto_text)
-        parts.append(spark.read.parquet(f"{state_out}/compacted/{folder}").select(*columns))
+        parts.append(spark.read.parquet(f"{state_out}/compacted/{folder}").drop("_batch", "batch"))
     batches = [
         f"{state_out}/{name}"
         for name in list_children(spark, state_out)
         if _batch_id(name) is not None and _batch_id(name) > upto
     ]
     if batches:
-        parts.append(spark.read.option("basePath", state_out).parquet(*batches).select(*columns))
+        parts.append(spark.read.option("basePath", state_out).parquet(*batches).drop("_batch", "batch"))
     if not parts:
         return None
     summaries = parts[0]
@@ -189,20 +183,18 @@ def compact_state(spark: SparkSession, state_out: str) -> str | None:
     if summaries is None or not ids:
         return None
     folder = f"upto-{max(ids)}-{uuid.uuid4().hex[:8]}"
-    merge_summaries(summaries, KEY, WRITABLE).write.parquet(f"{state_out}/compacted/{folder}")
+    merge_states(summaries, KEY).write.parquet(f"{state_out}/compacted/{folder}")
     write_marker(spark, f"{state_out}/_compacted", f"{folder} {max(ids)}")
     return folder
 
 
 def table_from_state(spark: SparkSession, base: DataFrame, state_out: str, as_of: str = AS_OF) -> DataFrame:
-    """The live table: the base merged with the stored state summaries."""
-    summaries = read_state(spark, state_out)
-    if summaries is None:
-        changes: ChangeSet = feed_changes(spark.createDataFrame([], TABLES["comment_writes"].schema))
-    else:
-        changes = summary_as_changes(summaries, KEY, WRITABLE)
-    merged = merge_cells(base, changes, base_only=BASE_ONLY, as_of=instant(as_of))
-    return merged.select(*COMMENT_COLUMNS)
+    """The live table: the base merged with the stored states."""
+    table = VersionedTable.of(KeyedTable(base, KEY[:1], KEY[1:]))
+    states = read_state(spark, state_out)
+    if states is not None:
+        table = replace(table, states=table.states.unionByName(states, allowMissingColumns=True))
+    return table.at(instant(as_of)).select(*COMMENT_COLUMNS)
 
 
 def apply_change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -211,6 +203,4 @@ def apply_change_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     for q in run_feed_stream(spark, root, f"{out}/state", f"{out}/quarantine", f"{out}/_checkpoint"):
         _finish(q)
     table = table_from_state(spark, comments(spark, root).frame, f"{out}/state")
-    target = f"{out}/snapshot"
-    table.sortWithinPartitions(*KEY).write.parquet(target)
-    return spark.read.parquet(target)
+    return write_snapshot(spark, table, "snapshot", f"{out}/snapshot")

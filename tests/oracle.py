@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "channels videos video_comments video_views comment_writes probe_requests "
-    "metric_snapshots range_estimates"
+    "metric_snapshots range_estimates standby_comments cell_changes"
 ).split()
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from keyedframe.functions.timecols import instant
 from keyedframe.operators.loading import write_keyed
 from keyedframe.operators.sequences import ordered_pass
-from keyedframe.operators.writes import change_set, latest_changes, merge_cells
+from keyedframe.operators.versions import change_states, merge_states
+from keyedframe.operators.writes import change_set, merge_cells
 from keyedframe.plans import copies, estimates, feed
 from keyedframe.plans.common import comments
 from keyedframe.session import new_output_path, read_marker, write_marker
@@ -51,19 +52,11 @@ def test_equal_writes_with_different_expiry_have_one_result(spark):
         frame = spark.createDataFrame(list(order), "id string, v int, w long, until string").coalesce(1)
         changes = change_set(frame, ["id"], ["v"], version=F.col("w"), expires=F.col("until").cast("timestamp"))
         merged = merge_cells(None, changes, as_of=instant("2026-01-10 00:00:00"), with_versions=True)
-        net = latest_changes(changes).first()
-        results.add((tuple(merged.first()), net["v"], net["v__expires"]))
+        net = merge_states(change_states(changes), ["id"]).first()["v"]
+        results.add((tuple(merged.first()), net["value"], net["exp"]))
     assert results == {(("k", 7, 1, None), 7, None)}
 
 
-def test_compacted_changes_remember_the_latest_live_write(spark):
-    # The later write takes the only cell and has expired; the earlier one still keeps the key present.
-    rows = [("k", 1, 10, None), ("k", 2, 20, "2026-01-02 00:00:00")]
-    frame = spark.createDataFrame(rows, "id string, v int, w long, until string")
-    changes = change_set(frame, ["id"], ["v"], version=F.col("w"), expires=F.col("until").cast("timestamp"))
-    assert latest_changes(changes, instant("2026-01-10 00:00:00")).first()["live_version"] == 10
-
-
 def test_ordered_pass_is_exact_for_large_numbers_and_a_hot_key(spark):
     big = 2**53 + 1
     rows = [("hot", i, None if i % 7 == 0 else big + i) for i in range(500)] + [(f"k{i}", 0, i) for i in range(20)]

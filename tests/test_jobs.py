@@ -225,22 +225,6 @@ def test_feed_result_does_not_depend_on_partition_count(spark, sf001):
     assert results[0] == results[1]
 
 
-def test_lattice_summaries_reproduce_the_applied_table(spark, sf001):
-    from keyedframe.functions.timecols import instant
-    from keyedframe.operators.writes import lattice_aggregates, merge_cells, summary_as_changes
-    from keyedframe.plans import feed
-    from keyedframe.plans.common import BASE_ONLY, WRITABLE, good_records
-
-    base = comments(spark, sf001).frame
-    as_of = instant(feed.AS_OF)
-    full = feed.applied_table(feed.feed(spark, sf001), base, as_of)
-    changes = feed.feed_changes(good_records(feed.feed(spark, sf001)))
-    summary = changes.frame.groupBy(*feed.KEY).agg(*lattice_aggregates(changes, as_of))
-    again = merge_cells(base, summary_as_changes(summary, feed.KEY, WRITABLE), base_only=BASE_ONLY, as_of=as_of)
-    cols = ["video_id", "ts", "comments", "likes"]
-    assert sorted(map(tuple, again.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
-
-
 def test_load_rejects_rows_with_a_null_key(spark, scratch):
     # Made-up rows: one has no clustering value, one key is repeated exactly.
     rows = [("v", 1, 5), ("v", None, 6), ("w", 2, 1), ("w", 2, 1)]
