@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from keyedframe.plans import cogroups, copies, estimates, feed, health, lookups, reads, series
+from keyedframe.plans import cogroups, copies, engagement, estimates, feed, health, lookups, reads, series
 from keyedframe.streaming import jobs as streams
 
 _SQL_FOLDERS = [Path(__file__).resolve().parent / "plans", Path(__file__).resolve().parent / "streaming"]
@@ -27,6 +27,7 @@ JOBS = {
     "select_expressions": reads.select_expressions,
     "where_bound": reads.where_bound,
     "where_collection": reads.where_collection,
+    "token_range_scan_resume": reads.token_range_scan_resume,
     "count_rows": reads.count_rows,
     "take_first": reads.take_first,
     "limit_per_range": reads.limit_per_range,
@@ -37,6 +38,7 @@ JOBS = {
     "span_by_default": series.span_by_default,
     "span_by_prefix": series.span_by_prefix,
     "span_apply": series.span_apply,
+    "span_by_descending": series.span_by_descending,
     "comment_deltas": series.comment_deltas,
     "latest_per_video": series.latest_per_video,
     "view_deltas": series.view_deltas,
@@ -46,6 +48,7 @@ JOBS = {
     "join_pk_left": lookups.join_pk_left,
     "join_prefix_inner": lookups.join_prefix_inner,
     "join_prefix_left": lookups.join_prefix_left,
+    "join_views_prefix_left": lookups.join_views_prefix_left,
     "join_clustering_prefix": lookups.join_clustering_prefix,
     "join_key_expression": lookups.join_key_expression,
     "join_select": lookups.join_select,
@@ -56,8 +59,14 @@ JOBS = {
     "coscan_prefix": cogroups.coscan_prefix,
     "coscan_multiway": cogroups.coscan_multiway,
     "coscan_filtered": cogroups.coscan_filtered,
+    "coscan_three_way_primary_key": cogroups.coscan_three_way_primary_key,
+    "reconcile_standby": cogroups.reconcile_standby,
+    "colocate_video_tables": cogroups.colocate_video_tables,
     "orphan_partition_report": cogroups.orphan_partition_report,
     "comment_activity_report": cogroups.comment_activity_report,
+    "engagement_series": engagement.engagement_series,
+    "channel_month_ranking": engagement.channel_month_ranking,
+    "refresh_daily_rollup": engagement.refresh_daily_rollup,
     "apply_change_feed": feed.apply_change_feed,
     "snapshot_as_of": feed.snapshot_as_of,
     "quarantine_bad_writes": feed.quarantine_bad_writes,

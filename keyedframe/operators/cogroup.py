@@ -109,3 +109,23 @@ def _sorted_slot(tag: str, fields: Sequence[str], order, orderable: bool):
     collected = F.collect_set(F.col(tag)) if orderable else F.collect_list(F.col(tag))
     return sort_records(collected, list(fields), order, orderable)
 
+
+
+def differences(one: KeyedTable, other: KeyedTable, columns: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """Compare two tables key by key and column by column, in one shuffle.
+
+    One row per key of either table: status (``same``, ``missing`` from the other
+    table, ``extra`` there, or ``changed``), differing (the columns that differ if
+    changed) and both records under ``names``, null where a table lacks the key.
+    Two nulls are equal.
+    """
+    slots = [Slot(name, table, list(columns)) for name, table in zip(names, (one, other), strict=True)]
+    both = coscan(slots)
+    left, right = F.col(names[0]), F.col(names[1])
+    unequal = F.array_compact(F.array(*[F.when(~left[c].eqNullSafe(right[c]), F.lit(c)) for c in columns]))
+    status = (
+        F.when(right.isNull(), "missing").when(left.isNull(), "extra").when(F.size(unequal) > 0, "changed").otherwise("same")
+    )
+    keys = [c for c in both.columns if c not in names]
+    marked = both.select(*keys, status.alias("status"), unequal.alias("differing"), *names)
+    return marked.withColumn("differing", F.when(F.col("status") == "changed", F.col("differing")))

@@ -175,3 +175,20 @@ def load_keyed(table: KeyedTable, target: str, num_partitions: int | None = None
             f"{stats['conflicting_keys']} keys of {key} carry different rows; the load at {target} is invalid"
         )
     return stats
+
+
+def store_in_buckets(table: KeyedTable, name: str, path: str, buckets: int = 32) -> KeyedTable:
+    """Store the distinct rows in buckets by partition key, as the session's table ``name`` with its files at ``path``.
+
+    Tables with the same partition key and number of buckets lie side by side:
+    grouping, spans, co-scans and joins by that key read them without a shuffle (joins
+    by more columns too if ``spark.sql.requireAllClusterKeysForCoPartition`` is off).  A bucket is
+    one file, sorted by key, and is read by one task, so choose enough buckets for the
+    data, and leave tables with a very wide partition in key ranges instead
+    (:func:`load_keyed`).
+    """
+    rows = table.distinct_rows().frame.repartition(buckets, *table.partition_key)
+    writer = rows.write.format("parquet").bucketBy(buckets, *table.partition_key).sortBy(*table.primary_key)
+    writer.option("path", path).saveAsTable(name)
+    stored = table.frame.sparkSession.table(name)
+    return KeyedTable(stored, table.partition_key, table.clustering, table.name, unique=True)

@@ -122,3 +122,19 @@ def previous_in_order(
 ) -> DataFrame:
     """``prev_<c>``: each column's value in the preceding row of the group."""
     return ordered_pass(frame, key, order, columns, num_partitions).drop("pos", "pos_desc", "n")
+
+
+def ranks_in_order(
+    frame: DataFrame, group: Sequence[str], value: str, key: Sequence[str], num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows of the group with a greater ``value``.
+
+    Equal values share a rank.  ``group + key`` must be unique.  Positions come from
+    the balanced ordered pass, so no task holds a whole group.
+    """
+    passed = ordered_pass(frame, group, [(value, False), *key], (), num_partitions).drop("n", "pos_desc")
+    first = passed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in [*group, value]]).agg(F.min("pos").alias("rank"))
+    same = F.lit(True)
+    for c in [*group, value]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return passed.join(first, same).select(*frame.columns, "rank")

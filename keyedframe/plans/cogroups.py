@@ -6,11 +6,16 @@ whole primary key), so three tables cost one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keyedframe.operators.cogroup import Slot, coscan
+from keyedframe.operators.cogroup import Slot, coscan, differences
+from keyedframe.operators.loading import store_in_buckets, write_keyed
 from keyedframe.plans.common import comments, frame, table
+from keyedframe.session import new_output_path, write_marker
 
 
 def coscan_primary_key(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +107,48 @@ def comment_activity_report(spark: SparkSession, root: str, min_comments: int =
         F.col("last.ts").alias("last_busy_ts"),
         F.col("last.comments").alias("last_busy_comments"),
     )
+
+
+def coscan_three_way_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Comments, views and the standby export aligned on (video_id, ts), one row per key anywhere."""
+    return coscan(
+        [
+            Slot("c", comments(spark, root), ["comments", "likes"]),
+            Slot("v", table(spark, root, "video_views"), ["views", "device"]),
+            Slot("s", table(spark, root, "standby_comments"), ["comments", "likes"]),
+        ]
+    )
+
+
+def reconcile_standby(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write and return the keys on which the standby export and video_comments disagree.
+
+    How many keys agree, are missing, extra and changed lies beside them in ``_counts``.
+    """
+    target = target or new_output_path(spark, "standby_differences")
+    compared = differences(
+        comments(spark, root), table(spark, root, "standby_comments"), ["comments", "likes", "total_views"], ("main", "standby")
+    )
+    counts = Observation("keys")
+    kinds = ["same", "missing", "extra", "changed"]
+    write_keyed(
+        compared,
+        ["video_id", "ts"],
+        target,
+        metrics=(counts, [F.count_if(F.col("status") == kind).alias(kind) for kind in kinds]),
+        keep="status <> 'same'",
+    )
+    write_marker(spark, f"{target}/_counts", " ".join(f"{kind}={counts.get[kind] or 0}" for kind in kinds))
+    return spark.read.schema(compared.schema).parquet(target)
+
+
+def colocate_video_tables(spark: SparkSession, root: str, buckets: int = 32) -> DataFrame:
+    """Store videos, comments and views in buckets by video; return what lies in which bucket."""
+    run, found = uuid.uuid4().hex[:12], []
+    for name in ("videos", "video_comments", "video_views"):
+        stored = store_in_buckets(table(spark, root, name), f"{name}_{run}", new_output_path(spark, name), buckets)
+        # The name of a bucket's file ends in its number.
+        bucket = F.regexp_extract("_metadata.file_name", r"_([0-9]{5})[.]", 1).cast("int").alias("bucket")
+        rows = stored.frame.select("video_id", bucket).groupBy("video_id", "bucket").agg(F.count(F.lit(1)).alias("rows"))
+        found.append(rows.select(F.lit(name).alias("table_name"), "video_id", "bucket", "rows"))
+    return reduce(DataFrame.unionByName, found)

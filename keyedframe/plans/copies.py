@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from keyedframe.functions.timecols import utc_day
 from keyedframe.functions.tokens import partition_token, shard_of, token_slice
 from keyedframe.operators.batching import next_fit_batches
-from keyedframe.operators.loading import write_keyed
+from keyedframe.operators.loading import load_keyed, write_keyed
 from keyedframe.plans.common import COMMENT_COLUMNS, comments, feed, frame
 from keyedframe.session import new_output_path, path_exists, read_marker, write_marker
+from keyedframe.sources.catalog import session_table
+from keyedframe.sources.delimited import read_delimited
+from keyedframe.sources.schemas import TABLES
 from keyedframe.table import KeyedTable
 
 BATCH_CAP = 51_200  # bytes per batch
@@ -109,6 +112,21 @@ def copy_table(spark: SparkSession, root: str, target: str | None = None) -> Dat
     return rows
 
 
+def load_delimited(spark: SparkSession, export: str, name: str, namespace: str = "default", **options: str) -> KeyedTable:
+    """Load delimited files of a declared table into a new keyed table of the session's catalog.
+
+    ``options`` go to the reader.  The table is called ``name`` with a suffix of its
+    own, so that every load makes a new one.
+    """
+    spec = TABLES[name]
+    loaded = f"{name}_{uuid.uuid4().hex[:12]}"
+    rows = KeyedTable(read_delimited(spark, export, spec.schema, **options), spec.partition_key, spec.clustering)
+    path = new_output_path(spark, loaded)
+    load_keyed(rows, path)
+    spark.catalog.createTable(f"{namespace}.{loaded}", path=path, source="parquet", schema=spec.schema)
+    return session_table(spark, namespace, loaded, spec.partition_key, spec.clustering)
+
+
 def write_targets(source: DataFrame, targets: list[tuple[str, DataFrame, list[str]]]) -> dict[str, Exception]:
     """Write several keyed targets from one read of ``source``.
 

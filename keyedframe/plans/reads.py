@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedframe.functions.tokens import TOKEN_SPACE, in_slice, partition_token, token_slice
-from keyedframe.plans.common import COMMENT_COLUMNS, catalog, comments, table
+from keyedframe.operators.ranges import scan_ranges
+from keyedframe.plans.common import COMMENT_COLUMNS, catalog, comments, frame, table
 from keyedframe.session import new_output_path
 from keyedframe.table import KeyedTable
 
@@ -190,3 +191,14 @@ def load_keyed_table(spark: SparkSession, root: str, target: str | None = None)
     target = target or new_output_path(spark, "video_comments_keyed")
     load_keyed(t, target)
     return spark.read.schema(t.frame.schema).parquet(target).select(*COMMENT_COLUMNS)
+
+
+def token_range_scan_resume(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Read video_comments by the token ranges that a node reports for it, resumably."""
+    target = target or new_output_path(spark, "range_scan")
+    reported = frame(spark, root, "range_estimates").where("keyspace_name = 'media' and table_name = 'video_comments'")
+    # One node reports a few hundred ranges for a table.
+    ranges = [tuple(r) for r in reported.select("range_start", "range_end").collect()]
+    stored = comments(spark, root)
+    rows = KeyedTable(stored.frame.select("video_id", "ts", "comments"), stored.partition_key, stored.clustering)
+    return scan_ranges(rows, ranges, target)

@@ -114,6 +114,17 @@ class Catalog:
         return KeyedTable(frame, partition_key, clustering or (), name=name, unique=unique)
 
 
+def session_table(
+    spark: SparkSession, namespace: str, name: str, partition_key: Sequence[str], clustering: Sequence[str] = ()
+) -> KeyedTable:
+    """A table of the session's own catalog; an unknown name raises ``KeyError`` naming close ones."""
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        existing = [t.name for t in spark.catalog.listTables(namespace)]
+        close = difflib.get_close_matches(name, existing, n=2, cutoff=0.0)
+        raise KeyError(f"table {namespace}.{name} not found, did you mean {_or(close)}?")
+    return KeyedTable(spark.table(f"{namespace}.{name}"), partition_key, clustering, name=name)
+
+
 def _or(names: list[str]) -> str:
     quoted = [repr(n) for n in names]
     if not quoted:
