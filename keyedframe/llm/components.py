@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedframe.llm.storage import stored
@@ -33,13 +33,20 @@ def _signature(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
+def _anew(column: str, dtype: str) -> Column:
+    """A join key that is computed anew, so that Spark shuffles for the join itself and may split a hot one."""
+    return F.concat(F.col(column), F.lit(b"" if dtype == "binary" else "")) if dtype in ("binary", "string") else F.col(column)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    least = least.select(_anew("a", dict(links.dtypes)["a"]).alias("a"), F.least("a", "least").alias("least"))
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    rest = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    anew = least.withColumn("a", _anew("a", dict(links.dtypes)["a"]))
+    rest = links.join(anew, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return rest.union(least.select("a", F.col("least").alias("b"))).distinct()

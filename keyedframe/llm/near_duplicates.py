@@ -5,15 +5,17 @@ registers, each the smallest of the shingles' exponential hash values, kept on
 an exponential scale.  Equal registers are likelier the more two sets share.
 
 1. Texts with equal sets become one node.
-2. Nodes that agree in any band of four registers are candidates; candidates of
-   candidates form a cluster, so no similar pair lies in two clusters.
-3. Every node is compared with the smallest node of each band they share, on their
-   full sets.  This connects most of a large group with one comparison a node.
-4. What is left of a cluster outside its largest connected part is compared with
-   all of the cluster, in blocks by many tasks.  The likelihood of the registers
-   rules out pairs that can't be similar; connected ones are left out.
+2. Nodes that agree in a band of four registers meet in a bucket; every similar pair
+   shares one.
+3. Every node is compared with the smallest node of each of its buckets.  This
+   connects most of a large group with one comparison a node.
+4. Where the other nodes of a bucket are not all connected by then, those outside
+   its largest connected part are compared with all of them, in blocks by many tasks.
 5. Connected nodes form a group.
 
+A comparison first asks for the likelihood of the registers, which rules out most
+pairs that are not similar; the others are confirmed on their full sets.
+
 Two sets with a similarity of 0.75 agree in no band with a probability of 5 in a
 million, the only way to lose a link.
 """
@@ -104,19 +106,19 @@ def node_of(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def candidate_links(nodes: DataFrame) -> DataFrame:
-    """Every node (a) with the smallest node (b) of each band that it shares."""
-    bands = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    shared = bands.groupBy("band", "value").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    edges = bands.join(stored(shared.drop("n"), "bands"), ["band", "value"]).where("node <> first")
-    return edges.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Every node (with n, its shingles) in each bucket that it shares, and the smallest node there (first)."""
+    bands = nodes.select("node", "n", F.posexplode("bands").alias("band", "value"))
+    shared = bands.groupBy("band", "value").agg(F.min("node").alias("first"), F.count("*").alias("nodes")).where("nodes > 1")
+    return bands.join(stored(shared.drop("nodes"), "buckets"), ["band", "value"])
 
 
-def possible(same: np.ndarray, above: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+def possible(same: np.ndarray, above: np.ndarray, size: int | np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Which pairs may be similar, by the likelihood of their registers.
 
     ``same`` and ``above`` count, for each pair, the registers in which the first
-    set equals and exceeds the other; ``size`` and ``sizes`` are those of the sets.
+    set equals and exceeds the other; ``size`` (of one set, or of each) and ``sizes``
+    are those of the sets.
     """
     u = (size / (size + sizes))[:, None]
     grid = np.linspace(0, 1, 41)[None, :] * np.minimum(u / (1 - u), (1 - u) / u)
@@ -193,110 +195,121 @@ def mark() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
 
 
-def candidate_filter(clusters: DataFrame) -> np.ndarray:
+def candidate_filter(nodes: DataFrame) -> np.ndarray:
     """Whether each place of the filter belongs to a candidate's id."""
-    bits = clusters.select(mark().alias("mark")).groupBy(F.expr(f"mark div {MARKS_PER_ROW}").alias("row"))
+    bits = nodes.select(mark().alias("mark")).groupBy(F.expr(f"mark div {MARKS_PER_ROW}").alias("row"))
     found = np.zeros((MARKS // MARKS_PER_ROW, MARKS_PER_ROW), dtype=bool)
     for row, bitmap in bits.agg(F.bitmap_construct_agg(F.col("mark") % MARKS_PER_ROW)).collect():
         found[row] = np.unpackbits(np.frombuffer(bitmap, dtype=np.uint8), bitorder="little")
     return found.ravel()
 
 
+def registers_of(bands: pd.Series) -> np.ndarray:
+    """The registers of some nodes, one row for each."""
+    return np.stack(bands.to_list()).astype("<i8").view("<u2")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar; ``sets`` has the shingles of each node."""
+    """Those of ``pairs`` (a, b) that are similar; ``sets`` has the shingles and bands of each node."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch["one"], batch["other"], strict=True):
-                x, y = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
-                if min(len(x), len(y)) < SIMILAR * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
+            if not len(batch):
+                continue
+            one, other = registers_of(batch["bands"]), registers_of(batch["other_bands"])
+            sizes = [batch[name].str.len().to_numpy() // 8 for name in ("shingles", "other_shingles")]
+            keep = possible((one == other).sum(axis=1), (one > other).sum(axis=1), *sizes)
+            for i in np.flatnonzero(keep):
+                x, y = (np.frombuffer(batch[name].iat[i], dtype=np.uint64) for name in ("shingles", "other_shingles"))
                 common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep.append(100 * common >= 100 * SIMILAR * (len(x) + len(y) - common))
-            yield batch.loc[np.array(keep, dtype=bool), ["a", "b"]]
+                keep[i] = 100 * common >= 100 * SIMILAR * (len(x) + len(y) - common)
+            yield batch.loc[keep, ["a", "b"]]
 
-    own = lambda node, name: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
-    both = pairs.join(own("a", "one"), "a").join(own("b", "other"), "b")
-    return both.select("a", "b", "one", "other").mapInPandas(compare, "a binary, b binary")
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other_shingles"), F.col("bands").alias("other_bands"))
+    both = pairs.join(sets.withColumnRenamed("node", "a"), "a").join(second, "b")
+    columns = ["a", "b", "shingles", "bands", "other_shingles", "other_bands"]
+    return both.select(*columns).mapInPandas(compare, "a binary, b binary")
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Links between nodes that are similar on their full sets.
+def load_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, shingles and bands of ``nodes``, which also have the doc_id of one of their texts.
 
-    ``clusters`` has node, root, and the doc_id of one text of the node;
-    ``candidates`` has the pairs to compare first.  A filter keeps most other
-    documents from being shuffled; the join drops the rest.
+    A filter keeps most other documents from being shuffled; the join drops the rest.
     """
-    spark = docs.sparkSession
-    marks = spark.sparkContext.broadcast(np.packbits(candidate_filter(clusters)))
+    marks = docs.sparkSession.sparkContext.broadcast(np.packbits(candidate_filter(nodes)))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marked = np.unpackbits(marks.value).astype(bool)
         for batch in batches:
             batch = batch[marked[batch["mark"].to_numpy()]]
             for at in range(0, len(batch), 100):
-                part = batch.iloc[at : at + 100]
-                sets = [shingles(text) for text in part["text"]]
+                sets = [shingles(text) for text in batch["text"].iloc[at : at + 100]]
                 sets = [s for s in sets if len(s)]
-                yield pd.DataFrame(
-                    {
-                        "node": [node_of(s) for s in sets],
-                        "n": [len(s) for s in sets],
-                        "shingles": [s.tobytes() for s in sets],
-                    }
-                )
+                yield pd.DataFrame({"node": [node_of(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+
+    sets = docs.select(mark().alias("mark"), "text").mapInPandas(load, "node binary, shingles binary")
+    # One row for each node, however many copies a text has.
+    return sets.groupBy("node").agg(F.first("shingles").alias("shingles")).join(nodes.select("node", "bands"), "node")
+
+
+def remaining_links(buckets: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between nodes of a bucket that the comparison with its smallest node left apart.
+
+    ``parts`` has the connected part of each node that has a link.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in groups(batches, "task"):
-            rows = group.drop_duplicates("node")
-            sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+        for rows in groups(batches, "task"):
             sides = rows["block"].to_numpy()
             first = np.flatnonzero(sides == sides.min())
-            one_block = bool(rows["single"].iloc[0])
-            second = first if one_block else np.flatnonzero(sides != sides.min())
-            if len(sets) > 1 and len(second):
+            second = first if bool(rows["single"].iloc[0]) else np.flatnonzero(sides != sides.min())
+            if len(rows) > 1 and len(second):
+                own = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
+                pairs = links(own, registers_of(rows["bands"]), first, second, pd.factorize(rows["part"])[0])
                 nodes = rows["node"].to_numpy()
-                registers = np.concatenate([sketches(sets[at : at + 100]) for at in range(0, len(sets), 100)])
-                pairs = links(sets, registers, first, second, pd.factorize(rows["part"])[0])
                 yield pd.DataFrame({"a": [nodes[i] for i, _ in pairs], "b": [nodes[j] for _, j in pairs]})
 
-    sets = docs.select(mark().alias("mark"), "text").mapInPandas(load, "node binary, n long, shingles binary")
-    # One row for each node, however many copies a text has.
-    single = sets.groupBy("node").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-    loaded = stored(single.join(clusters.select("node", "root"), "node"), "shingles")
-    direct = stored(similar_pairs(candidates, loaded), "direct-links")
-    connected = stored(connected_components(direct).withColumnRenamed("root", "part"), "parts")
-    members = loaded.join(connected, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    parts = members.groupBy("root", "part").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
-    sizes = parts.groupBy("root").agg(
+    bucket = ["band", "value"]
+    members = buckets.where("node <> first").drop("first").join(parts, "node", "left")
+    members = stored(members.withColumn("part", F.coalesce("part", "node")), "members")
+    in_part = members.groupBy(*bucket, "part").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
+    sizes = in_part.groupBy(*bucket).agg(
         F.max(F.struct("nodes", "n", "part")).alias("main"), F.sum("nodes").alias("nodes"), F.sum("n").alias("n")
     )
     blocks = lambda n, nodes: F.ceil(F.greatest(n / BLOCK_SHINGLES, nodes / BLOCK_NODES)).cast("int")
     split = sizes.where(F.col("nodes") > F.col("main.nodes")).select(
-        "root",
+        *bucket,
         F.col("main.part").alias("main"),
         blocks(F.col("main.n"), F.col("main.nodes")).alias("main_blocks"),
         blocks(F.col("n") - F.col("main.n"), F.col("nodes") - F.col("main.nodes")).alias("rest_blocks"),
     )
     in_main, place = F.col("part") == F.col("main"), F.xxhash64("node")
-    placed = members.join(stored(split, "sizes"), "root").withColumn(
+    placed = members.join(stored(split, "sizes"), bucket).withColumn(
         "block",
         F.when(in_main, F.col("rest_blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "rest_blocks")).cast("int"),
     )
-    # Each block outside the largest part meets every block of its cluster, itself included, in one task.
+    # Each block outside the largest part meets every block of its bucket, itself included, in one task.
     last = F.col("rest_blocks") + F.when(in_main, 0).otherwise(F.col("main_blocks")) - 1
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
-        F.concat_ws("/", F.hex("root"), F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+        F.concat_ws("/", "band", "value", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
         "block",
         (F.col("block") == F.col("other")).alias("single"),
         "node",
         "part",
-        "shingles",
     )
-    tasks = met.repartition(task_count(spark), "task").sortWithinPartitions("task")
-    return direct.union(tasks.mapInPandas(compare, "a binary, b binary"))
+    tasks = met.join(sets, "node").repartition(task_count(sets.sparkSession), "task").sortWithinPartitions("task")
+    return tasks.mapInPandas(compare, "a binary, b binary")
+
+
+def confirmed_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links that connect all nodes that are similar on their full sets."""
+    buckets = stored(shared_buckets(nodes), "shared-buckets")
+    candidates = buckets.select("node").distinct().join(nodes.select("node", "doc_id", "bands"), "node")
+    sets = stored(load_sets(docs, stored(candidates, "candidates")), "shingles")
+    pairs = buckets.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    direct = stored(similar_pairs(pairs, sets), "direct-links")
+    parts = stored(connected_components(direct).withColumnRenamed("root", "part"), "parts")
+    return direct.union(remaining_links(buckets, parts, sets))
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -312,12 +325,13 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     ensure_importable(docs.sparkSession)
     described = stored(describe(docs), "described")
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.count("*").alias("copies")
+        F.min("doc_id").alias("doc_id"),
+        F.first("bands").alias("bands"),
+        F.first("n_shingles").alias("n"),
+        F.count("*").alias("copies"),
     )
     nodes = stored(nodes, "nodes")
-    candidates = stored(candidate_links(nodes), "candidates")
-    clusters = connected_components(candidates).join(nodes.select("node", "doc_id"), "node")
-    roots = connected_components(confirmed_links(docs, stored(clusters, "clusters"), candidates))
+    roots = connected_components(confirmed_links(docs, nodes))
     ids = nodes.where("copies > 1").select("node", "doc_id")
     if_linked = roots.join(nodes.select("node", "doc_id"), "node")
     smallest = if_linked.groupBy("root").agg(F.min("doc_id").alias("least"))
