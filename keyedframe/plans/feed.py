@@ -281,10 +281,13 @@ def save_count(spark: SparkSession, root: str, target: str | None = None) -> Dat
         _base(spark, root), changes, KEY, WRITABLE, F.col("feed_offset"), base_only=BASE_ONLY, count_column="_changes"
     )
     saved = Observation("saved")
-    table = table.observe(
-        saved, F.sum("_changes").alias("records"), F.count_if(F.col("_changes") > 0).alias("distinct_keys")
+    write_keyed(
+        table.select(*COMMENT_COLUMNS, "_changes"),
+        list(KEY),
+        target or new_output_path(spark, "video_comments_saved"),
+        metrics=(saved, [F.sum("_changes").alias("records"), F.count_if(F.col("_changes") > 0).alias("distinct_keys")]),
+        internal=["_changes"],
     )
-    write_snapshot(spark, table.select(*COMMENT_COLUMNS), "video_comments_saved", target)
     row = [(int(saved.get["records"] or 0), int(saved.get["distinct_keys"] or 0))]
     return spark.createDataFrame(row, "records_written bigint, distinct_keys bigint")
 
