@@ -12,19 +12,18 @@ one of a handful of shards), so it is not run one group per task.  Instead:
 
 1. rows are range-partitioned on ``(group, order)``, which cuts a large
    group into ordered segments of similar size on different tasks;
-2. each task packs the groups it holds whole, and for the groups cut at its
-   edges computes a *transfer summary*: for any fill level of the batch left
-   open by the previous segment, how many batches the segment opens and what
-   fill it leaves open.  Packing restarts identically after the segment's
-   first break, so the summary has one piece per possible first-break
-   position (at most cap / smallest record + 2 pieces);
+2. each task computes a *transfer summary* of the groups at its edges: for any
+   fill level of the batch left open by the previous segment, how many batches
+   the segment opens and what fill it leaves open.  Packing restarts
+   identically after the segment's first break, so the summary has one piece
+   per possible first-break position (at most cap / smallest record + 2);
 3. a small fold per cut group chains its segments' summaries in order to
-   find each segment's incoming state;
-4. each task packs its edge segments again from their true incoming state.
+   find the state in which each task begins;
+4. each task packs its rows in order from that state.
 
-The summaries and states are bounded by the number of tasks times the piece
-count, never by the data.  Each task holds its slice in memory, so
-``num_partitions`` must grow with the table.
+The tasks read their rows as a stream and keep one state or summary, never the
+rows themselves.  Summaries and states are bounded by the number of tasks times
+the piece count, never by the data.
 """
 
 from __future__ import annotations
@@ -37,8 +36,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedframe.operators.sequences import materialised_ranges
-from keyedframe.session import ensure_importable
+from keyedframe.session import ensure_importable, shared_dir
+
+Piece = tuple[int, int, int, int, int]
 
 # A fill level meaning "no open batch": the next record always starts one.
 NO_BATCH = 1 << 62
@@ -60,7 +60,7 @@ def _pack(sizes: np.ndarray, cap: int, start: int, batch: int, fill: int) -> tup
     return out, batch, fill
 
 
-def _summary(sizes: np.ndarray, cap: int, start: int) -> list[tuple[int, int, int, int, int]]:
+def _summary(sizes: np.ndarray, cap: int, start: int) -> list[Piece]:
     """Transfer pieces ``(lo, hi, linear_add, new_batches, out_fill)`` of one segment.
 
     For an incoming fill ``lo < f <= hi``: when ``linear_add >= 0`` no record
@@ -100,11 +100,39 @@ def _summary(sizes: np.ndarray, cap: int, start: int) -> list[tuple[int, int, in
     return pieces
 
 
-def _group_runs(keys: pd.Series | pd.DataFrame) -> list[tuple[int, int]]:
-    differs = keys.ne(keys.shift()).to_numpy().reshape(len(keys), -1)
-    change = np.flatnonzero(differs.any(axis=1))
-    ends = np.append(change[1:], len(keys))
-    return list(zip(change.tolist(), ends.tolist()))
+def _chained(first: list[Piece], second: list[Piece]) -> list[Piece]:
+    """The summary of two segments in a row.
+
+    Neighbouring pieces that end alike become one; after many records nearly all do.
+    """
+    pieces = []
+    for lo, hi, add, new, fill in first:
+        if add < 0:
+            add2, new2, fill2 = next(p[2:] for p in second if p[0] < fill <= p[1])
+            pieces.append((lo, hi, -1, new + new2, fill + add2 if add2 >= 0 else fill2))
+            continue
+        for lo2, hi2, add2, new2, fill2 in second:
+            low, high = max(lo, lo2 - add), min(hi, hi2 - add)
+            if low < high:
+                pieces.append((low, high, add + add2 if add2 >= 0 else -1, new2, fill2))
+    merged: list[Piece] = []
+    for piece in sorted(pieces):
+        if merged and piece[2] < 0 and merged[-1][1:] == (piece[0], *piece[2:]):
+            merged[-1] = (merged[-1][0], *piece[1:])
+        else:
+            merged.append(piece)
+    return merged
+
+
+def _group_runs(keys: pd.Series) -> list[tuple[int, int]]:
+    """Where each group of ordered rows begins and ends; nulls are one group."""
+    codes = pd.factorize(keys)[0]
+    borders = np.flatnonzero(np.diff(codes)) + 1
+    return list(zip([0, *borders.tolist()], [*borders.tolist(), len(keys)], strict=True))
+
+
+def _same(a: object, b: object) -> bool:
+    return a == b or bool(pd.isna(a) and pd.isna(b))
 
 
 def next_fit_batches(
@@ -118,98 +146,84 @@ def next_fit_batches(
 ) -> DataFrame:
     """Add ``batch_no`` to each row: next-fit batches by ``size`` within ``group``.
 
-    Rows are packed in ``order``.  Rows repeating a ``(group, order)`` pair
-    are copies of one record (re-delivered writes) and are packed once, so
-    the output has one row per pair.
+    Rows are packed in ``order``; those with a null group are a group too.  Rows
+    repeating a ``(group, order)`` pair are copies of one record (re-delivered
+    writes) and are packed once, so the output has one row per pair.
     """
     spark = frame.sparkSession
     ensure_importable(spark)
+    shared_dir(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(group).asc(), F.col(order).asc()]
+    in_order = [F.col(group).asc(), F.col(order).asc()]
     # Copies of a record are collapsed before the range exchange (combined
     # map-side), so a record delivered very many times cannot crowd a task.
-    ranged = materialised_ranges(frame.dropDuplicates([group, order]), sort_cols, n_parts)
-    gtype = ranged.schema[group].dataType
-
-    # 2. Transfer summaries of the groups cut at each task's edges.
-    summary_schema = T.StructType(
-        [
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField(group, gtype),
-            T.StructField("lo", T.LongType()),
-            T.StructField("hi", T.LongType()),
-            T.StructField("add", T.LongType()),
-            T.StructField("new", T.LongType()),
-            T.StructField("fill", T.LongType()),
-        ]
-    )
+    distinct = frame.dropDuplicates([group, order])
+    cut = distinct.repartitionByRange(n_parts, *in_order).sortWithinPartitions(*in_order)
+    # Range borders come from a sample; the checkpoint fixes them for both passes.
+    ranged = cut.withColumn("_pid", F.spark_partition_id()).checkpoint()
+    group_field = T.StructField(group, ranged.schema[group].dataType)
+
+    # 2. Transfer summaries of the groups at each task's edges.
+    longs = [T.StructField(c, T.LongType()) for c in ("lo", "hi", "add", "new", "fill")]
+    leading = T.StructField("leading", T.BooleanType())
+    summary_schema = T.StructType([T.StructField("_pid", T.IntegerType()), group_field, leading, *longs])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        runs = _group_runs(pdf[group])
-        edges = {runs[0], runs[-1]}
-        rows = []
-        for a, b in sorted(edges):
-            sizes = pdf[size].to_numpy(dtype=np.int64)[a:b]
-            for lo, hi, add, new, fill in _summary(sizes, cap, start):
-                rows.append((int(pdf["_pid"].iat[a]), pdf[group].iat[a], lo, hi, add, new, fill))
-        yield pd.DataFrame(rows, columns=[f.name for f in summary_schema.fields])
-
-    summaries = ranged.select("_pid", group, order, size).mapInPandas(summarise, summary_schema)
+        edges: list[tuple[object, list[Piece]]] = []  # the first group and the latest one
+        task = None
+        for rows in batches:
+            if rows.empty:
+                continue
+            task, sizes, runs = int(rows["_pid"].iat[0]), rows[size].to_numpy(dtype=np.int64), _group_runs(rows[group])
+            for a, b in sorted({runs[0], runs[-1]}):
+                key, pieces = rows[group].iat[a], _summary(sizes[a:b], cap, start)
+                if edges and _same(edges[-1][0], key):
+                    edges[-1] = key, _chained(edges[-1][1], pieces)
+                else:
+                    edges = [*edges[:1], (key, pieces)]
+        out = [(task, key, i == 0, *piece) for i, (key, pieces) in enumerate(edges) for piece in pieces]
+        yield pd.DataFrame(out, columns=summary_schema.names)
+
+    summaries = ranged.select("_pid", group, size).mapInPandas(summarise, summary_schema)
 
     # 3. Chain the segments of each cut group in task order.
-    state_schema = T.StructType(
-        [
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField(group, gtype),
-            T.StructField("_b_in", T.LongType()),
-            T.StructField("_f_in", T.LongType()),
-        ]
-    )
-
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_pid", "lo"], kind="mergesort")
         batch, fill = -1, NO_BATCH
         out = []
         for pid, pieces in pdf.groupby("_pid", sort=True):
-            out.append((pid, pieces[group].iat[0], batch, fill))
-            lo = pieces["lo"].to_numpy()
-            hi = pieces["hi"].to_numpy()
-            hit = np.flatnonzero((lo < fill) & (fill <= hi))
-            piece = pieces.iloc[int(hit[0])]
+            if pieces["leading"].iat[0]:
+                out.append((pid, batch, fill))
+            piece = pieces[(pieces["lo"] < fill) & (fill <= pieces["hi"])].iloc[0]
             if piece["add"] >= 0:
-                fill = fill + int(piece["add"])
+                fill += int(piece["add"])
             else:
-                batch += int(piece["new"])
-                fill = int(piece["fill"])
-        return pd.DataFrame(out, columns=[f.name for f in state_schema.fields])
+                batch, fill = batch + int(piece["new"]), int(piece["fill"])
+        return pd.DataFrame(out, columns=["_pid", "_batch", "_fill"])
 
-    states = summaries.groupBy(group).applyInPandas(chain, state_schema)
+    states = summaries.groupBy(group).applyInPandas(chain, "_pid int, _batch long, _fill long")
 
-    # 4. Pack every segment from its incoming state.
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("batch_no", T.IntegerType())])
-    joined = ranged.join(states, on=["_pid", group], how="left")
+    # 4. Pack every task's rows from its incoming state; there is one state per task.
+    begun = ranged.join(F.broadcast(states), "_pid").sortWithinPartitions(*in_order)
+    out_schema = T.StructType([*distinct.schema.fields, T.StructField("batch_no", T.IntegerType())])
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(["_pid", group, order], kind="mergesort").reset_index(drop=True)
-        result = np.empty(len(pdf), dtype=np.int64)
-        sizes = pdf[size].to_numpy(dtype=np.int64)
-        for a, b in _group_runs(pdf[["_pid", group]]):
-            b_in, f_in = pdf["_b_in"].iat[a], pdf["_f_in"].iat[a]
-            batch = -1 if pd.isna(b_in) else int(b_in)
-            fill = NO_BATCH if pd.isna(f_in) else int(f_in)
-            result[a:b], _, _ = _pack(sizes[a:b], cap, start, batch, fill)
-        pdf["batch_no"] = result.astype("int32")
-        yield pdf[[f.name for f in out_schema.fields]]
-
-    return joined.mapInPandas(assign, out_schema).drop("_pid")
+        latest: tuple | None = None
+        batch, fill = -1, NO_BATCH
+        for rows in batches:
+            if rows.empty:
+                continue
+            sizes, numbers = rows[size].to_numpy(dtype=np.int64), np.empty(len(rows), dtype=np.int32)
+            for a, b in _group_runs(rows[group]):
+                key = rows[group].iat[a]
+                if latest is None:
+                    batch, fill = int(rows["_batch"].iat[0]), int(rows["_fill"].iat[0])
+                elif not _same(latest[0], key):
+                    batch, fill = -1, NO_BATCH
+                numbers[a:b], batch, fill = _pack(sizes[a:b], cap, start, batch, fill)
+                latest = (key,)
+            yield rows.assign(batch_no=numbers)[out_schema.names]
+
+    return begun.mapInPandas(assign, out_schema)
 
 
 def unbatched(frame: DataFrame, group: str, order: str) -> DataFrame:

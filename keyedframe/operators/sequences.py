@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,24 +29,6 @@ def _num_partitions(frame: DataFrame, requested: int | None) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialised_ranges(frame: DataFrame, sort_cols: list, n_parts: int) -> DataFrame:
-    """Range-partition and sort ``frame``, tag each row with its task, and persist.
-
-    The result is read by more than one branch of a plan (a local pass and a
-    per-task summary).  Range bounds come from a random sample, so two
-    separately planned exchanges could cut the key space differently.
-    Persisting makes every branch read the output of one exchange; blocks
-    lost with an executor are recomputed through that same exchange, whose
-    bounds are fixed once computed, so the cut never changes.
-    """
-    ranged = (
-        frame.repartitionByRange(n_parts, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    return ranged.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def ordered_pass(
     frame: DataFrame,
     key: Sequence[str],

@@ -209,12 +209,11 @@ def backfill_by_token(
             return None
         wave = todo[i : i + slices_per_job]
         attempt = f"{target}/attempts/{uuid.uuid4().hex[:12]}"
-        # Deduplication shuffles by key; each task then writes its keys of
-        # every slice in the wave, sorted by key within each file.
+        # Ranges of slice and key: a file holds neighbouring keys of one slice, or of few.
         rows = KeyedTable(tagged.where(F.col("_slice").isin(wave)), source.partition_key, source.clustering,
                           unique=source.unique).distinct_rows().frame
         order = [F.col(c).asc() for c in ["_slice", *key]]
-        rows.sortWithinPartitions(*order).write.partitionBy("_slice").parquet(attempt)
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("_slice").parquet(attempt)
         for k in wave:
             folder = f"{attempt}/_slice={k}"  # a slice without rows has none, and an empty marker
             write_marker(spark, f"{target}/_done/slice={k}", folder if path_exists(spark, folder) else "")

@@ -1,10 +1,12 @@
 """Saving rows, deleting cells, adding to sets and reading other formats, on rows made up for the tests."""
 
+from functools import reduce
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyedframe.operators.batching import _pack, _summary
+from keyedframe.operators.batching import _chained, _pack, _summary, next_fit_batches
 from keyedframe.operators.writes import apply_updates, delete_cells
 from keyedframe.session import new_output_path
 from keyedframe.sources import Catalog
@@ -84,12 +86,29 @@ def test_catalog_reads_each_format_with_options(spark):
     assert tables.read("two").first().asDict() == {"id": "a", "n": 1}
 
 
-def test_segment_summaries_equal_packing_from_any_fill():
+@pytest.mark.parametrize("parts", [1, 2, 5])
+def test_segment_summaries_equal_packing_from_any_fill(parts):
     rng = np.random.default_rng(8)
     for _ in range(60):
-        sizes, cap, start = rng.integers(0, 60, rng.integers(1, 40)), 100, 20
-        pieces = _summary(sizes, cap, start)
+        sizes, cap, start = rng.integers(0, 130, rng.integers(parts, 40)), 100, 20
+        pieces = reduce(_chained, [_summary(part, cap, start) for part in np.array_split(sizes, parts)])
         for fill in range(start, 160, 7):
             _, batch, left = _pack(sizes, cap, start, 0, fill)
             add, new, out = next(p[2:] for p in pieces if p[0] < fill <= p[1])
             assert (batch, left) == ((0, fill + add) if add >= 0 else (new, out))
+
+
+def test_batches_are_packed_from_a_stream_of_small_arrow_batches(spark):
+    rng = np.random.default_rng(3)
+    rows = [(["a", "a", "a", "b", None][int(g)], i, int(s)) for i, (g, s) in enumerate(rng.integers(0, [5, 120], (900, 2)))]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        table = spark.createDataFrame(rows, "g string, o long, s long")
+        found = {r["o"]: r["batch_no"] for r in next_fit_batches(table, "g", "o", "s", 200, num_partitions=6).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    for group in ("a", "b", None):
+        own = [(o, s) for g, o, s in rows if g == group]
+        expected, _, _ = _pack(np.array([s for _, s in own]), 200, 20, -1, 1 << 62)
+        assert [found[o] for o, _ in own] == expected.tolist()
