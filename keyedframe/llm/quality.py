@@ -157,7 +157,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
 
     rows = (
         docs.select("doc_id", "text", "n_chars")
-        .join(chosen, "doc_id")
+        .join(F.broadcast(chosen), "doc_id")  # bounded by fit_rows
         .mapInPandas(extract, "doc_id long, quality int, numbers binary, values binary")
         .toPandas()
         .sort_values(["doc_id", "quality", "numbers"])

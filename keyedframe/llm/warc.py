@@ -1,9 +1,10 @@
 """Writes web pages as WARC archives and reads archives back, damaged ones too.
 
-Every record is a gzip member of its own.  A page whose payload another page has
-already is written as a revisit that refers to it.  The reader checks each
-record; after damage it searches for the next gzip member, or the next version
-line in files that are not compressed, goes on from there and reports the gap.
+Every record is written as a gzip member of its own.  A page whose payload another
+page has already is written as a revisit that refers to it.  The reader takes
+archives of other writers too, with many records in one member or none compressed.
+It checks each record; after damage it searches for the next gzip member or version
+line, goes on from there and reports the gap.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pandas as pd
 from pyspark import TaskContext
@@ -27,8 +29,8 @@ from keyedframe.session import ensure_importable, new_output_path
 LEAST_SHARED = 100
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
-#: Bytes read at once.
-STEP = 1 << 20
+#: Bytes read from a file at once, which is also the longest head of a record, and bytes unpacked at once.
+STEP, PIECE = 1 << 20, 1 << 16
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -42,34 +44,56 @@ class Record:
 
 @dataclass
 class Gap:
-    """A range of bytes that holds no readable record."""
+    """A range of bytes that can't be read, or not in full; in a compressed file it covers whole gzip members."""
 
     start: int
     stop: int
 
 
+def file_steps(file, at: int) -> Iterator[bytes]:
+    """The bytes of a file from ``at`` on."""
+    size = file.size()
+    while at < size:
+        yield (step := file.read_at(min(STEP, size - at), at))
+        at += len(step)
+
+
 @dataclass
 class Window:
-    """The part of a file that is being read."""
+    """The part of a file, or of what a gzip member holds, that is being read."""
 
-    file: object
-    size: int
+    steps: Iterator[bytes]
     start: int = 0
+    file: object = None
     data: bytearray = field(default_factory=bytearray)
 
-    def more(self) -> bool:
-        """Read another step; false at the end of the file."""
-        at = self.start + len(self.data)
-        if at >= self.size:
-            return False
-        self.data += self.file.read_at(min(STEP, self.size - at), at)
-        return True
+    def fill(self, n: int) -> bool:
+        """Read on until there are ``n`` bytes; false if there are fewer."""
+        while len(self.data) < n and (step := next(self.steps, None)):
+            self.data += step
+        return len(self.data) >= n
 
     def skip(self, n: int) -> None:
         """Forget the first ``n`` bytes."""
         del self.data[:n]
         self.start += n
 
+    def search(self, *marks: bytes) -> None:
+        """Go to the next of some marks of up to 7 bytes, or to the end."""
+        while self.fill(1):
+            starts = [i for i in map(self.data.find, marks) if i >= 0]
+            if starts:
+                return self.skip(min(starts))
+            self.skip(max(1, len(self.data) - 6))  # a mark may lie across two steps
+            self.fill(7)
+
+    def holds(self, end: int) -> bool:
+        """Whether a record can end at ``end``; a file is asked before that much is read."""
+        if self.file is None or end <= len(self.data):
+            return True
+        at = self.start + end
+        return at <= self.file.size() and self.file.read_at(4, at - 4) == b"\r\n\r\n"
+
 
 def record_bytes(headers: dict[str, str], content: bytes) -> bytes:
     """A record with its length and a digest of its content."""
@@ -102,61 +126,108 @@ def parse(data: bytes) -> tuple[Record, int] | None:
     return Record(headers, content), start + int(length) + 4
 
 
-def next_member(window: Window) -> tuple[Record, int] | None:
-    """The record of the gzip member at the start of the window, and the member's length."""
-    unpacker, at, parts = zlib.decompressobj(31), 0, []
-    try:
-        while not unpacker.eof:
-            if at == len(window.data) and not window.more():
-                return None
-            parts.append(unpacker.decompress(bytes(window.data[at : at + STEP])))
-            at = min(at + STEP, len(window.data))
-    except zlib.error:
+def next_plain(window: Window) -> tuple[Record, int] | None:
+    """The uncompressed record at the start of the window, and its length; null if damaged."""
+    window.fill(7)
+    if not window.data.startswith(b"WARC/1."):
         return None
-    data = b"".join(parts)
-    found = parse(data)
-    return (found[0], at - len(unpacker.unused_data)) if found and found[1] == len(data) else None
+    while (head := window.data.find(b"\r\n\r\n")) < 0 and len(window.data) < STEP and window.fill(len(window.data) + 1):
+        pass
+    length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d{1,18})[ \t\r]", bytes(window.data[: head + 2])) if head >= 0 else None
+    need = head + 8 + int(length[1]) if length else 0
+    return parse(bytes(window.data[:need])) if length and window.holds(need) and window.fill(need) else None
 
 
-def next_plain(window: Window) -> tuple[Record, int] | None:
-    """The uncompressed record at the start of the window, and its length."""
-    while b"\r\n\r\n" not in window.data and window.more():
-        pass
-    length = re.search(rb"(?i)\r\nContent-Length: *(\d+)", window.data.partition(b"\r\n\r\n")[0])
-    need = window.data.find(b"\r\n\r\n") + 8 + int(length[1]) if length else 0
-    while len(window.data) < min(need, window.size - window.start) and window.more():
-        pass
-    return parse(bytes(window.data[:need]))
+@dataclass
+class Member:
+    """The gzip member at the start of a window; ``stop`` is how far it was unpacked, from its start."""
+
+    window: Window
+    stop: int = 0
+    whole: bool = False
+
+    def steps(self) -> Iterator[bytes]:
+        """What the member holds, up to its end or the first damage."""
+        window, unpacker = self.window, zlib.decompressobj(31)
+        held = (bytes(window.data[i : i + PIECE]) for i in range(0, len(window.data), PIECE))
+        self.stop = 0
+        for packed in chain(held, file_steps(window.file, window.start + len(window.data))):
+            rest, full = packed, True
+            while (rest or full) and not unpacker.eof:
+                try:
+                    step = unpacker.decompress(rest, STEP)
+                except zlib.error:
+                    return
+                rest, full = unpacker.unconsumed_tail, len(step) == STEP
+                if step:
+                    yield step
+            self.stop += len(packed) - len(unpacker.unused_data)
+            if unpacker.eof:
+                self.whole = True
+                return
+
+    def records(self) -> Iterator[Record | None]:
+        """All readable records, and null for each damaged place.
+
+        The member is unpacked once to check it and once to read it, so it is never
+        held whole.  If it is damaged, only records with a digest of their own count.
+        """
+        for _ in self.steps():
+            pass
+        inner = Window(self.steps())
+        while inner.fill(1):
+            found = next_plain(inner)
+            if found and (self.whole or "warc-block-digest" in found[0].headers):
+                yield found[0]
+                inner.skip(found[1])
+            else:
+                yield None
+                inner.skip(1)
+                inner.search(b"WARC/1.")
+        if not self.whole:
+            yield None
 
 
 def read_records(file) -> Iterator[Record | Gap]:
-    """All readable records of an archive in order, and the gaps between them."""
-    window = Window(file, file.size())
+    """All readable records of an archive, and the gaps between them.
+
+    One record is held at a time.  A false length costs no more than the rest of its
+    gzip member, and nothing in a file that is not compressed.
+    """
+    window = Window(file_steps(file, 0), 0, file)
     lost = None
-    while window.data or window.more():
-        while len(window.data) < 16 and window.more():
-            pass
+    while window.fill(1):
+        window.fill(16)
         if window.data.startswith(MEMBER):
-            found = next_member(window)
+            member, read, damaged = Member(window), 0, False
+            for record in member.records():
+                damaged |= record is None
+                if record is not None:
+                    if lost is not None:
+                        yield Gap(lost, window.start)
+                        lost = None
+                    read += 1
+                    yield record
+            done = member.stop if member.whole or read else 0
         else:
-            found = next_plain(window) if window.data.startswith(b"WARC/1.") else None
-        if found:
-            if lost is not None:
+            found = next_plain(window)
+            if found and lost is not None:
                 yield Gap(lost, window.start)
                 lost = None
-            yield found[0]
-            window.skip(found[1])
-            continue
-        lost = window.start if lost is None else lost
-        window.skip(1)
-        while window.data or window.more():
-            starts = [i for i in (window.data.find(MEMBER), window.data.find(b"WARC/1.")) if i >= 0]
-            if starts:
-                window.skip(min(starts))
-                break
-            window.skip(max(1, len(window.data) - 7))  # a mark may lie across two steps
+            if found:
+                yield found[0]
+            done, damaged = found[1] if found else 0, not found
+        if damaged and lost is None:
+            lost = window.start
+        at = window.start + (done or 1)
+        if done > len(window.data):
+            window = Window(file_steps(file, at), at, file)
+        else:
+            window.skip(done or 1)
+        if damaged:
+            window.search(MEMBER, b"WARC/1.")
     if lost is not None:
-        yield Gap(lost, window.size)
+        yield Gap(lost, file.size())
 
 
 def page_record(page_id: str | None, url: str | None, payload: bytes, digest: str, first: str | None) -> bytes:
@@ -220,7 +291,8 @@ def read_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Pages have page_id, url, payload_bytes and payload_digest (SHA-256 in hex, both
     of the full payload), record_type, refers_to, and html, which revisits leave to
-    the page they refer to.  Gaps have path, start and stop in bytes.
+    the page they refer to.  Records that don't state the length of their payload, as
+    other writers' revisits, have null there.  Gaps have path, start and stop in bytes.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -253,7 +325,8 @@ def row_of(path: str, item: Record | Gap) -> tuple:
         return path, item.start, item.stop, *[None] * 7
     number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", item.headers.get(name.lower(), ""))) else None
     kind, digest = item.headers.get("warc-type"), item.headers.get("warc-payload-digest", "").removeprefix("sha256:")
-    length, payload = int(item.headers.get("warc-payload-length", 0)), None
+    stated, payload = item.headers.get("warc-payload-length", ""), None
+    length = int(stated) if re.fullmatch("[0-9]{1,18}", stated) else None
     if kind == "response":  # count what is there, not what the header says
         payload = item.content.partition(b"\r\n\r\n")[2]
         length, digest = len(payload), hashlib.sha256(payload).hexdigest()

@@ -103,6 +103,16 @@ def test_quality_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(documents(spark, ODD), model).collect())
 
 
+def test_linear_sum_of_pairs_equals_the_double_sum():
+    rng = np.random.default_rng(5)
+    model = quality.FactorisationMachine(0.3, rng.normal(size=quality.FEATURES), rng.normal(size=(quality.FEATURES, 3)))
+    rows = [quality.features(text, None) for text in ("One two, two THREE!", "", None, "1 | 2\n\n| 3")]
+    for (numbers, values), found in zip(rows, model.raw(*quality.together(rows))[0], strict=True):
+        own = range(len(numbers))
+        pairs = sum(model.vectors[numbers[i]] @ model.vectors[numbers[j]] * values[i] * values[j] for i in own for j in own if i < j)
+        assert found == pytest.approx(0.3 + model.weights[numbers] @ values + pairs)
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, rng.randint(1, 60))) for i in range(60)]
@@ -215,6 +225,40 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
         assert (items[1].start, items[1].stop) == (len(parts[0]), len(parts[0]) + len(parts[1]))
 
 
+def read_archive(tmp_path, data):
+    path = tmp_path / "made-up.warc"
+    path.write_bytes(data)
+    with warc.open_file(str(path)) as file:
+        return [(i.start, i.stop) if isinstance(i, warc.Gap) else warc.row_of("", i)[3] for i in warc.read_records(file)]
+
+
+def test_members_with_many_records(tmp_path):
+    rng = random.Random(4)
+    parts = [warc.page_record(str(i), "u", rng.randbytes(rng.choice([9, 90_000])), "", None) for i in range(50)]
+    whole = warc.member(b"".join(parts))
+    assert read_archive(tmp_path, whole + warc.member(parts[3])) == [*range(50), 3]
+    # Deliberately corrupted: one record inside the member, then the member itself near its end.
+    inner = warc.member(b"".join([*parts[:7], parts[7].replace(b"WARC/1.1", b"WARC/9.9"), *parts[8:]]))
+    assert read_archive(tmp_path, inner + warc.member(parts[3])) == [*range(7), *range(8, 50), (0, len(inner)), 3]
+    cut = bytearray(whole)
+    cut[len(cut) * 3 // 4 :] = bytes(len(cut) - len(cut) * 3 // 4)
+    found = read_archive(tmp_path, bytes(cut) + warc.member(parts[3]))
+    assert found[:-2] == list(range(len(found) - 2)) and len(found) > 20
+    assert found[-2:] == [(0, len(cut)), 3]
+
+
+def test_false_lengths_of_records(tmp_path):
+    parts = [warc.page_record(str(i), "u", bytes(100 + i), "", None) for i in range(5)]
+    # Deliberately corrupted lengths: beyond the file, and within it.
+    for false in (b"Content-Length: 99999999999", b"Content-Length: 700"):
+        start, end = parts[1].index(b"Content-Length"), parts[1].index(b"\r\n\r\n")
+        bad = parts[1][:start] + false + parts[1][end:]
+        gap = (len(parts[0]), len(parts[0]) + len(bad))
+        assert read_archive(tmp_path, b"".join([parts[0], bad, *parts[2:]])) == [0, gap, 2, 3, 4]
+    odd = warc.parse(parts[0].replace(b"Payload-Length: 100", b"Payload-Length: 1e2").replace(b"response\r\nWARC", b"revisit\r\nWARC"))
+    assert warc.row_of("", odd[0])[5] is None
+
+
 def test_header_names_of_archives_ignore_case():
     data = warc.page_record("7", "u", b"text", "", None)
     head, end, content = data.partition(b"\r\n\r\n")
@@ -286,6 +330,39 @@ def test_benchmark_passages_with_their_places(spark):
     assert not found[12].contaminated and found[13].items_sha256 == hashlib.sha256(b"8").hexdigest()
 
 
+@pytest.mark.parametrize("part_bytes", [500_000, 600])
+def test_benchmark_passages_equal_a_search_for_every_window(spark, monkeypatch, part_bytes):
+    rng = random.Random(11)
+    monkeypatch.setattr(decontaminate, "PART_BYTES", part_bytes)
+    items = [(i, sentence(rng, rng.choice([1, 3, 9, 10, 11, 60]), "ab")) for i in range(40)]
+    items += [(None, "aa bb cc"), (3, None), (50, sentence(rng, 1500))]
+    texts = [(at, " ".join(items[-1][1].split()[at : at + 10])) for at in range(980, 1005)]  # where a run ends
+    for i in range(100, 160):
+        (_, a), (_, b) = rng.sample(items[:40], 2)
+        taken = " ".join(a.upper().split()[rng.randint(0, 5) :][: rng.randint(5, 30)])
+        texts.append((i, f"{sentence(rng, 12)}, {taken}; {b} {sentence(rng, rng.randint(0, 9))} aa-bb cc"))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_test_items(documents(spark, [*texts, *ODD]), table.union(table)).collect()
+    if part_bytes == 600:
+        assert len(decontaminate.deal_items(table)) > 3
+    windows = []
+    for item_id, text in items:
+        own = decontaminate.words(text)
+        windows += [(item_id, own[at : at + 10]) for at in range(max(1, len(own) - 9)) if own]
+    by_id = {r.doc_id: r for r in found}
+    for doc_id, text in texts:
+        own = decontaminate.words(text)
+        hit, ids = set(), set()
+        for item_id, window in windows:
+            for at in range(len(own) - len(window) + 1):
+                if own[at : at + len(window)] == window:
+                    hit |= set(range(at, at + len(window)))
+                    ids.add(item_id)
+        digest = hashlib.sha256(",".join(sorted(str(i) for i in ids - {None})).encode()).hexdigest()
+        row = by_id[doc_id]
+        assert (row.n_words, row.n_hit, row.n_items, row.items_sha256) == (len(own), len(hit), len(ids - {None}), digest)
+
+
 def test_stages_decide_row_by_row(spark, tmp_path):
     rng = random.Random(8)
     a, b, c, d, item = (sentence(rng, 30) for _ in range(5))
