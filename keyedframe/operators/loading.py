@@ -9,7 +9,7 @@ writes the table (as observed metrics), so the data is read once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ def write_keyed(
     metrics: tuple[Observation, list[Column]] | None = None,
     internal: Sequence[str] = (),
     keep: str | None = None,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write rows laid out by primary key: range-partitioned, sorted within files.
 
@@ -63,9 +64,13 @@ def write_keyed(
     the range exchange, whose bound sampling would otherwise count rows twice.
     The ``internal`` columns serve the metrics alone and are not written; rows
     that don't meet the condition ``keep`` are observed but not written.
+    ``combine`` may group the rows by the primary key once they are laid out, which
+    takes no further shuffle; metrics and conditions are those of its result.
     """
     order = [F.col(c).asc() for c in primary_key]
     laid_out = frame.repartitionByRange(num_partitions, *order) if num_partitions else frame.repartitionByRange(*order)
+    if combine is not None:
+        laid_out = combine(laid_out)
     if metrics is not None:
         obs, exprs = metrics
         laid_out = laid_out.observe(obs, *exprs)

@@ -28,6 +28,8 @@ from keyedframe.table import KeyedTable
 EXPIRING = "array<struct<v: bigint, exp: timestamp>>"
 #: Into how many groups the expiring upserts of one key are dealt before they meet.
 DEALT = 64
+#: A key with more states than this is crowded: they are merged in the tasks that read them before they move.
+CROWDED = 100_000
 
 
 def base_states(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,6 +95,51 @@ def merge_states(states: DataFrame, key: Sequence[str]) -> DataFrame:
     return grouped.withColumn("_expiring", kept)
 
 
+def merge_crowded(states: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``states`` with one state for each crowded key; the others stay as they are.
+
+    So no task gets all the writes or copies of a key that has very many.
+    """
+    place = F.xxhash64(*key)
+    most = states.select(place.alias("place")).agg(F.expr("approx_top_k(place, 1000, 8192)").alias("most")).first()["most"]
+    crowded = [found["item"] for found in most or [] if found["count"] > CROWDED]
+    if not crowded:
+        return states
+    return merge_states(states.where(place.isin(crowded)), key).unionByName(states.where(~place.isin(crowded)))
+
+
+def packed(states: DataFrame, key: Sequence[str]) -> DataFrame:
+    """States in the form in which they are moved: the plain values, and ``_written`` with all else.
+
+    ``_written`` is null for rows of a plain table that nothing has changed, mostly the larger part.
+    """
+    columns = [c for c in states.columns if c not in key and not c.startswith("_")]
+    unchanged = [F.col("_lasting") == BASE_VERSION, F.col("_records") == 0, *[F.col(c)["v"] == BASE_VERSION for c in columns]]
+    is_plain = reduce(lambda a, b: a & b, unchanged, F.col("_deleted").isNull() & (F.coalesce(F.size("_expiring"), F.lit(0)) <= 0))
+    times = [F.when(F.col(c).isNotNull(), F.struct(F.col(c)["v"].alias("v"), F.col(c)["exp"].alias("exp"))).alias(c) for c in columns]
+    written = F.when(~F.coalesce(is_plain, F.lit(False)), F.struct("_deleted", "_lasting", "_expiring", "_records", *times))
+    return states.select(*key, written.alias("_written"), *[F.col(c)["value"].alias(c) for c in columns])
+
+
+def unpacked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The states that ``packed`` was given."""
+    written, is_plain = F.col("_written"), F.col("_written").isNull()
+
+    def cell(c: str) -> Column:
+        made = lambda v, exp: F.struct(F.col(c).alias("value"), v.alias("v"), exp.cast("timestamp").alias("exp"))
+        changed = F.when(written[c].isNotNull(), made(written[c]["v"], written[c]["exp"]))
+        return F.when(is_plain, made(F.lit(BASE_VERSION), F.lit(None))).otherwise(changed).alias(c)
+
+    return rows.select(
+        *key,
+        written["_deleted"].alias("_deleted"),
+        F.when(is_plain, BASE_VERSION).otherwise(written["_lasting"]).alias("_lasting"),
+        written["_expiring"].alias("_expiring"),
+        F.when(is_plain, 0).otherwise(written["_records"]).cast("long").alias("_records"),
+        *[cell(c) for c in rows.columns if c not in key and c != "_written"],
+    )
+
+
 def upserted() -> Column:
     """Whether a merged state has an upsert newer than its last delete."""
     deleted = F.coalesce("_deleted", F.lit(NO_DELETE))
@@ -154,15 +201,25 @@ class VersionedTable:
         return self if self.merged else replace(self, states=merge_states(self.states, self.primary_key), merged=True)
 
     def store(self, target: str) -> tuple[VersionedTable, int]:
-        """Write the table to a new location, laid out by key; returns it and how many records were applied to it."""
-        states, records = self.merge().states, Observation("records")
+        """Write the table to a new location, laid out by key; returns it and how many records were applied to it.
+
+        The shuffle that lays the rows out also brings the states of a key together, so each moves once.
+        """
+        key, records = self.primary_key, Observation("records")
+
+        def combine(rows: DataFrame) -> DataFrame:
+            states = rows if self.merged else merge_states(unpacked(rows, key), key)
+            return states.withColumn("_applied", F.col("_records")).withColumn("_records", F.lit(0).cast("long"))
+
         write_keyed(
-            states.withColumn("_applied", F.col("_records")).withColumn("_records", F.lit(0).cast("long")),
-            self.primary_key,
+            self.states if self.merged else packed(merge_crowded(self.states, key), key),
+            key,
             target,
             metrics=(records, [F.sum("_applied").alias("applied")]),
             internal=["_applied"],
+            combine=combine,
         )
+        states = self.merge().states
         stored = states.sparkSession.read.schema(states.schema).parquet(target)
         return replace(self, states=stored, merged=True), int(records.get["applied"] or 0)
 

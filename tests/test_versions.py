@@ -3,10 +3,12 @@
 import datetime as dt
 import itertools
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from keyedframe.functions.timecols import instant
-from keyedframe.operators.versions import VersionedTable, change_states, merge_states, row_expiry, upserted
+from keyedframe.operators import versions
+from keyedframe.operators.versions import VersionedTable, change_states, merge_crowded, merge_states, row_expiry, upserted
 from keyedframe.operators.writes import change_set
 from keyedframe.plans import feed
 from keyedframe.plans.common import comments, good_records
@@ -72,3 +74,33 @@ def test_a_second_restore_changes_nothing(spark, sf0001):
     records = comments(spark, sf0001).frame.sparkSession.read.parquet(f"{sf0001}/standby_comments.parquet")
     expected = records.select("video_id", "ts").distinct().count()
     assert [int(read_marker(spark, f"{t}/_records_saved")) for t in targets] == [expected] * 2
+
+
+def test_storing_a_table_moves_its_rows_once(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def note(self, path, *args, **options):
+        written.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    rows = spark.createDataFrame([("k", 6, 3), ("new", 7, 3), ("gone", 7, 2), ("gone", None, 4)], "id string, v int, at long")
+    changes = change_set(rows, ["id"], ["v"], version=F.col("at"), delete=F.col("v").isNull())
+    held, applied = table(spark, [("k", 1, 5), ("k", 1, 5), ("old", 2, None)]).apply(changes).store(new_output_path(spark, "once"))
+    assert applied == 4
+    assert live(held) == [("k", 6, 5), ("new", 7, None), ("old", 2, None)]
+    exchanges = [line for line in written[0].split("Initial Plan")[0].splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "rangepartitioning" in exchanges[0]
+
+
+def test_a_crowded_key_is_merged_before_its_states_move(spark, monkeypatch):
+    monkeypatch.setattr(versions, "CROWDED", 100)
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, "k").otherwise(F.col("id").cast("string")).alias("id"), F.col("id").cast("int").alias("v")
+    )
+    changes = change_set(rows, ["id"], ["v"], version=F.col("v"))
+    held = table(spark).apply(changes)
+    assert merge_crowded(held.states, ["id"]).where("id = 'k'").count() == 1
+    stored, applied = held.store(new_output_path(spark, "crowded"))
+    assert applied == 3000
+    assert live(stored) == live(held)
