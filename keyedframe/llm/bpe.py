@@ -18,9 +18,12 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -35,10 +38,12 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: All white space but the plain space.
 OTHER_WHITE = re.findall(f"[{WHITE}]", "".join(map(chr, [*range(0x20), *range(0x21, 0x3001)])))
+#: What ``is_uneven`` looks for, as a regular expression.
+UNEVEN = "  | $|[{0}] | [{0}]".format("".join(OTHER_WHITE))
 #: Pieces whose ids a task keeps at once, and the longest piece it keeps.
 KEPT, KEPT_CHARS = 600_000, 64
-#: The same for an encoder that keeps words alone.
-KEPT_WORDS = 600_000
+#: Bytes of words that an encoder of whole columns keeps, and bytes of text that it takes at once.
+KEPT_BYTES, PART_BYTES = 16 << 20, 4 << 20
 
 
 class Known(dict):
@@ -118,6 +123,16 @@ class Pieces:
         written = piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.characters)
         return as_bytes([token.id for token in self.model.tokenize(written)])
 
+    def encode_all(self, pieces: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many pieces; those of piece k stand from place k of the second array to the next."""
+        # No UTF-8 text has the byte 0xFF, which vocabulary files write as itself.
+        written = b"\xff".join(map(str.encode, pieces)).decode("latin-1").translate(self.characters)
+        ids, starts, tokenize = [], [0], self.model.tokenize
+        for piece in written.split("\xff"):
+            ids += [token.id for token in tokenize(piece)]
+            starts.append(len(ids))
+        return np.array(ids, dtype="<u4"), np.array(starts)
+
 
 class ForcedBoundaries:
     """Encodes one word by cutting it between bytes that no token holds side by side."""
@@ -172,39 +187,87 @@ def forced_encoder(path: str) -> WordEncoder:
     return WordEncoder(path, ForcedBoundaries(path))
 
 
+def picked(ids: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words at some places, one word after the other, and the borders between them.
+
+    The ids of word k stand from ``starts[k]`` to ``starts[k + 1]``.
+    """
+    lengths = np.diff(starts)[places]
+    borders = np.append(0, np.cumsum(lengths))
+    return ids[np.repeat(starts[places] - borders[:-1], lengths) + np.arange(borders[-1])], borders
+
+
 class LibraryEncoder(WordEncoder):
-    """Leaves new words to the tokenizers library, many in one call."""
+    """Leaves new words to the tokenizers library, many in one call, and looks words up by the column."""
 
     def __init__(self, path: str):
         self.pieces = Pieces(path)
         super().__init__(path, lambda word: b"".join(map(self.pieces, SPLIT.findall(word))))
-        self.after_space.kept = 2 * KEPT_WORDS  # encode_all() forgets earlier
-        tokens = token_bytes(path)
-        self.with_space = np.array([tokens.get(i, b"").startswith(b" ") for i in range(max(tokens) + 1)])
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of some whole texts, whose new words are encoded together."""
-        texts = list(texts)
-        split = [t.split(" ") if t and not is_uneven(t) and not self.has_special(t) else None for t in texts]
-        self._learn(set().union(*[words[1:] for words in split if words]))
-        for text, words in zip(texts, split, strict=True):
-            yield self._even(words) if words else self.encode(text)
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode all new words; spaces stand only before words, so they tell the words' ids apart."""
-        if len(self.after_space) > KEPT_WORDS:
-            self.after_space.clear()
-        new = [word for word in words - self.after_space.keys() if len(word) <= KEPT_CHARS]
-        for at in range(0, len(new), 2000):
-            words = new[at : at + 2000]
-            encoded = self.pieces.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
-            ids = np.array(encoded[0].ids, dtype="<u4")
-            starts = np.flatnonzero(self.with_space[ids]) * 4
-            data = ids.tobytes()
-            stops = [*starts[1:].tolist(), len(data)]
-            self.after_space.update(
-                (word, data[a:b]) for word, a, b in zip(words, starts.tolist(), stops, strict=True)
-            )
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known words."""
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.starts = np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def encode_all(self, texts: pa.Array | list[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text of a column, some megabytes at a time."""
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        borders = np.flatnonzero(np.diff(ends // PART_BYTES)) + 1
+        for start, stop in pairwise([0, *borders.tolist(), len(texts)]):
+            part = texts.slice(start, stop - start)
+            odd = pc.match_substring_regex(part, UNEVEN)
+            for token in self.special:
+                odd = pc.or_(odd, pc.match_substring(part, token))
+            odd = pc.fill_null(odd, True)
+            even = self._even_texts(part.filter(pc.invert(odd)))
+            others = iter(part.filter(odd).to_pylist())
+            for is_odd in odd.to_pylist():
+                yield self.encode(next(others)) if is_odd else next(even)
+
+    def _even_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of texts that a plain split at spaces suits."""
+        if not len(texts):
+            return
+        split = pc.split_pattern(texts, " ")
+        words, first = split.flatten(), split.offsets.to_numpy()[:-1]
+        later = np.ones(len(words), dtype=bool)
+        later[first] = False
+        coded = words.filter(pa.array(later)).dictionary_encode()
+        place = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        # No space stands before the first word of a text; these words follow the known ones.
+        opening = [self.words[word] for word in words.take(pa.array(first)).to_pylist()]
+        ids = np.append(self.ids, np.frombuffer(b"".join(opening), dtype="<u4"))
+        starts = np.append(self.starts, len(self.ids) + np.cumsum([len(own) // 4 for own in opening]))
+        places = np.zeros(len(words), dtype=np.int64)
+        places[later], places[first] = place, len(self.known) + np.arange(len(first))
+        ids, borders = picked(ids, starts, places)
+        data = ids.tobytes()
+        for begin, end in pairwise([*(borders[first] * 4).tolist(), len(data)]):
+            yield data[begin:end]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of different words among the known ones, after encoding those that are new.
+
+        Spaces stand only before words, so they tell the words' ids apart.
+        """
+        if self.known.nbytes > KEPT_BYTES:
+            self._forget()
+        found = pc.index_in(words, self.known)
+        new = words.filter(pc.is_null(found))
+        place = pc.fill_null(found, 0).to_numpy().astype(np.int64)
+        place[found.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        if len(new):
+            pieces = pa.array(SPLIT.findall(" " + " ".join(new.to_numpy(zero_copy_only=False))), new.type).dictionary_encode()
+            codes = pieces.indices.to_numpy()
+            ids, borders = picked(*self.pieces.encode_all(pieces.dictionary.to_numpy(zero_copy_only=False)), codes)
+            opens = pc.starts_with(pieces.dictionary, " ").to_numpy(zero_copy_only=False)[codes]
+            stops = np.append(borders[:-1][opens][1:], len(ids))
+            self.starts = np.append(self.starts, len(self.ids) + stops)
+            self.ids = np.append(self.ids, ids)
+            self.known = pa.concat_arrays([self.known, new])
+        return place
 
 
 def library_encoder(path: str) -> LibraryEncoder:

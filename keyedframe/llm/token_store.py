@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,8 +50,8 @@ def pack(ids: np.ndarray) -> tuple[bytes, dict[str, np.ndarray]]:
     packed = np.zeros(int(sizes.sum()), dtype=np.uint8)
     for bits in np.unique(width[width > 0]):
         own = np.flatnonzero(width == bits)
-        planes = (rest[own][:, :, None] >> np.arange(bits)) & 1
-        data = np.packbits(planes.astype(np.uint8).reshape(len(own), -1), axis=1, bitorder="little")
+        planes = np.unpackbits(rest[own].astype("<u4").view("u1").reshape(-1, 4), axis=1, bitorder="little")
+        data = np.packbits(planes[:, :bits], bitorder="little").reshape(len(own), -1)
         packed[starts[own][:, None] + np.arange(data.shape[1])] = data
     odd = rest >> width[:, None] > 0
     index = {
@@ -72,8 +73,9 @@ def unpack(packed: bytes, index: dict[str, np.ndarray]) -> np.ndarray:
     for bits in np.unique(width[width > 0]).astype(int):
         own = np.flatnonzero(width == bits)
         rows = data[starts[own][:, None] + np.arange(bits * BLOCK // 8)]
-        planes = np.unpackbits(rows, axis=1, bitorder="little").reshape(len(own), BLOCK, bits)
-        rest[own] = planes @ (1 << np.arange(bits, dtype=np.int64))
+        planes = np.zeros((len(own) * BLOCK, 32), dtype=np.uint8)
+        planes[:, :bits] = np.unpackbits(rows, bitorder="little").reshape(-1, bits)
+        rest[own] = np.packbits(planes, bitorder="little").view("<u4").reshape(-1, BLOCK)
     rest[np.repeat(np.arange(len(width)), index["odd"]), index["places"]] = index["values"]
     return (rest + index["least"][:, None]).astype("<u4").ravel()
 
@@ -197,7 +199,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 2, folder: str |
     folder = folder or new_output_path(spark, "tokens")
     end = end_id.to_bytes(4, "little")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
@@ -207,25 +209,22 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = 2, folder: str |
         with new_file(path) as out:
             writer = TokenWriter(out)
             while first is not None:
-                for at in range(0, len(first), 500):
-                    part = first.iloc[at : at + 500]
-                    for doc_id, ids in zip(part["doc_id"], encoder.encode_all(part["text"]), strict=True):
-                        writer.add(None if pd.isna(doc_id) else int(doc_id), ids + end)
+                for doc_id, ids in zip(first["id"].to_pylist(), encoder.encode_all(first["text"]), strict=True):
+                    writer.add(doc_id, ids + end)
                 first = next(batches, None)
             writer.close()
-        yield pd.DataFrame(
-            {"shard": [shard], "path": [path], "n_docs": [len(writer.counts)], "n_tokens": [sum(writer.counts)]}
-        )
+        file = {"shard": shard, "path": path, "n_docs": len(writer.counts), "n_tokens": sum(writer.counts)}
+        types = [pa.int32(), pa.string(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_pylist([file], schema=pa.schema(zip(file, types, strict=True)))
 
-    # The hash spreads the rows of one repeated id over several tasks. As text, an id is exact in pandas.
+    # The hash spreads the rows of one repeated id over several tasks.
     order = [F.col("id"), F.xxhash64("text")]
     rows = (
         docs.select(F.col("doc_id").alias("id"), "text")
         .repartitionByRange(task_count(spark), *order)
         .sortWithinPartitions(*order)
-        .select(F.col("id").cast("string").alias("doc_id"), "text")
     )
-    files = rows.mapInPandas(write, "shard int, path string, n_docs long, n_tokens long")
+    files = rows.mapInArrow(write, "shard int, path string, n_docs long, n_tokens long")
     return stored(files, "token-files")
 
 

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,18 @@ def test_encoding_equals_the_library(spark, vocabulary):
     assert sorted(r.decoded for r in rows) == sorted(t or "" for _, t in ODD)
 
 
+def test_columns_are_encoded_in_parts(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "PART_BYTES", 300)
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 2000)
+    rng, library = random.Random(11), Tokenizer.from_file(vocabulary)
+    texts = [None, "", " ", " a", "a\n", "b a\n\n", "x" * 900 + " y", "a  b", None]
+    texts += [sentence(rng, rng.randint(1, 30), "abcdé9.,\n'") for _ in range(300)]
+    encoder = bpe.library_encoder(vocabulary)
+    for column in (pa.array(texts), pa.array(texts)[5:40], pa.array(texts)[:0]):
+        wanted = [library.encode(t or "", add_special_tokens=False).ids for t in column.to_pylist()]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode_all(column)] == wanted
+
+
 def test_packed_blocks_give_back_any_range(tmp_path):
     rng = np.random.default_rng(3)
     ids = np.where(rng.random(5000) < 0.05, 50_000, rng.integers(0, 300, 5000)).astype("<u4")
