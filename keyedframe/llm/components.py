@@ -35,7 +35,9 @@ def _signature(links: DataFrame) -> tuple:
 
 def _anew(column: str, dtype: str) -> Column:
     """A join key that is computed anew, so that Spark shuffles for the join itself and may split a hot one."""
-    return F.concat(F.col(column), F.lit(b"" if dtype == "binary" else "")) if dtype in ("binary", "string") else F.col(column)
+    if dtype in ("binary", "string"):
+        return F.concat(F.col(column), F.lit(b"" if dtype == "binary" else ""))
+    return F.col(column).bitwiseXOR(F.lit(0)) if dtype in ("int", "bigint") else F.col(column)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -205,4 +205,5 @@ def compared(spark: SparkSession, part: Matrix) -> Callable[..., Column]:
         out.loc[known, "top"] = greatest
         return out
 
-    return compare
+    # Spark runs other functions twice where a filter on their result follows.
+    return compare.asNondeterministic()

@@ -78,7 +78,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node (a digest of the set; null if empty) and the registers as 32 bands."""
+    """doc_id, n_shingles, digest (of the set; null if empty) and the registers as 32 bands."""
 
     def map_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,17 +91,17 @@ def describe(docs: DataFrame) -> DataFrame:
                     {
                         "doc_id": part["doc_id"].array,
                         "n_shingles": [len(s) for s in sets],
-                        "node": [node_of(s) if len(s) else None for s in sets],
+                        "digest": [digest_of(s) if len(s) else None for s in sets],
                         "bands": [next(bands) if len(s) else None for s in sets],
                     }
                 )
 
     return docs.select("doc_id", "text").mapInPandas(
-        map_texts, "doc_id long, n_shingles long, node binary, bands array<long>"
+        map_texts, "doc_id long, n_shingles long, digest binary, bands array<long>"
     )
 
 
-def node_of(own: np.ndarray) -> bytes:
+def digest_of(own: np.ndarray) -> bytes:
     """A digest that only equal sets share."""
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
@@ -228,7 +228,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other_shingles"), F.col("bands").alias("other_bands"))
     both = pairs.join(sets.withColumnRenamed("node", "a"), "a").join(second, "b")
     columns = ["a", "b", "shingles", "bands", "other_shingles", "other_bands"]
-    return both.select(*columns).mapInPandas(compare, "a binary, b binary")
+    return both.select(*columns).mapInPandas(compare, "a long, b long")
 
 
 def load_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -245,11 +245,12 @@ def load_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             for at in range(0, len(batch), 100):
                 sets = [shingles(text) for text in batch["text"].iloc[at : at + 100]]
                 sets = [s for s in sets if len(s)]
-                yield pd.DataFrame({"node": [node_of(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+                yield pd.DataFrame({"digest": [digest_of(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    sets = docs.select(mark().alias("mark"), "text").mapInPandas(load, "node binary, shingles binary")
+    sets = docs.select(mark().alias("mark"), "text").mapInPandas(load, "digest binary, shingles binary")
     # One row for each node, however many copies a text has.
-    return sets.groupBy("node").agg(F.first("shingles").alias("shingles")).join(nodes.select("node", "bands"), "node")
+    different = sets.groupBy("digest").agg(F.first("shingles").alias("shingles"))
+    return different.join(nodes.select("digest", "node", "bands"), "digest").drop("digest")
 
 
 def remaining_links(buckets: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -298,13 +299,13 @@ def remaining_links(buckets: DataFrame, parts: DataFrame, sets: DataFrame) -> Da
         "part",
     )
     tasks = met.join(sets, "node").repartition(task_count(sets.sparkSession), "task").sortWithinPartitions("task")
-    return tasks.mapInPandas(compare, "a binary, b binary")
+    return tasks.mapInPandas(compare, "a long, b long")
 
 
 def confirmed_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links that connect all nodes that are similar on their full sets."""
     buckets = stored(shared_buckets(nodes), "shared-buckets")
-    candidates = buckets.select("node").distinct().join(nodes.select("node", "doc_id", "bands"), "node")
+    candidates = buckets.select("node").distinct().join(nodes.select("node", "digest", "doc_id", "bands"), "node")
     sets = stored(load_sets(docs, stored(candidates, "candidates")), "shingles")
     pairs = buckets.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
     direct = stored(similar_pairs(pairs, sets), "direct-links")
@@ -324,21 +325,22 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ensure_importable(docs.sparkSession)
     described = stored(describe(docs), "described")
-    nodes = described.where("node is not null").groupBy("node").agg(
+    nodes = described.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.first("bands").alias("bands"),
         F.first("n_shingles").alias("n"),
         F.count("*").alias("copies"),
     )
-    nodes = stored(nodes, "nodes")
+    # Numbers are smaller than digests, and Spark groups them without sorting; stored, so that they last.
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     roots = connected_components(confirmed_links(docs, nodes))
-    ids = nodes.where("copies > 1").select("node", "doc_id")
-    if_linked = roots.join(nodes.select("node", "doc_id"), "node")
+    ids = nodes.where("copies > 1").select("digest", "doc_id")
+    if_linked = roots.join(nodes.select("node", "digest", "doc_id"), "node")
     smallest = if_linked.groupBy("root").agg(F.min("doc_id").alias("least"))
-    linked = if_linked.join(smallest, "root").select("node", "least")
+    linked = if_linked.join(smallest, "root").select("digest", "least")
     # Only nodes of several documents need a lookup; stored, so that a hot one can be split.
-    single = ids.join(linked, "node", "left_anti").select("node", F.col("doc_id").alias("least"))
-    found = described.drop("bands").join(stored(linked.union(single), "components"), "node", "left")
+    single = ids.join(linked, "digest", "left_anti").select("digest", F.col("doc_id").alias("least"))
+    found = described.drop("bands").join(stored(linked.union(single), "components"), "digest", "left")
     component = F.coalesce("least", "doc_id")
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")

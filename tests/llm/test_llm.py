@@ -105,6 +105,14 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, empty).collect()} == {"und"}
 
 
+def test_languages_are_predicted_once_under_a_filter(spark, tmp_path):
+    documents(spark, [(i, "ab cd" if i % 2 else "mn op") for i in range(20)]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    known = language.predict_languages(docs, language.learn_languages(docs)).where("lang_pred <> 'und'")
+    plan = known._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and known.count() == 20
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 40) if i % 3 else sentence(rng, 40).replace(" ", "!! ").upper()) for i in range(300)]
